@@ -1,4 +1,4 @@
-"""Lets expressions accept a column or its name, as Spark's own functions do."""
+"""Small building blocks for other expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def single_bit(number: ColumnOrName) -> Column:
+    """A 64-bit word with only bit `number` modulo 64 set. `bit_or` gathers such words into a set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)))

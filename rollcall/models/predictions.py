@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.status import ABSENT, has_status, is_present
 from rollcall.models.credibility import CredibilityModel
+from rollcall.operators.joins import lookup
 from rollcall.schemas import Star
+from rollcall.sources.scratch import materialize
 from rollcall.sources.store import TableStore
 from rollcall.sources.tables import read_star
 from rollcall.star.joins import facts_with
@@ -38,7 +40,14 @@ def expected_lateness(star: Star, store: TableStore, cutoff: date = CUTOFF) -> D
 
 
 def _examples(star: Star) -> DataFrame:
-    return facts_with(star, dates=["tanggal", "hari"], shifts=[], departments=[], employees=[])
+    """The facts that match all four dimensions.
+
+    Excluding the few unknown employees is a broadcast; joining all the known ones would shuffle.
+    """
+    employees = star.facts.select("id_karyawan").distinct()
+    unknown = materialize(employees.join(star.employees, "id_karyawan", "left_anti"))
+    facts = facts_with(star, dates=["tanggal", "hari"], shifts=[], departments=[])
+    return lookup(facts, unknown, "id_karyawan", "left_anti")
 
 
 def _train_and_score(

@@ -1,4 +1,4 @@
-"""Assembling DataFrames."""
+"""Assembling DataFrames and judging their size."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,16 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What one task may hold in memory, as stored bytes; rows take several times that once unpacked.
+TASK_BYTES = 16 * 1024 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes. It is far too high for joins and most aggregates."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few Python rows, such as a job's summary.
 
     Sent as Arrow they become part of the plan; a plain list would start Python workers to read it.
     """
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.frames import small_frame
+from rollcall.functions.columns import single_bit
+from rollcall.operators.frames import TASK_BYTES, estimated_bytes, shuffle_partitions, small_frame
 
 # Hot keys are spotted in a sample. It only steers the layout: every row takes part in the join.
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLE_HITS = 10
 _SLICES_PER_PARTITION = 4
 
-_LONGEST_LIST_BYTES = 16 * 1024 * 1024
+_FILTER_WORD_BITS = 20
 
 
 def lookup(
@@ -33,8 +34,8 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) <= limit:
+    spark, table_bytes = rows.sparkSession, estimated_bytes(table)
+    if table_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), keys, how)
 
     hot_in_rows = _hot_keys(rows, keys)
@@ -46,6 +47,8 @@ def lookup(
     if hot_in_table is not None:
         table, rows = _slice(table, rows, keys, hot_in_table, "_table_slice")
         slices.append("_table_slice")
+    if table_bytes <= TASK_BYTES * shuffle_partitions(spark):
+        table = table.hint("shuffle_hash")
     return rows.join(table, [*keys, *slices], how).drop(*slices)
 
 
@@ -54,7 +57,7 @@ def lookup_list(rows: DataFrame, table: DataFrame, on: str, how: str = "inner")
 
     It is broadcast even where the session has automatic broadcasts off, once its size is checked.
     """
-    if _estimated_bytes(table) <= _LONGEST_LIST_BYTES:
+    if estimated_bytes(table) <= TASK_BYTES:
         return rows.join(F.broadcast(table), on, how)
     return lookup(rows, table, on, how)
 
@@ -89,8 +92,17 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, at: str, since:
     )
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key isn't in `wanted`, and no others, without shuffling `rows`.
+
+    This is a Bloom filter of at most 2**20 words, whatever the size of `wanted`. It spares a later
+    exact join the bulk of a long history when only a small batch is compared with it.
+    """
+    key_hash = F.xxhash64(*on)
+    word, bit = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS), single_bit(key_hash)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -99,7 +111,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     Fewer keys than there are slices can overfill one, which bounds what is collected here.
     """
     spark = rows.sparkSession
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     busiest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(_SAMPLE_FRACTION, seed=0)
@@ -122,17 +134,18 @@ def _slice(
     busy: DataFrame, other: DataFrame, keys: list[str], hot: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each `busy` row in one slice of its key, and each `other` row in all of them."""
-    key_types = dict(busy.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
+    types = dict(busy.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     slices = F.coalesce("_slices", F.lit(1))
 
     def assign(side: DataFrame, slice_number: Column) -> DataFrame:
         tagged = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
         return tagged.select(*side.columns, slice_number.alias(name))
 
-    # Unlike a random number this is the same when a task is retried. The partition number also
-    # separates rows that are exact copies.
-    scatter = F.xxhash64(F.spark_partition_id(), *busy.columns)
+    # Unlike a random number, a hash of the row's ids is the same when a task is retried. The
+    # partition number also separates rows that are exact copies.
+    ids = (column for column, data_type in types.items() if data_type == "bigint")
+    scatter = F.xxhash64(F.spark_partition_id(), *ids)
     return (
         assign(busy, F.pmod(scatter, slices)),
         assign(other, F.explode(F.sequence(F.lit(0), slices - 1))),

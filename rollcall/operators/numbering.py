@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from rollcall.functions.columns import ColumnOrName
+from rollcall.operators.frames import TASK_BYTES, estimated_bytes
 
 # A 64-bit position splits into 24 bits of section, 24 of block and 16 of place in the block.
 _BLOCK_BITS = 16
@@ -55,6 +56,14 @@ def number_rows(
     )
 
 
+def number_list(rows: DataFrame, name: str, position: str = "src_ord", after: int = 0) -> DataFrame:
+    """`number_rows` for a list that is expected to be short: if it is, one step numbers it."""
+    if estimated_bytes(rows) > TASK_BYTES:
+        return number_rows(rows, name, position, after=after)
+    number = F.row_number().over(Window.orderBy(position)).cast("bigint") + after
+    return rows.select(number.alias(name), "*")
+
+
 def number_lines(report: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort a finished report and put its line number, `row_no`, in front.
 

@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from rollcall.functions.columns import ColumnOrName
+from rollcall.operators.frames import shuffle_partitions
 
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: str = "src_ord") -> DataFrame:
@@ -27,14 +29,14 @@ def top_per(
     only `limit` rows per task. It does so up to a configured limit; beyond that, each group is
     first cut down in hash slices.
     """
-    conf = rows.sparkSession.conf
+    spark = rows.sparkSession
 
     def first_rows(source: DataFrame, *group: ColumnOrName) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return source.withColumn(place, number).where(F.col(place) <= limit)
 
-    if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = F.lit(int(conf.get("spark.sql.shuffle.partitions")))
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = F.lit(shuffle_partitions(spark))
         rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), slices)).drop(place)
     return first_rows(rows, *keys).withColumn(place, F.col(place).cast("bigint"))
 
@@ -43,11 +45,14 @@ def _one_per(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    pick: Callable[[str, str], Column],
+    pick: Callable[[ColumnOrName, str], Column],
     extreme: Callable[[str], Column],
 ) -> DataFrame:
-    # `order` is unique in a group, so picking column by column keeps rows whole. Unlike picking
-    # one struct, it leaves Spark free to use a hash aggregate when no column is text.
-    others = [name for name in rows.columns if name not in (*keys, order)]
-    picked = [pick(name, order).alias(name) for name in others]
-    return rows.groupBy(*keys).agg(extreme(order).alias(order), *picked).select(*rows.columns)
+    others = [field for field in rows.schema if field.name not in (*keys, order)]
+    if all(isinstance(field.dataType, NumericType | BooleanType | DateType) for field in others):
+        # Only fixed-width buffers allow a hash aggregate. `order` is unique, so rows stay whole.
+        picked = F.struct(*(pick(field.name, order).alias(field.name) for field in others))
+    else:
+        picked = pick(F.struct(*(field.name for field in others)), order)
+    winners = rows.groupBy(*keys).agg(extreme(order).alias(order), picked.alias("_picked"))
+    return winners.select(*keys, order, "_picked.*").select(*rows.columns)

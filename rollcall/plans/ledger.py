@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import month_start
 from rollcall.functions.measures import TOTALS, sums
+from rollcall.operators.joins import prefilter
 from rollcall.operators.ranking import latest_per
 from rollcall.sources.store import Draft
 from rollcall.star.dimensions import dated_records
@@ -21,16 +22,20 @@ LEDGER = "ledger"
 DAY_KEY = ["nip", "tanggal"]
 
 
+def keyed_records(attendance: DataFrame) -> DataFrame:
+    """The raw records that have a number, taken as written, and a valid date."""
+    return dated_records(attendance).where(F.isnotnull("nip"))
+
+
 def current_records(attendance: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The newest record for each number, as written, and valid date."""
-    usable = dated_records(attendance).where(F.isnotnull("nip"))
-    return latest_per(usable.select(*DAY_KEY, "src_ord", *columns), DAY_KEY)
+    """The newest of the `keyed_records` for each number and day."""
+    return latest_per(keyed_records(attendance).select(*DAY_KEY, "src_ord", *columns), DAY_KEY)
 
 
 def months_of(attendance: DataFrame) -> list[date]:
     """The months of the valid dates in raw records. The calendar bounds how many there can be."""
-    days = dated_records(attendance.groupBy("tanggal").count())
-    return [row.month_start for row in days.select(month_start()).distinct().collect()]
+    days = dated_records(attendance.select("tanggal").distinct())
+    return days.agg(F.collect_set(month_start())).first()[0]
 
 
 def post_records(
@@ -43,7 +48,7 @@ def post_records(
     """
     arrived = current_records(attendance, columns)
     draft.create(LEDGER, arrived.schema)
-    entries = draft.read(LEDGER, months).join(arrived, DAY_KEY, "left_semi")
+    entries = prefilter(draft.read(LEDGER, months), keyed_records(attendance), DAY_KEY)
     known = latest_per(entries, DAY_KEY).select(
         *DAY_KEY, F.col("src_ord").alias("known_ord"), F.struct(*columns).alias("replaced")
     )

@@ -1,9 +1,10 @@
 """Consistency of employee rows: repeated numbers, namesakes and names in several departments."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup
@@ -100,34 +101,32 @@ def repair_preview(star: Star) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReportReview:
-    """How many numbers and names of an employee report are ambiguous."""
-
-    repeated_numbers: int
-    repeated_names: int
-    names_in_conflict: int
+    """The ambiguous numbers and names on the few lines of a top-k employee report."""
+
+    repeated_numbers: list[str]
+    repeated_names: list[str]
+    names_in_conflict: list[str]
+
+    @classmethod
+    def of(cls, lines: Sequence[Row]) -> "ReportReview":
+        postings = {(line.nama, line.departemen) for line in lines}
+        return cls(
+            _repeated(line.nip for line in lines),
+            _repeated(line.nama for line in lines),
+            _repeated(name for name, _ in postings),
+        )
 
     def warnings(self) -> list[str]:
         findings = {
-            "repeated employee number(s)": self.repeated_numbers,
-            "repeated name(s); labels will show the employee number": self.repeated_names,
-            "name(s) in conflicting departments": self.names_in_conflict,
+            "repeats employee numbers": self.repeated_numbers,
+            "repeats names, so its labels will show numbers too": self.repeated_names,
+            "has names in conflicting departments": self.names_in_conflict,
         }
-        return [f"The employee report has {n} {what}" for what, n in findings.items() if n]
+        return [f"The employee report {what}: {found}" for what, found in findings.items() if found]
 
 
-def review_employee_report(report: DataFrame) -> ReportReview:
-    is_name, repeats = F.col("field") == "nama", F.col("lines") > 1
-    counts = (
-        report.unpivot("departemen", ["nip", "nama"], "field", "value")
-        .groupBy("field", "value")
-        .agg(F.count("*").alias("lines"), (F.min("departemen") < F.max("departemen")).alias("split"))
-        .agg(
-            F.count_if(~is_name & repeats),
-            F.count_if(is_name & repeats),
-            F.count_if(is_name & F.col("split")),
-        )
-    )
-    return ReportReview(*counts.first())
+def _repeated(values: Iterable[str]) -> list[str]:
+    return sorted(value for value, times in Counter(values).items() if times > 1)
 
 
 def run_duplicate_employee_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import month_label, month_name, month_start, weekday_number
 from rollcall.functions.measures import attendance_points, sums
 from rollcall.functions.status import STATUSES
+from rollcall.operators.frames import small_frame
+from rollcall.operators.joins import lookup
 from rollcall.operators.numbering import number_lines
 from rollcall.quality.employees import (
-    department_conflicts,
+    ReportReview,
     employees_named,
     repair_departments,
-    review_employee_report,
     with_display_names,
-    with_facts,
 )
 from rollcall.reports.summaries import (
     TOP_LATECOMERS,
@@ -82,13 +82,15 @@ def employee_lateness(star: Star, top: int = TOP_LATECOMERS, repair: bool = True
     A name that the report shows in several departments is moved to one, unless `repair` is off.
     That changes the bars only, not the warehouse, and it also moves true namesakes.
     """
-    report = materialize(employee_stats(star, top))
-    review = review_employee_report(report)
+    stats = employee_stats(star, top)
+    lines = stats.collect()
+    report, review = small_frame(stats.sparkSession, lines, stats.schema), ReportReview.of(lines)
     for warning in review.warnings():
         log.warning(warning)
     if repair and review.names_in_conflict:
-        namesakes = materialize(employees_named(star.employees, department_conflicts(report)))
-        report = repair_departments(report, with_facts(namesakes, star.facts))
+        namesakes = materialize(employees_named(star.employees, review.names_in_conflict))
+        attending = lookup(star.facts.select("id_karyawan"), namesakes, "id_karyawan")
+        report = repair_departments(report, attending)
 
     bars = with_display_names(report).withColumnRenamed("row_no", "report_line")
     order = [F.desc_nulls_last("total_terlambat_menit"), "nama_tampil", "report_line"]

@@ -40,5 +40,8 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(target.toString())
 
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -5,6 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.sources.files import Folder
+
+_made_by_this_process: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -32,4 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _made_by_this_process.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def discard_intermediate_tables(spark: SparkSession) -> None:
+    """Remove what `materialize` has written in this process, once no result needs it any more."""
+    while _made_by_this_process:
+        Folder(spark, _made_by_this_process.pop()).remove()

@@ -3,11 +3,26 @@
 Every table is read with its declared schema; nothing is inferred.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.schemas import DATES, DEPARTMENTS, EMPLOYEES, FACTS, SHIFTS, RawRecords, Star, Table
+from rollcall.operators.frames import small_frame
+from rollcall.schemas import (
+    DATES,
+    DEPARTMENTS,
+    EMPLOYEES,
+    FACTS,
+    RAW_ATTENDANCE,
+    RAW_DEPARTMENTS,
+    RAW_EMPLOYEES,
+    RAW_SHIFTS,
+    SHIFTS,
+    Field,
+    RawRecords,
+    Star,
+    Table,
+)
 
 # Under which names an input folder holds the warehouse extract and a star staged to replace it.
 EXTRACT_NAMES = {
@@ -53,6 +68,31 @@ def read_raw(spark: SparkSession, folder: str, file_format: str = "parquet") ->
     return RawRecords(lambda table: read_table(spark, folder, table, file_format=file_format))
 
 
+def raw_from_lists(
+    spark: SparkSession,
+    employees: Iterable[Mapping],
+    shifts: Iterable[Mapping],
+    departments: Iterable[Mapping],
+    attendance: Iterable[Mapping],
+) -> RawRecords:
+    """Raw records from a few Python dicts. Their order becomes `src_ord`; missing keys are null."""
+
+    def frame(table: Table, records: Iterable[Mapping]) -> DataFrame:
+        rows = (
+            (position, *(_as_declared(record.get(f.name), f) for f in table.fields[1:]))
+            for position, record in enumerate(records, start=1)
+        )
+        return small_frame(spark, rows, table.ddl)
+
+    given = {
+        RAW_EMPLOYEES: employees,
+        RAW_SHIFTS: shifts,
+        RAW_DEPARTMENTS: departments,
+        RAW_ATTENDANCE: attendance,
+    }
+    return RawRecords({table: frame(table, records) for table, records in given.items()})
+
+
 def read_star(
     spark: SparkSession,
     folder: str,
@@ -60,3 +100,7 @@ def read_star(
     file_format: str = "parquet",
 ) -> Star:
     return Star(lambda table: read_table(spark, folder, table, names[table], file_format))
+
+
+def _as_declared(value: object, field: Field) -> object:
+    return str(value) if field.type == "string" and value is not None else value

@@ -31,6 +31,15 @@ _JSON_OPTIONS = {
 }
 
 
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder. `line_id` is unique but says nothing about order."""
+    return spark.read.text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def parse_csv_lines(uploads: DataFrame) -> DataFrame:
     """Parse the lines of `.csv` files, leaving out headers and empty lines.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import calendar_attributes, valid_date
 from rollcall.functions.text import clean_columns
-from rollcall.operators.numbering import number_rows
+from rollcall.operators.numbering import number_list, number_rows
 from rollcall.schemas import (
     DATES,
     DEPARTMENTS,
@@ -46,7 +46,9 @@ def clean_departments(raw_departments: DataFrame) -> DataFrame:
 
 def dated_records(attendance: DataFrame) -> DataFrame:
     """The rows whose `tanggal` is a valid date, with that column as a date."""
-    return attendance.withColumn("tanggal", valid_date("tanggal")).where(F.isnotnull("tanggal"))
+    # Spark would copy a plain expression into the filter and parse every date twice.
+    parsed_once = F.explode(F.array(valid_date("tanggal")))
+    return attendance.withColumn("tanggal", parsed_once).where(F.isnotnull("tanggal"))
 
 
 def observed_dates(attendance: DataFrame) -> DataFrame:
@@ -72,7 +74,8 @@ def dimension_members(raw: RawRecords, dimension: Table) -> DataFrame:
 
 def assign_keys(members: DataFrame, dimension: Table, after: int = 0) -> DataFrame:
     """Key members from `after` + 1 in source order, and bind them to the declared types."""
-    return dimension.conform(number_rows(members, dimension.key, after=after))
+    number = number_rows if dimension is EMPLOYEES else number_list
+    return dimension.conform(number(members, dimension.key, after=after))
 
 
 def largest_key(rows: DataFrame, table: Table) -> int:

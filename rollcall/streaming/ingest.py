@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import month_start, valid_date
+from rollcall.operators.joins import prefilter
 from rollcall.plans.ledger import months_of
 from rollcall.schemas import DEPARTMENTS, EMPLOYEES, MEASURE_COLUMNS, RECORD_COLUMNS, SHIFTS, Star
 from rollcall.session import in_parallel
@@ -58,11 +59,10 @@ class DropResends(FeedJob):
 
         # Structs are equal when their nulls agree too, which a join on the columns would deny.
         record = F.struct(*RECORD_COLUMNS).alias("record")
-        arrived = arrived.select(record, "src_ord")
-        seen = stored.select(record).join(arrived, "record", "left_semi")
-        new = arrived.join(seen, "record", "left_anti").select("record.*", "src_ord")
+        seen = prefilter(stored, batch, RECORD_COLUMNS).select(record)
+        new = arrived.select(record, "src_ord").join(seen, "record", "left_anti")
         month = F.coalesce(month_start(valid_date("tanggal")), F.lit(_UNDATED_MONTH))
-        draft.append(self.result_table, new, month)
+        draft.append(self.result_table, new.select("record.*", "src_ord"), month)
 
 
 def run_stream_fact_ingest(

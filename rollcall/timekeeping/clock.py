@@ -75,8 +75,8 @@ def late_and_overtime_minutes(attendance: DataFrame, raw_shifts: DataFrame) -> D
     """
     return lookup_list(attendance, shift_schedule(raw_shifts), "kode_shift", "left").select(
         "src_ord",
-        F.when(is_present(), _minutes_late()).alias("late_minutes"),
-        F.when(is_present(), _minutes_over()).alias("overtime_minutes"),
+        _minutes_late().alias("late_minutes"),
+        _minutes_over().alias("overtime_minutes"),
     )
 
 
@@ -97,7 +97,6 @@ def minutes_audit(star: Star) -> DataFrame:
     stored, recomputed = F.col("stored"), F.col("recomputed")
     return (
         facts_with(star, shifts=scheduled_minutes())
-        .where(is_present())
         .select("id_shift", F.inline(comparisons))
         .where(stored.isNotNull() & recomputed.isNotNull())
         .groupBy("id_shift", "measure")
@@ -112,11 +111,11 @@ def minutes_audit(star: Star) -> DataFrame:
 
 
 def _minutes_late() -> Column:
-    return minutes_past(clock_minutes("waktu_masuk"), "start_minute")
+    return minutes_past(F.when(is_present(), clock_minutes("waktu_masuk")), "start_minute")
 
 
 def _minutes_over() -> Column:
-    return minutes_past(clock_minutes("waktu_keluar"), "end_minute")
+    return minutes_past(F.when(is_present(), clock_minutes("waktu_keluar")), "end_minute")
 
 
 def run_mask_absent_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,18 +76,17 @@ def hourly_headcount(star: Star) -> DataFrame:
         )
         .count()
     )
-    # Stays are shuffled as intervals; their hours exist only inside the last, map-side aggregate.
     counted_from = uncovered_from(["lokasi", "id_karyawan"], "first_hour", "end_hour")
+    counted = F.when(F.col("hour") >= F.col("counted_from"), F.col("employees"))
+    # Only the distinct shapes of stay are expanded into hours, not the stays themselves.
     return (
         spans.withColumn("counted_from", counted_from)
         .where(F.col("first_hour") < F.col("end_hour"))
+        .groupBy("lokasi", "first_hour", "counted_from", "end_hour")
+        .agg(F.sum("count").alias("stays"), F.count("*").alias("employees"))
         .withColumn("hour", F.explode(F.sequence("first_hour", F.col("end_hour") - 1)))
-        .groupBy("lokasi", "hour")
-        .agg(
-            F.sum("count").alias("stays"),
-            F.count_if(F.col("hour") >= F.col("counted_from")).alias("employees"),
-        )
-        .select("lokasi", moment(F.col("hour") * 60).alias("at_hour"), "stays", "employees")
+        .groupBy("lokasi", moment(F.col("hour") * 60).alias("at_hour"))
+        .agg(F.sum("stays").alias("stays"), F.sum(counted).alias("employees"))
     )
 
 

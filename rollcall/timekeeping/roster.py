@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import single_bit
 from rollcall.functions.dates import (
     calendar_attributes,
     count_workdays,
@@ -97,7 +98,7 @@ def roster_coverage(star: Star) -> DataFrame:
 
 def _recorded_months(star: Star) -> DataFrame:
     """Each employee's months with facts. One bit per day counts distinct days in a single pass."""
-    day_bit = F.call_function("shiftleft", F.lit(1), F.day("tanggal") - 1)
+    day_bit = single_bit(F.day("tanggal"))
     workday_bit = F.when(is_workday("tanggal"), day_bit).otherwise(0).alias("workday_bit")
     present_bit = F.when(is_present(), F.col("workday_bit")).otherwise(0)
     return (

@@ -115,7 +115,7 @@ QUALIFY lag(tanggal) OVER timeline <> tanggal AND rest_minutes < 660
 """
 
 HOURLY_HEADCOUNT_SQL = f"""
-WITH visits AS (
+WITH visits AS MATERIALIZED (
     SELECT lokasi, id_karyawan,
         tanggal + to_minutes({minutes("jam_masuk")} + {offset("waktu_masuk", "jam_masuk")}) AS came,
         came + to_minutes({duration("waktu_masuk", "waktu_keluar")}) AS went
