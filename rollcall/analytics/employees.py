@@ -62,7 +62,7 @@ def absence_streaks(star: Star, shortest: int = 3) -> DataFrame:
 
 
 def tenure_cohorts(star: Star) -> DataFrame:
-    """Absence and lateness of each contract type and hiring month, by calendar months of service."""
+    """Absence and lateness of each contract type and hiring month, by months of service."""
     cohort = ["status_kerja", "join_month"]
     members = star.employees.select(
         "id_karyawan", "status_kerja", F.trunc("join_date", "month").alias("join_month")

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer needs a full shuffle."""
+"""Estimates from small, mergeable summaries, where the plain answer would need a full shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -75,7 +75,8 @@ FROM absences GROUP BY id_karyawan, streak HAVING count(*) >= 3
 
 TENURE_COHORTS_SQL = f"""
 WITH hires AS (SELECT *, date_trunc('month', join_date)::DATE AS join_month FROM wh_karyawan),
-cohorts AS (SELECT *, count(*) OVER (PARTITION BY status_kerja, join_month) AS cohort_size FROM hires)
+cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY status_kerja, join_month) AS cohort_size FROM hires)
 SELECT status_kerja, join_month, date_diff('month', join_month, tanggal)::INT AS tenure_months,
     cohort_size, count(DISTINCT id_karyawan) AS employees, count(*) AS total_absen,
     {share(f"{STATUS} = 'absen'")} AS absent_pct, {share(f"{STATUS} = 'terlambat'")} AS late_pct

@@ -1,4 +1,4 @@
-"""The command line. Each `run_<job>` function of the package is a command, its parameters options."""
+"""The command line: each `run_<job>` function is a command, and its parameters are the options."""
 
 import argparse
 import importlib

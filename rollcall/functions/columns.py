@@ -11,5 +11,5 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def single_bit(number: ColumnOrName) -> Column:
-    """A 64-bit word with only bit `number` modulo 64 set. `bit_or` gathers such words into a set."""
+    """A word with only bit `number` modulo 64 set. `bit_or` gathers such words into a set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)))

@@ -38,7 +38,7 @@ def offset(actual: str, scheduled: str) -> str:
 
 def excess(actual: str, scheduled: str) -> str:
     """`offset`, with negatives as 0 and nulls kept."""
-    return f"(CASE WHEN {offset(actual, scheduled)} < 0 THEN 0 ELSE {offset(actual, scheduled)} END)"
+    return f"if({offset(actual, scheduled)} < 0, 0, {offset(actual, scheduled)})"
 
 
 def duration(start: str, end: str) -> str:

@@ -1,4 +1,4 @@
-"""Attendance profiles: employees clustered by how often they are late or absent, and by overtime."""
+"""Attendance profiles: employees clustered by their lateness, absence and overtime."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector

@@ -54,7 +54,8 @@ def monthly_deliveries(attendance: DataFrame) -> Iterator[DataFrame]:
     months = attendance.select(month_start(received.cast("date"))).dropna().distinct()
     for (month,) in sorted(months.collect()):
         start = F.lit(month.isoformat()).cast("timestamp_ntz")
-        yield attendance.where((received >= start) & (received < start + F.expr("interval 1 month")))
+        end = start + F.expr("interval 1 month")
+        yield attendance.where((received >= start) & (received < end))
     yield attendance.where(received.isNull())
 
 

@@ -1,4 +1,4 @@
-"""The full refresh: raw records to a checked star that replaces the warehouse, and on to reports."""
+"""The full refresh: from raw records to a checked star that replaces the warehouse."""
 
 import logging
 

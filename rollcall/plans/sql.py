@@ -90,7 +90,8 @@ FROM {_verdict(STAGED_NAMES)} staged JOIN earlier USING (table_name)
 """
 
 _LOADED_DIMENSIONS = {
-    table: f"(FROM {outcomes(table, STAGED_NAMES)} WHERE outcome = 'loaded')" for table in DIMENSIONS
+    table: f"(FROM {outcomes(table, STAGED_NAMES)} WHERE outcome = 'loaded')"
+    for table in DIMENSIONS
 }
 
 QUARANTINE_OUTCOMES_SQL = union(

@@ -1,4 +1,4 @@
-"""Merges that update stored rows by their natural key. Each says per row what it did, as `action`."""
+"""Merges that update stored rows by natural key, and return each row with the `action` taken."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +94,7 @@ def run_employee_dim_upsert(
 def run_attendance_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge late records and corrections into one row per employee day, starting from the extract."""
+    """Merge late records and corrections into the extract's one row per employee and day."""
     store = TableStore(spark, output_dir)
     if CURRENT_ATTENDANCE not in store.current().tables:
         start = current_attendance(read_star(spark, data_dir))

@@ -74,7 +74,9 @@ SELECT departemen, unnest(['hadir', 'terlambat', 'absen', 'izin']) AS status,
 FROM ({DEPARTMENT_STATUS_TOTALS_SQL})
 """
 
-SHIFT_LATENESS_SQL = f"SELECT row_no, kode_shift, deskripsi, rata_terlambat FROM ({SHIFT_STATS_SQL})"
+SHIFT_LATENESS_SQL = f"""
+SELECT row_no, kode_shift, deskripsi, rata_terlambat FROM ({SHIFT_STATS_SQL})
+"""
 
 EMPLOYEE_LATENESS_SQL = f"""
 WITH report AS ({EMPLOYEE_STATS_SQL}),
@@ -101,6 +103,7 @@ SELECT hari, list_position(
     )::INT AS day_no,
     departemen,
     sum((persentase_hadir * 100)::BIGINT) / (100 * count(persentase_hadir)) AS persentase_hadir
-FROM (SELECT DISTINCT departemen, unnest((SELECT list(DISTINCT hari) FROM daily)) AS hari FROM daily)
+FROM (
+    SELECT DISTINCT departemen, unnest((SELECT list(DISTINCT hari) FROM daily)) AS hari FROM daily)
 LEFT JOIN daily USING (hari, departemen) GROUP BY hari, departemen
 """

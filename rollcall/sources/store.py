@@ -143,11 +143,13 @@ class Draft(Snapshot):
     ) -> dict[str, str | None]:
         """Write to a new folder; return the folders made, each with its month if it has one."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        path, options = f"{self.store.root}/{folder}", FORMAT_OPTIONS[file_format]
+        path = f"{self.store.root}/{folder}"
+        writer = rows.write if month is None else rows.withColumn(_MONTH, month).write
+        writer = writer.format(file_format).options(**FORMAT_OPTIONS[file_format])
         if month is None:
-            rows.write.save(path, file_format, **options)
+            writer.save(path)
             return {folder: None}
-        rows.withColumn(_MONTH, month).write.save(path, file_format, partitionBy=_MONTH, **options)
+        writer.partitionBy(_MONTH).save(path)
         parts = [part.partition("=") for part in Folder(self.store.spark, path).names()]
         return {f"{folder}/{_MONTH}={value}": value for key, _, value in parts if key == _MONTH}
 

@@ -24,6 +24,7 @@ _CSV_FIELD = {
 }
 _CSV_LINE = r"\A" + ",".join(_CSV_FIELD[field.type] for field in RECORD_FIELDS) + r"\z"
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+_SEALED_LINE = '{"list": [{"nip": "%1$s"}, %2$s, {"nip": "%1$s"}]}'
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -63,7 +64,7 @@ def parse_json_lines(uploads: DataFrame) -> DataFrame:
     # Spark stops reading at the end of the first object and would overlook whatever follows. So the
     # line is parsed as the middle of a list, between two seals that its own text cannot imitate.
     seal = F.xxhash64("line_text").cast("string")
-    sealed = F.format_string('{"list": [{"nip": "%1$s"}, %2$s, {"nip": "%1$s"}]}', seal, "line_text")
+    sealed = F.format_string(_SEALED_LINE, seal, "line_text")
     schema = f"list array<struct<{_RECORD.ddl}>>, malformed string"
     items = F.col("parsed.list")
     parsed = (

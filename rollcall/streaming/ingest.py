@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import month_start, valid_date
 from rollcall.operators.joins import prefilter
 from rollcall.plans.ledger import months_of
-from rollcall.schemas import DEPARTMENTS, EMPLOYEES, MEASURE_COLUMNS, RECORD_COLUMNS, SHIFTS, Star
+from rollcall.schemas import MEASURE_COLUMNS, RECORD_COLUMNS, Star
 from rollcall.session import in_parallel
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
-from rollcall.star.dimensions import build_dimensions, dated_records
+from rollcall.star.dimensions import dated_records
 from rollcall.star.facts import ASSIGNMENT_KEYS, resolve_assignment
 from rollcall.star.reconciliation import REJECTED, MatchCounts
-from rollcall.streaming.job import FeedJob, read_feed
+from rollcall.streaming.job import FeedJob, read_feed, static_dimensions
 
 # Where records without a valid date are filed, so that their resends are looked for there too.
 _UNDATED_MONTH = date(1970, 1, 1)
@@ -36,10 +36,8 @@ class FactIngest(FeedJob):
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
         facts = resolve_assignment(dated_records(batch), self._dimensions)
-        new_rows = {
-            self.result_table: facts.select("src_ord", *ASSIGNMENT_KEYS, "tanggal", *MEASURE_COLUMNS),
-            REJECTED: self._matches.rejected(batch),
-        }
+        facts = facts.select("src_ord", *ASSIGNMENT_KEYS, "tanggal", *MEASURE_COLUMNS)
+        new_rows = {self.result_table: facts, REJECTED: self._matches.rejected(batch)}
         in_parallel(self.store.spark, lambda name: draft.append(name, new_rows[name]), [*new_rows])
 
 
@@ -69,8 +67,8 @@ def run_stream_fact_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the raw records into a fact table, each exactly once."""
-    dimensions = build_dimensions(read_raw(spark, data_dir), [EMPLOYEES, SHIFTS, DEPARTMENTS])
-    job = FactIngest(TableStore(spark, output_dir), Star(dimensions))
+    dimensions = static_dimensions(read_raw(spark, data_dir))
+    job = FactIngest(TableStore(spark, output_dir), dimensions)
     return job.catch_up(read_feed(spark, data_dir))
 
 

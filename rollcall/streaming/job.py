@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.frames import small_frame
-from rollcall.schemas import RAW_ATTENDANCE
+from rollcall.schemas import DEPARTMENTS, EMPLOYEES, RAW_ATTENDANCE, SHIFTS, RawRecords, Star
 from rollcall.sources.store import Draft, Snapshot, TableStore
 from rollcall.sources.tables import FORMAT_OPTIONS
+from rollcall.star.dimensions import build_dimensions
 
 
 def read_feed(
@@ -24,6 +25,11 @@ def read_feed(
     return reader.schema(RAW_ATTENDANCE.ddl).load(pattern)
 
 
+def static_dimensions(raw: RawRecords) -> Star:
+    """The employees, shifts and departments for a stream, built once before its first batch."""
+    return Star(build_dimensions(raw, [EMPLOYEES, SHIFTS, DEPARTMENTS]))
+
+
 class FeedJob(ABC):
     """Keeps tables in a store of its own up to date with the feed.
 

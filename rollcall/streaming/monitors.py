@@ -8,13 +8,13 @@ from rollcall.functions.measures import row_totals
 from rollcall.operators.ranking import latest_per
 from rollcall.plans.ledger import add_totals, months_of
 from rollcall.reports.summaries import daily_lines
-from rollcall.schemas import DEPARTMENTS, EMPLOYEES, SHIFTS, Star
+from rollcall.schemas import DEPARTMENTS, Star
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
-from rollcall.star.dimensions import build_dimensions, dated_records
+from rollcall.star.dimensions import dated_records
 from rollcall.star.facts import resolve_assignment
 from rollcall.star.joins import department_name, totals_by
-from rollcall.streaming.job import FeedJob, read_feed
+from rollcall.streaming.job import FeedJob, read_feed, static_dimensions
 
 
 class DailyAttendance(FeedJob):
@@ -73,8 +73,8 @@ def run_stream_daily_attendance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the raw records into an always current report per day and department."""
-    dimensions = build_dimensions(read_raw(spark, data_dir), [EMPLOYEES, SHIFTS, DEPARTMENTS])
-    job = DailyAttendance(TableStore(spark, output_dir), Star(dimensions))
+    dimensions = static_dimensions(read_raw(spark, data_dir))
+    job = DailyAttendance(TableStore(spark, output_dir), dimensions)
     return job.catch_up(read_feed(spark, data_dir))
 
 

@@ -15,7 +15,8 @@ WITH {BUILT_STAR} SELECT {DAILY_COLUMNS} FROM matched GROUP BY tanggal, hari, de
 
 # The stream keeps the lowest `src_ord` only if no later copy arrives in an earlier batch.
 DISTINCT_RECORDS_SQL = f"""
-SELECT nip, tanggal, kode_shift, {MEASURES}, min(src_ord) AS src_ord FROM raw_attendance GROUP BY ALL
+SELECT nip, tanggal, kode_shift, {MEASURES}, min(src_ord) AS src_ord
+FROM raw_attendance GROUP BY ALL
 """
 
 LATE_LEADERBOARD_SQL = f"""

@@ -47,7 +47,8 @@ MINUTES_AUDIT_SQL = f"""
 WITH pairs AS (
     SELECT id_shift, unnest(['terlambat', 'lembur']) AS measure,
         unnest([terlambat_menit, lembur_menit]) AS kept,
-        unnest([{excess("waktu_masuk", "jam_masuk")}, {excess("waktu_keluar", "jam_keluar")}]) AS due
+        unnest([{excess("waktu_masuk", "jam_masuk")},
+            {excess("waktu_keluar", "jam_keluar")}]) AS due
     FROM wh_absensi JOIN wh_shift USING (id_shift) WHERE {PRESENT})
 SELECT id_shift, measure, count(*) AS compared, count(*) FILTER (kept < due) AS understated,
     count(*) FILTER (kept > due) AS overstated, sum(kept)::BIGINT AS stored_minutes,

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rollcall.session import build_session
+from rollcall.sources.store import TableStore
 from tests.data import awkward_tables, write_input_folder
+from tests.example import DAMAGED, EXAMPLE
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone that skips midnight in spring, to expose any dependence on the session's.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -48,6 +49,11 @@ def no_broadcasts(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -58,6 +64,22 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_input_folder(tmp_path_factory.mktemp("example"), **EXAMPLE)
+
+
+@pytest.fixture(scope="session")
+def damaged_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_input_folder(tmp_path_factory.mktemp("damaged"), **DAMAGED)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_input_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample tables, on awkward ones and on empty ones."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -18,8 +18,9 @@ from rollcall.schemas import (
 )
 from rollcall.sources.tables import EXTRACT_NAMES, STAGED_NAMES
 
+_RAW_TABLES = RAW_EMPLOYEES, RAW_SHIFTS, RAW_DEPARTMENTS, RAW_ATTENDANCE, RAW_UPLOADS
 INPUT_TABLES = {
-    **{t.name: t for t in (RAW_EMPLOYEES, RAW_SHIFTS, RAW_DEPARTMENTS, RAW_ATTENDANCE, RAW_UPLOADS)},
+    **{table.name: table for table in _RAW_TABLES},
     **{name: table for names in (EXTRACT_NAMES, STAGED_NAMES) for table, name in names.items()},
 }
 
@@ -95,7 +96,7 @@ def _person(rng: random.Random) -> tuple:
 
 def _raw_records(rng: random.Random, days: list[date]) -> dict[str, list[tuple]]:
     def typed(text: str) -> str | None:
-        spellings = [text, text.lower(), f" {text}\t", f" {text}　\r\n"]
+        spellings = [text, text.lower(), f" {text}\t", f"\u00a0{text}\u3000\r\n"]
         return None if text == "NONE" else rng.choice(spellings)
 
     def record() -> tuple:
@@ -134,7 +135,7 @@ def _raw_records(rng: random.Random, days: list[date]) -> dict[str, list[tuple]]
 
 def _warehouse(rng: random.Random, days: list[date]) -> dict[str, list[tuple]]:
     people = [(*_person(rng), rng.choice(days[::7])) for _ in range(36)]
-    stored_days = rng.sample(days, 50)
+    calendar = [date_row(0, day)[1:] for day in rng.sample(days, 50)]
     shifts = [
         ("DAY", "08:00", "16:00", "DAY"),
         ("DAY", "08:00", "12:00", "DAY"),
@@ -144,11 +145,12 @@ def _warehouse(rng: random.Random, days: list[date]) -> dict[str, list[tuple]]:
         ("BROKEN", "17:00", "24:00", "CLOSING "),
     ]
     names = [*_DEPARTMENTS[1:], "HR", "hr"]
+    departments = ((name, rng.choice(["NORTH", "SOUTH"])) for name in names)
     dimensions = {
         "wh_karyawan": _keyed(rng, people + people[:4], 200),
-        "wh_waktu": _keyed(rng, (date_row(0, day)[1:] for day in stored_days + stored_days[:3]), 200),
+        "wh_waktu": _keyed(rng, calendar + calendar[:3], 200),
         "wh_shift": _keyed(rng, shifts, 20),
-        "wh_departemen": _keyed(rng, ((name, rng.choice(["NORTH", "SOUTH"])) for name in names), 40),
+        "wh_departemen": _keyed(rng, departments, 40),
     }
     # Each dimension has a row without facts and a key without a row; one key is on a third of all.
     keys = [[row[0] for row in rows[1:]] for rows in dimensions.values()]

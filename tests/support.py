@@ -38,3 +38,14 @@ def plan_of(result: DataFrame) -> str:
     """The physical plan as it really ran."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def edit_distance(one: str, other: str) -> int:
+    above = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        line = [done]
+        for place, other_letter in enumerate(other):
+            replaced = above[place] + (letter != other_letter)
+            line.append(min(line[-1] + 1, above[place + 1] + 1, replaced))
+        above = line
+    return above[-1]
