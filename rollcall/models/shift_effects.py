@@ -15,7 +15,10 @@ from rollcall.operators.frames import small_frame
 from rollcall.sources.scratch import materialize
 from rollcall.sources.tables import read_star
 
-_TOLERANCE = 1e-10
+# The fit is done when all equations together are off by no more minutes than this, or when only
+# floating-point noise of this relative size is left to work on.
+_TOLERANCE_MINUTES = 1e-5
+_ROUNDING_NOISE = 1e-13
 
 
 def adjusted_shift_lateness(facts: DataFrame) -> DataFrame:
@@ -91,10 +94,11 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
     size = residual @ direction
-    while size > _TOLERANCE**2 * scale.sum():
+    good_enough = max(_TOLERANCE_MINUTES, _ROUNDING_NOISE * np.abs(target).sum())
+    while np.abs(residual).sum() > good_enough:
         image = multiply(direction)
         curvature = direction @ image
-        if curvature <= _TOLERANCE * size:
+        if curvature <= _ROUNDING_NOISE * (direction @ (scale * direction)):
             break
         solution = solution + size / curvature * direction
         residual = residual - size / curvature * image

@@ -48,6 +48,7 @@ def post_records(
     """
     arrived = current_records(attendance, columns)
     draft.create(LEDGER, arrived.schema)
+    draft.compact(LEDGER, month_start())
     entries = prefilter(draft.read(LEDGER, months), keyed_records(attendance), DAY_KEY)
     known = latest_per(entries, DAY_KEY).select(
         *DAY_KEY, F.col("src_ord").alias("known_ord"), F.struct(*columns).alias("replaced")

@@ -35,7 +35,6 @@ def refresh(raw: RawRecords, warehouse: TableStore, run_id: str | None = None) -
     draft.replace(FACTS.name, FACTS.conform(build_facts(raw.attendance, draft.star())))
     verdict = require_sound(draft.star())
     draft.publish()
-    log.info("Loaded %d facts into %s", verdict.tables[FACTS].rows, warehouse.root)
     return verdict
 
 

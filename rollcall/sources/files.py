@@ -1,24 +1,47 @@
-"""Small-file operations on any file system that Spark can read: local, HDFS or an object store."""
+"""File formats, and small-file operations on any file system that Spark can read."""
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_TEXT_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+# Options under which each format keeps padding and line breaks, and tells empty text from null.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": _TEXT_OPTIONS,
+    "csv": {
+        **_TEXT_OPTIONS,
+        "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for a local, HDFS or object-store path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._root = locate(spark, path)
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted."""
-        if not self.exists():
+        if not self._fs.exists(self._root):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
@@ -40,8 +63,5 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(target.toString())
 
-    def remove(self) -> None:
-        self._fs.delete(self._root, True)
-
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, name)
+    def _child(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sources.files import Folder
+from rollcall.sources.files import locate
 
 _made_by_this_process: list[str] = []
 
@@ -43,4 +43,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def discard_intermediate_tables(spark: SparkSession) -> None:
     """Remove what `materialize` has written in this process, once no result needs it any more."""
     while _made_by_this_process:
-        Folder(spark, _made_by_this_process.pop()).remove()
+        file_system, own_table = locate(spark, _made_by_this_process.pop())
+        file_system.delete(own_table, True)

@@ -12,7 +12,9 @@ Nothing is ever deleted here. `TableStore.unused_folders` tells a retention job
 """
 
 import json
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -22,11 +24,13 @@ from pyspark.sql.types import StructType
 
 from rollcall.schemas import Star
 from rollcall.session import in_parallel
-from rollcall.sources.files import Folder
+from rollcall.sources.files import FORMAT_OPTIONS, Folder
 from rollcall.sources.scratch import new_folder
-from rollcall.sources.tables import FORMAT_OPTIONS
+
+log = logging.getLogger(__name__)
 
 _MONTH = "month"
+_MOST_FOLDERS_PER_MONTH = 16
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -122,6 +126,13 @@ class Draft(Snapshot):
         table["folders"] = kept | folders
         return self._load(folders, rows.schema, table["format"])
 
+    def compact(self, name: str, month: Column) -> None:
+        """Rewrite each month that many small appends have scattered, so reading it stays cheap."""
+        folders = Counter(self.tables[name]["folders"].values())
+        scattered = [m for m in self.months(name) if folders[str(m)] > _MOST_FOLDERS_PER_MONTH]
+        if scattered:
+            self.replace_months(name, self.read(name, scattered), month)
+
     def save(self, run_id: str) -> None:
         """Remember what is written so far, for `TableStore.resume`. Readers see no change."""
         self.store.versions.create_text(_saved_name(self.version, run_id), self._listing())
@@ -133,6 +144,7 @@ class Draft(Snapshot):
             self.store.versions.create_text(_version_name(self.version), listing)
         except FileExistsError as clash:
             raise ConcurrentUpdate(f"{self.store.root} changed while this job ran") from clash
+        log.info("Published version %d of %s", self.version, self.store.root)
         return Snapshot(self.store, self.version, json.loads(listing))
 
     def _listing(self) -> str:

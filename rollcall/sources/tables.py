@@ -23,6 +23,8 @@ from rollcall.schemas import (
     Star,
     Table,
 )
+from rollcall.sources.files import FORMAT_OPTIONS, Folder
+from rollcall.sources.store import TableStore
 
 # Under which names an input folder holds the warehouse extract and a star staged to replace it.
 EXTRACT_NAMES = {
@@ -34,38 +36,35 @@ EXTRACT_NAMES = {
 }
 STAGED_NAMES = {**EXTRACT_NAMES, EMPLOYEES: "stage_karyawan", FACTS: "stage_absensi"}
 
-# Options under which each format keeps padding, line breaks, and empty text apart from null.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "orc": {},
-    "json": {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"},
-    "csv": {
-        "mode": "FAILFAST",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-        "header": "true",
-        "multiLine": "true",
-        "escape": '"',
-        "nullValue": r"\N",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
 
+def format_of(spark: SparkSession, folder: str, name: str) -> str:
+    """The format in which a folder holds a table; Parquet if it doesn't hold it yet."""
+    entries = Folder(spark, folder)
+    return next((each for each in FORMAT_OPTIONS if entries.exists(f"{name}.{each}")), "parquet")
 
-def read_table(
-    spark: SparkSession,
-    folder: str,
-    table: Table,
-    name: str | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
+
+def read_table(spark: SparkSession, folder: str, table: Table, name: str = "") -> DataFrame:
     """Read a declared table that is stored under `name`, by default its own."""
+    name = name or table.name
+    file_format = format_of(spark, folder, name)
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    return reader.schema(table.ddl).load(f"{folder}/{name or table.name}.{file_format}")
+    return reader.schema(table.ddl).load(f"{folder}/{name}.{file_format}")
+
+
+def read_raw(spark: SparkSession, folder: str) -> RawRecords:
+    return RawRecords(lambda table: read_table(spark, folder, table))
 
 
-def read_raw(spark: SparkSession, folder: str, file_format: str = "parquet") -> RawRecords:
-    return RawRecords(lambda table: read_table(spark, folder, table, file_format=file_format))
+def read_star(spark: SparkSession, folder: str) -> Star:
+    """The warehouse that was published to a folder, or else the extract that lies in it."""
+    published = TableStore(spark, folder).current()
+    if published.version:
+        return published.star()
+    return Star(lambda table: read_table(spark, folder, table, EXTRACT_NAMES[table]))
+
+
+def read_staged(spark: SparkSession, folder: str) -> Star:
+    return Star(lambda table: read_table(spark, folder, table, STAGED_NAMES[table]))
 
 
 def raw_from_lists(
@@ -93,14 +92,5 @@ def raw_from_lists(
     return RawRecords({table: frame(table, records) for table, records in given.items()})
 
 
-def read_star(
-    spark: SparkSession,
-    folder: str,
-    names: Mapping[Table, str] = EXTRACT_NAMES,
-    file_format: str = "parquet",
-) -> Star:
-    return Star(lambda table: read_table(spark, folder, table, names[table], file_format))
-
-
 def _as_declared(value: object, field: Field) -> object:
     return str(value) if field.type == "string" and value is not None else value

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schemas import RAW_UPLOADS, RECORD_COLUMNS, RECORD_FIELDS, Table
+from rollcall.sources.files import Folder
 from rollcall.sources.store import TableStore
 from rollcall.sources.tables import read_table
 
@@ -32,9 +33,14 @@ _JSON_OPTIONS = {
 }
 
 
-def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in a folder. `line_id` is unique but says nothing about order."""
-    return spark.read.text(folder).select(
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files in `<folder>/raw_uploads`, or else of the table of that name.
+
+    Lines of files get a `line_id` that is unique but says nothing about their order.
+    """
+    if not Folder(spark, folder).exists(RAW_UPLOADS.name):
+        return read_table(spark, folder, RAW_UPLOADS)
+    return spark.read.text(f"{folder}/{RAW_UPLOADS.name}").select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name"),
         F.col("value").alias("line_text"),
@@ -113,13 +119,11 @@ def run_ingest_csv_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn comma-separated terminal uploads into records, and quarantine malformed lines."""
-    uploads = read_table(spark, data_dir, RAW_UPLOADS)
-    return ingest(uploads, parse_csv_lines, TableStore(spark, output_dir))
+    return ingest(read_uploads(spark, data_dir), parse_csv_lines, TableStore(spark, output_dir))
 
 
 def run_ingest_json_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn JSON-lines terminal uploads into records, and quarantine malformed lines."""
-    uploads = read_table(spark, data_dir, RAW_UPLOADS)
-    return ingest(uploads, parse_json_lines, TableStore(spark, output_dir))
+    return ingest(read_uploads(spark, data_dir), parse_json_lines, TableStore(spark, output_dir))

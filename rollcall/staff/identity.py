@@ -70,7 +70,7 @@ def unmatched_number_suggestions(attendance: DataFrame, raw_employees: DataFrame
 def _first_of_shared(rows: DataFrame, keys: list[str], member: str) -> DataFrame:
     """The lowest `member`, as `first`, for each value of `keys` that several members share."""
     extremes = rows.groupBy(*keys).agg(F.min(member).alias("first"), F.max(member).alias("last"))
-    return extremes.where(F.col("first") < F.col("last")).drop("last")
+    return materialize(extremes.where(F.col("first") < F.col("last")).drop("last"))
 
 
 def run_employee_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import iso_text
 from rollcall.operators.joins import lookup, lookup_list
 from rollcall.operators.numbering import number_rows
-from rollcall.schemas import DIMENSIONS, FACTS, RECORD_COLUMNS, RawRecords, Star
+from rollcall.schemas import DIMENSIONS, FACTS, RawRecords, Star
 from rollcall.sources.tables import read_raw
 from rollcall.star.dimensions import build_dimensions
 
@@ -34,16 +34,17 @@ def resolve_assignment(records: DataFrame, dimensions: Star) -> DataFrame:
     departments = dimensions.departments.select(
         F.col("nama_departemen").alias("departemen"), "id_departemen"
     )
-    records = lookup_list(records, shifts, "kode_shift").drop("kode_shift")
+    # Employees come first, so that looking for hot numbers reads one column and joins nothing.
     records = lookup(records, employees, "nip").drop("nip")
+    records = lookup_list(records, shifts, "kode_shift").drop("kode_shift")
     return lookup_list(records, departments, "departemen").drop("departemen")
 
 
 def build_facts(attendance: DataFrame, dimensions: Star, after: int = 0) -> DataFrame:
     """Facts keyed from `after` + 1 in source order, each with the `src_ord` it came from."""
-    records = resolve_date(attendance.select("src_ord", *RECORD_COLUMNS), dimensions.dates)
-    resolved = resolve_assignment(records, dimensions).select("src_ord", *FACTS.columns[1:])
-    return number_rows(resolved, FACTS.key, tie_breaks=ASSIGNMENT_KEYS, after=after)
+    resolved = resolve_date(resolve_assignment(attendance, dimensions), dimensions.dates)
+    unkeyed = resolved.select("src_ord", *FACTS.columns[1:])
+    return number_rows(unkeyed, FACTS.key, tie_breaks=ASSIGNMENT_KEYS, after=after)
 
 
 def build_star(raw: RawRecords) -> Star:

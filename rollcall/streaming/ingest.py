@@ -35,7 +35,7 @@ class FactIngest(FeedJob):
         self._matches = MatchCounts(dimensions)
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        facts = resolve_assignment(dated_records(batch), self._dimensions)
+        facts = dated_records(resolve_assignment(batch, self._dimensions))
         facts = facts.select("src_ord", *ASSIGNMENT_KEYS, "tanggal", *MEASURE_COLUMNS)
         new_rows = {self.result_table: facts, REJECTED: self._matches.rejected(batch)}
         in_parallel(self.store.spark, lambda name: draft.append(name, new_rows[name]), [*new_rows])
@@ -61,6 +61,7 @@ class DropResends(FeedJob):
         new = arrived.select(record, "src_ord").join(seen, "record", "left_anti")
         month = F.coalesce(month_start(valid_date("tanggal")), F.lit(_UNDATED_MONTH))
         draft.append(self.result_table, new.select("record.*", "src_ord"), month)
+        draft.compact(self.result_table, month)
 
 
 def run_stream_fact_ingest(

@@ -7,18 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.frames import small_frame
 from rollcall.schemas import DEPARTMENTS, EMPLOYEES, RAW_ATTENDANCE, SHIFTS, RawRecords, Star
+from rollcall.sources.files import FORMAT_OPTIONS
 from rollcall.sources.store import Draft, Snapshot, TableStore
-from rollcall.sources.tables import FORMAT_OPTIONS
+from rollcall.sources.tables import format_of
 from rollcall.star.dimensions import build_dimensions
 
 
-def read_feed(
-    spark: SparkSession, folder: str, file_format: str = "parquet", **options: str | int
-) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Stream the raw attendance table of an input folder, picking up its files as they arrive.
 
     `options` go to Spark's file source; `maxBytesPerTrigger` bounds a batch, for example.
     """
+    file_format = format_of(spark, folder, RAW_ATTENDANCE.name)
     reader = spark.readStream.format(file_format).options(**FORMAT_OPTIONS[file_format], **options)
     # The braces make the path a pattern, which may match a single file as well as a folder.
     pattern = f"{folder}/{{{RAW_ATTENDANCE.name}.{file_format}}}"

@@ -30,8 +30,8 @@ class DailyAttendance(FeedJob):
         self._dimensions = dimensions
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        facts = resolve_assignment(dated_records(batch), self._dimensions)
-        subtotals = facts.groupBy("tanggal", DEPARTMENTS.key).agg(*row_totals())
+        facts = resolve_assignment(batch, self._dimensions)
+        subtotals = dated_records(facts.groupBy("tanggal", DEPARTMENTS.key).agg(*row_totals()))
         groups = ["tanggal", department_name()]
         deltas = totals_by(self._dimensions, [DEPARTMENTS], groups, subtotals)
         totals = add_totals(draft, "daily_totals", deltas, month_start(), months_of(batch))

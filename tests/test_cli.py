@@ -28,8 +28,9 @@ def test_options_take_the_types_of_the_jobs_parameters(spark, example_dir, tmp_p
     assert spark.read.parquet(saved).count() == 5 * 22
 
 
-def test_a_result_is_shown_unless_it_is_saved(spark, example_dir, capsys):
-    cli.execute(spark, **parse("shift_stats", example_dir))
+def test_reports_run_on_a_refreshed_warehouse(spark, example_dir, store, capsys):
+    cli.execute(spark, **parse("warehouse_refresh", example_dir, "--warehouse-dir", store.root))
+    cli.execute(spark, **parse("shift_stats", store.root))
     assert "MORNING" in capsys.readouterr().out
 
 

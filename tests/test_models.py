@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.functions.sql import DEPARTMENT_FACTS, PRESENT
 from rollcall.models import forecast, predictions, segments, shift_effects
@@ -153,6 +154,15 @@ class TestShiftEffects:
         total = sum(shift.facts * shift.adjusted_mean for shift in (first, second, isolated))
         assert total == pytest.approx(335)
 
+    def test_a_chain_of_barely_connected_shifts(self, spark):
+        crews = spark.range(200_000).selectExpr("id % 10 as id_karyawan", "id % 10 as id_shift")
+        links = spark.range(18).selectExpr("100 + id div 2", "(id + 1) div 2")
+        minutes = F.expr("int(id_karyawan * 37 % 50 + id_shift * 3)")
+        facts = crews.union(links).withColumn("terlambat_menit", minutes)
+        shifts = sorted(shift_effects.adjusted_shift_lateness(facts).collect())
+        steps = np.diff([shift.adjusted_mean for shift in shifts])
+        assert steps == pytest.approx([3] * 9, abs=0.001)
+
     def test_no_facts_give_no_rows(self, spark, empty_dir):
         assert shift_effects.run_adjusted_shift_lateness(spark, empty_dir).isEmpty()
 

@@ -8,7 +8,8 @@ from rollcall.plans.load import copy_star, create_warehouse
 from rollcall.reports.summaries import monthly_summary
 from rollcall.schemas import RAW_ATTENDANCE, RAW_EMPLOYEES
 from rollcall.sources.catalog import create_catalog_views, read_catalog
-from rollcall.sources.tables import FORMAT_OPTIONS, raw_from_lists, read_raw, read_star
+from rollcall.sources.files import FORMAT_OPTIONS
+from rollcall.sources.tables import raw_from_lists, read_raw, read_star
 from rollcall.star.facts import build_star
 from tests.support import bag_of, rows_of
 
@@ -19,7 +20,7 @@ def test_dirty_records_survive_every_file_format(spark, awkward_dir, tmp_path, f
         rows = read_raw(spark, awkward_dir)[table]
         path = f"{tmp_path}/{table.name}.{file_format}"
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
-        assert bag_of(read_raw(spark, str(tmp_path), file_format)[table]) == bag_of(rows)
+        assert bag_of(read_raw(spark, str(tmp_path))[table]) == bag_of(rows)
 
 
 def test_a_star_from_python_lists(spark):

@@ -67,6 +67,17 @@ def test_months_are_read_and_replaced_separately(spark, store):
     assert january_folder in stored.paths("a")
 
 
+def test_only_scattered_months_are_compacted(spark, store):
+    month = F.when(F.col("id") < 0, JANUARY).otherwise(FEBRUARY)
+    draft = store.draft()
+    for key in range(-2, 17):
+        draft.append("a", spark.range(key, key + 1, 1, 1), month)
+    january_folders = draft.paths("a")[:2]
+    draft.compact("a", month)
+    assert draft.paths("a")[:-1] == january_folders
+    assert ids(draft.read("a")) == list(range(-2, 17))
+
+
 def test_extra_columns_are_returned_but_do_not_widen_the_table(spark, store):
     draft = store.draft()
     draft.create("a", "id bigint")

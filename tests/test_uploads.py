@@ -114,8 +114,10 @@ def test_sample_and_empty_uploads(spark, sample_dir, empty_dir, extension, job,
 
 
 def test_uploaded_files_are_read_line_by_line(spark, tmp_path):
-    (tmp_path / "gate.csv").write_text(f'{HEADER}\r\n{CSV_LINES[0]}\r\nstray"quote,,,,,,,\r\n')
-    parsed = uploads.parse_csv_lines(uploads.read_upload_files(spark, str(tmp_path)))
+    (tmp_path / "raw_uploads").mkdir()
+    lines = HEADER, CSV_LINES[0], 'stray"quote,,,,,,,'
+    (tmp_path / "raw_uploads" / "gate.csv").write_text("\r\n".join(lines))
+    parsed = uploads.run_ingest_csv_uploads(spark, str(tmp_path))
     assert rows_of(parsed.select("file_name", "accepted", "lembur_menit")) == [
         ("gate.csv", True, 5),
         ("gate.csv", False, None),
