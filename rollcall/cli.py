@@ -6,8 +6,10 @@ import inspect
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from logging.handlers import BufferingHandler
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ import rollcall
 from rollcall.session import build_session
 from rollcall.sources.scratch import discard_intermediate_tables
 
+log = logging.getLogger("rollcall")
+
 Job = Callable[..., DataFrame]
 
 _OPTION_HELP = {
@@ -57,22 +61,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def execute(spark: SparkSession, job: Job, save: str | None, **arguments) -> None:
-    """Run a job and save its result, or show the first rows of it."""
-    result = job(spark, **arguments)
+def execute(spark: SparkSession, job: Job, save: str | None, **arguments) -> int:
+    """Run a job and save its result, or show its first rows; return the exit status.
+
+    A job that reports a failure instead of raising it, such as a refused load, logs an error. That
+    makes the status 1, so that a scheduler notices.
+    """
+    errors = BufferingHandler(capacity=sys.maxsize)
+    errors.setLevel(logging.ERROR)
+    log.addHandler(errors)
+    try:
+        result = job(spark, **arguments)
+    finally:
+        log.removeHandler(errors)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=40)
+    return 1 if errors.buffer else 0
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("rollcall").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     spark = build_session(f"rollcall {arguments.job.__name__}")
     try:
-        execute(spark, **vars(arguments))
+        return execute(spark, **vars(arguments))
     finally:
         discard_intermediate_tables(spark)
 

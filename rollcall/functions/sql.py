@@ -12,8 +12,12 @@ MEASURES = "status_absen, waktu_masuk, waktu_keluar, terlambat_menit, lembur_men
 _SPACE = r"[\t-\r\x1c-\x1f\x{85}\pZ]+"
 
 
+def strip(column: str) -> str:
+    return f"regexp_replace({column}, '^{_SPACE}|{_SPACE}$', '', 'g')"
+
+
 def clean(column: str) -> str:
-    return f"coalesce(regexp_replace(upper({column}), '^{_SPACE}|{_SPACE}$', '', 'g'), 'NONE')"
+    return f"coalesce(upper({strip(column)}), 'NONE')"
 
 
 def cleaned(*columns: str) -> str:

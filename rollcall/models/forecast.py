@@ -1,8 +1,11 @@
-"""A forecast of each department's daily turnout: weekly level times weekday share times growth."""
+"""A forecast of each department's daily turnout: its usual weekday level times company growth.
+
+Levels are medians, so a holiday or a day of backlogged records doesn't echo through the forecast.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.measures import present_count
@@ -14,74 +17,62 @@ from rollcall.star.joins import department_name, totals_by
 FORECAST_START = date(2024, 9, 1)
 FORECAST_DAYS = 30
 
-# How much a week counts relative to the next one. Staffing moves fast; weekday habits don't.
-_LEVEL_MEMORY = 0.5
-_SHARE_MEMORY = 0.85
-# Growth is measured on the whole company, between the last two spans of this many days. A change
-# beyond the bounds is an opening or a closure rather than a trend.
-_GROWTH_DAYS = 28
-_GROWTH_BOUNDS = (0.9, 1.1)
+# Levels come from the last span of this many days, and growth from comparing the one before.
+_SPAN_DAYS = 28
+# A larger change from span to span is an opening or a closure rather than a trend.
+_LEAST_GROWTH, _MOST_GROWTH = 0.9, 1.1
 
 
 def headcount_forecast(
     star: Star, start: date = FORECAST_START, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Forecast and actual turnout on `days` days from `start`, learned from earlier days only."""
-    first_day = F.lit(start.isoformat()).cast("date")
-    day = F.datediff("tanggal", first_day).alias("day")
-    turnout = materialize(
-        totals_by(star, [DATES, DEPARTMENTS], [department_name(), day])
-        .select("departemen", "day", present_count().alias("turnout"))
-        .where(F.col("turnout") > 0)
+    day, actual = F.col("day"), F.col("actual")
+    turnout = materialize(_turnout(star, start, days))
+    levels = (
+        turnout.where(day < 0)
+        .groupBy("departemen", "weekday")
+        .agg(
+            F.median(F.when(day >= -_SPAN_DAYS, actual)).alias("level"),
+            F.median(F.when(day < -_SPAN_DAYS, actual)).alias("earlier_level"),
+        )
     )
-    history = turnout.where(F.col("day") < 0)
-
-    # The level is a weighted mean of past weeks, so it describes a moment this many days back.
-    level_age = 7 * _LEVEL_MEMORY / (1 - _LEVEL_MEMORY) + 3.5
-    growth = F.pow(F.lit(_growth(history)), (F.col("day") + level_age) / _GROWTH_DAYS)
+    change = F.coalesce(F.try_divide(F.sum("level"), F.sum("earlier_level")), F.lit(1.0))
+    plausible = F.least(F.greatest(change, F.lit(_LEAST_GROWTH)), F.lit(_MOST_GROWTH))
+    growth = levels.agg(plausible).scalar()
+    # A level describes the middle of its span, half a span before the forecast starts.
+    forecast = F.zeroifnull("level") * F.pow(growth, day / _SPAN_DAYS + 0.5)
     return (
-        _typical_week(history)
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .join(turnout, ["departemen", "day"], "left")
+        turnout.where(day >= 0)
+        .join(levels, ["departemen", "weekday"], "left")
         .select(
             "departemen",
-            F.date_add(first_day, "day").alias("tanggal"),
-            F.zeroifnull("turnout").alias("actual"),
-            (F.get("week", _day_of_week()) * growth).alias("forecast"),
+            F.date_add(F.lit(start), day).alias("tanggal"),
+            actual,
+            forecast.alias("forecast"),
         )
     )
 
 
-def _day_of_week() -> Column:
-    return F.pmod("day", F.lit(7))
-
-
-def _typical_week(history: DataFrame) -> DataFrame:
-    """Each department's expected turnout on the seven days of a week, as the array `week`."""
-    weeks_ago = F.floor((-F.col("day") - 1) / 7)
-    # Days without turnout have no row, so the weights of all weeks are added up in closed form.
-    all_weights = (1 - F.pow(F.lit(_LEVEL_MEMORY), F.max(weeks_ago) + 1)) / (1 - _LEVEL_MEMORY)
-    level = F.sum(F.col("turnout") * F.pow(F.lit(_LEVEL_MEMORY), weeks_ago)) / all_weights
-
-    faded = F.col("turnout") * F.pow(F.lit(_SHARE_MEMORY), weeks_ago)
-    shares = (
-        F.try_divide(F.sum(F.when(_day_of_week() == day, faded)), F.sum(faded)) for day in range(7)
+def _turnout(star: Star, start: date, days: int) -> DataFrame:
+    """Turnout by `day` after `start`, zeros included, for the departments that had any before."""
+    day = F.datediff("tanggal", F.lit(start)).alias("day")
+    counts = F.map_from_entries(F.collect_list(F.struct("day", present_count())))
+    timeline = F.sequence(F.greatest("first_day", F.lit(-2 * _SPAN_DAYS)), F.lit(days - 1))
+    return (
+        totals_by(star, [DATES, DEPARTMENTS], [department_name(), day])
+        .where(present_count() > 0)
+        .groupBy("departemen")
+        .agg(F.min("day").alias("first_day"), counts.alias("counts"))
+        .where(F.col("first_day") < 0)
+        .withColumn("day", F.explode(timeline))
+        .select(
+            "departemen",
+            "day",
+            F.pmod("day", F.lit(7)).alias("weekday"),
+            F.zeroifnull(F.try_element_at("counts", "day")).alias("actual"),
+        )
     )
-    week = F.array(*(level * F.zeroifnull(share) for share in shares))
-    return history.groupBy("departemen").agg(week.alias("week"))
-
-
-def _growth(history: DataFrame) -> float:
-    span = F.floor(F.col("day") / _GROWTH_DAYS)
-    recent, earlier, first_day = history.agg(
-        F.sum(F.when(span == -1, F.col("turnout"))),
-        F.sum(F.when(span == -2, F.col("turnout"))),
-        F.min("day"),
-    ).first()
-    if not recent or not earlier or first_day > -2 * _GROWTH_DAYS:
-        return 1.0
-    lowest, highest = _GROWTH_BOUNDS
-    return min(max(recent / earlier, lowest), highest)
 
 
 def run_headcount_forecast(

@@ -14,6 +14,7 @@ from rollcall.schemas import (
     DIMENSIONS,
     EMPLOYEES,
     FACTS,
+    RAW_TABLES,
     SHIFTS,
     RawRecords,
     Star,
@@ -72,7 +73,7 @@ def _extend(draft: Draft, raw: RawRecords, dimension: Table) -> DataFrame:
 
 def _fingerprint(raw: RawRecords) -> str:
     """Identifies the rows of a delivery, however they are ordered or split into files."""
-    tables = raw.employees, raw.shifts, raw.departments, raw.attendance
+    tables = (raw[table] for table in RAW_TABLES)
     hashes = union_all(rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in tables)
     count, digest = hashes.agg(F.count("*"), F.hex(F.bit_xor("hash"))).first()
     return f"{count}-{digest}"

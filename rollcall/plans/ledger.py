@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import ColumnOrName
 from rollcall.functions.dates import month_start
-from rollcall.functions.measures import TOTALS, sums
+from rollcall.functions.measures import TOTALS, row_totals, sums
 from rollcall.operators.joins import prefilter
 from rollcall.operators.ranking import latest_per
 from rollcall.sources.store import Draft
@@ -68,6 +69,12 @@ def signed_records(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def weighted_totals(records: DataFrame, groups: Sequence[ColumnOrName], weight: str) -> DataFrame:
+    """Partial `TOTALS` of each group, in which a record counts `weight` times."""
+    totals = records.groupBy(*groups, weight).agg(*row_totals())
+    return totals.withColumns({name: F.col(name) * F.col(weight) for name in TOTALS}).drop(weight)
+
+
 def add_totals(
     draft: Draft, name: str, deltas: DataFrame, month: Column, months: Collection[date]
 ) -> DataFrame:

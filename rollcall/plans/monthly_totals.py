@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import month_start
-from rollcall.functions.measures import TOTALS, row_totals
 from rollcall.functions.status import STATUSES
-from rollcall.plans.ledger import add_totals, months_of, post_records, signed_records
+from rollcall.plans.ledger import (
+    add_totals,
+    months_of,
+    post_records,
+    signed_records,
+    weighted_totals,
+)
 from rollcall.sources.store import Snapshot, TableStore
 from rollcall.sources.tables import read_raw
 
@@ -20,12 +25,8 @@ def apply_delivery(attendance: DataFrame, store: TableStore) -> Snapshot:
     """Count a delivery's current records in, and those they correct out. Safe to repeat."""
     draft, months = store.draft(), months_of(attendance)
     changes = post_records(draft, attendance, _COUNTED, months)
-    deltas = (
-        signed_records(changes, _COUNTED)
-        .groupBy(month_start(), "kode_shift", "sign")
-        .agg(*row_totals())
-        .selectExpr("month_start", "kode_shift", *(f"sign * {name} as {name}" for name in TOTALS))
-    )
+    records = signed_records(changes, _COUNTED)
+    deltas = weighted_totals(records, [month_start(), "kode_shift"], "sign")
     add_totals(draft, MONTHLY_TOTALS, deltas, F.col("month_start"), months)
     return draft.publish()
 

@@ -1,15 +1,39 @@
-"""Checks on raw attendance records. They report and never drop anything."""
+"""Checks on raw records. They report and never drop anything."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import is_clock_time
-from rollcall.schemas import DAY_COLUMNS
+from rollcall.functions.text import WHITE_SPACE
+from rollcall.operators.frames import union_all
+from rollcall.quality.constraints import column_findings
+from rollcall.schemas import DAY_COLUMNS, RAW_TABLES, RawRecords, Table
 from rollcall.sources.tables import read_raw
 from rollcall.star.dimensions import dated_records
 from rollcall.timekeeping.clock import shift_schedule
 
 
+def raw_profile(raw: RawRecords) -> DataFrame:
+    """How dirty each text column of the four record sets is, from one pass over each."""
+
+    def finding(column: str) -> Column:
+        stripped = F.btrim(column, F.lit(WHITE_SPACE))
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+            F.count_if(stripped == "").alias("blank_rows"),
+            F.count_if(stripped != F.col(column)).alias("padded_rows"),
+            F.max(F.char_length(stripped)).alias("max_length"),
+        )
+
+    def profile(table: Table) -> DataFrame:
+        findings = [finding(field.name) for field in table.fields if field.type == "string"]
+        return column_findings(raw[table], table.name, findings)
+
+    return union_all(map(profile, RAW_TABLES))
+
+
 def check_time_entries(attendance: DataFrame, raw_shifts: DataFrame) -> DataFrame:
     """Per known shift, the records with a malformed time or a clock-out before the clock-in.
 
@@ -58,6 +82,11 @@ def repeated_attendance_days(attendance: DataFrame) -> DataFrame:
     )
 
 
+def run_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count null, blank and padded text in a delivery before anything is built from it."""
+    return raw_profile(read_raw(spark, data_dir))
+
+
 def run_check_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count malformed and reversed clock times for each shift."""
     raw = read_raw(spark, data_dir)

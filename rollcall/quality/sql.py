@@ -2,8 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 
-from rollcall.functions.sql import DATED_RECORDS, MEASURES, REGISTRATIONS, SCHEDULE, minutes
-from rollcall.schemas import DIMENSIONS, STAR_TABLES, Table
+from rollcall.functions.sql import (
+    DATED_RECORDS,
+    DEPARTMENT_FACTS,
+    MEASURES,
+    PRESENT,
+    REGISTRATIONS,
+    SCHEDULE,
+    STATUS,
+    minutes,
+    strip,
+)
+from rollcall.schemas import DIMENSIONS, RAW_TABLES, STAR_TABLES, Table
 from rollcall.sources.tables import STAGED_NAMES
 
 
@@ -69,6 +79,36 @@ TEXT_OVERFLOWS_SQL = union(
     if field.width
 )
 
+RAW_PROFILE_SQL = union(
+    f"""
+    SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS checked_rows,
+        count(*) - count(written) AS null_rows, count(*) FILTER (bare = '') AS blank_rows,
+        count(*) FILTER (bare <> written) AS padded_rows, max(length(bare))::INT AS max_length
+    FROM (SELECT {field.name} AS written, {strip(field.name)} AS bare FROM {table.name})"""
+    for table in RAW_TABLES
+    for field in table.fields
+    if field.type == "string"
+)
+
+STATUS_CONTRADICTIONS_SQL = f"""
+SELECT departemen, month_start, count(*) AS facts,
+    count(*) FILTER ({STATUS} = 'hadir' AND terlambat_menit > 0) AS on_time_with_late_minutes,
+    count(*) FILTER ({STATUS} = 'terlambat' AND coalesce(terlambat_menit, 0) <= 0)
+        AS late_without_minutes,
+    count(*) FILTER ({PRESENT} AND any_time IS NULL) AS present_without_times,
+    count(any_time) FILTER ({STATUS} IN ('absen', 'izin')) AS away_with_times,
+    count(*) FILTER ({STATUS} NOT IN ('hadir', 'terlambat', 'absen', 'izin')) AS unknown_status
+FROM (SELECT *, coalesce(waktu_masuk, waktu_keluar) AS any_time FROM {DEPARTMENT_FACTS})
+GROUP BY departemen, month_start
+"""
+
+DEPARTMENT_AGREEMENT_SQL = """
+SELECT departemen, nama_departemen AS booked_to, count(DISTINCT id_karyawan) AS employees,
+    count(*) AS total_absen, departemen = nama_departemen AS agrees
+FROM wh_absensi JOIN wh_karyawan USING (id_karyawan) JOIN wh_departemen USING (id_departemen)
+GROUP BY departemen, nama_departemen
+"""
+
 TIME_ENTRIES_SQL = f"""
 WITH entries AS (
     SELECT *, {minutes("waktu_masuk")} AS came, {minutes("waktu_keluar")} AS went,

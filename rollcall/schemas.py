@@ -91,6 +91,7 @@ RAW_DEPARTMENTS = Table(
 RAW_ATTENDANCE = Table(
     "raw_attendance", (_key("src_ord"), *RECORD_FIELDS, Field("received_at", "timestamp_ntz"))
 )
+RAW_TABLES = (RAW_EMPLOYEES, RAW_SHIFTS, RAW_DEPARTMENTS, RAW_ATTENDANCE)
 RAW_UPLOADS = Table(
     "raw_uploads", (_key("line_id"), _required("file_name", "string"), Field("line_text"))
 )

@@ -24,7 +24,6 @@ _CSV_FIELD = {
     "int": r'(?:"(?:[+-]?[0-9]++)?"|(?:[+-]?[0-9]++)?)',
 }
 _CSV_LINE = r"\A" + ",".join(_CSV_FIELD[field.type] for field in RECORD_FIELDS) + r"\z"
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
 _SEALED_LINE = '{"list": [{"nip": "%1$s"}, %2$s, {"nip": "%1$s"}]}'
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -52,14 +51,18 @@ def parse_csv_lines(uploads: DataFrame) -> DataFrame:
 
     A line needs exactly eight fields, with quotes only around whole fields. Empty fields are null.
     """
+    # Not `from_csv`: it takes U+FFFF for a line break, and then misreads the next line as well.
     line = F.col("line_text")
-    # Spark's reader guesses at stray quotes and takes any script's digits, so the shape is checked.
-    well_formed = F.when(line.rlike(_CSV_LINE), line)
-    record = F.from_csv(well_formed, f"{_RECORD.ddl}, malformed string", _CSV_OPTIONS)
-    parsed = _lines(uploads, ".csv").where(line != _CSV_HEADER).withColumn("record", record)
-    fields = _with_fields(parsed, F.isnotnull("record") & F.isnull("record.malformed"))
-    texts = (field.name for field in RECORD_FIELDS if field.type == "string")
-    return fields.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD['string']}),"))
+    texts = F.when(line.rlike(_CSV_LINE), F.transform(cells, _unquoted))
+
+    values, fits = [], F.isnotnull("texts")
+    for position, field in enumerate(RECORD_FIELDS):
+        text = F.get("texts", position)
+        values.append(text.try_cast(field.type).alias(field.name))
+        fits &= text.isNull() | F.isnotnull(f"record.{field.name}")
+    lines = _lines(uploads, ".csv").where(line != _CSV_HEADER).withColumn("texts", texts)
+    return _with_fields(lines.withColumn("record", F.struct(*values)), fits)
 
 
 def parse_json_lines(uploads: DataFrame) -> DataFrame:
@@ -107,6 +110,12 @@ def _lines(uploads: DataFrame, extension: str) -> DataFrame:
     return uploads.where(F.col("file_name").endswith(extension) & (F.col("line_text") != ""))
 
 
+def _unquoted(cell: Column) -> Column:
+    inside = cell.substr(F.lit(2), F.char_length(cell) - 2)
+    text = F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(~cell.isin("", '""'), text)
+
+
 def _with_fields(parsed: DataFrame, accepted: Column) -> DataFrame:
     return (
         parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import month_start, valid_date
+from rollcall.functions.dates import iso_text, month_start, valid_date
+from rollcall.functions.text import clean_text
 from rollcall.operators.joins import lookup, lookup_list
 from rollcall.schemas import RawRecords, Star
 from rollcall.sources.scratch import materialize
@@ -17,21 +18,35 @@ REJECTED = "rejected_attendance"
 class MatchCounts:
     """How many facts each employee number and shift code leads to in the given dimensions.
 
-    With one row per number and per code, looking records up here never repeats them.
+    Repeated dimension rows are counted here once, so that no record has to be repeated for them.
     """
 
     def __init__(self, dimensions: Star):
         listings = dimensions.departments.groupBy(F.col("nama_departemen").alias("departemen"))
-        registrations = lookup_list(dimensions.employees, listings.count(), "departemen", "left")
-        self._numbers = materialize(
-            registrations.groupBy("nip").agg(F.zeroifnull(F.sum("count")).alias("_postings"))
+        self._postings = materialize(
+            lookup_list(dimensions.employees, listings.count(), "departemen", "left")
+            .groupBy("nip", "departemen")
+            .agg(F.zeroifnull(F.sum("count")).alias("_postings"))
         )
+        self._numbers = self._postings.groupBy("nip").agg(F.sum("_postings").alias("_postings"))
         self._codes = dimensions.shifts.groupBy("kode_shift").agg(F.count("*").alias("_shifts"))
 
+    @classmethod
+    def of_lists(cls, raw: RawRecords) -> "MatchCounts":
+        """The counts for the raw lists themselves; counting needs no keys."""
+        return cls(Star(lambda dimension: dimension_members(raw, dimension)))
+
+    def by_department(self, records: DataFrame) -> DataFrame:
+        """Each record once per `departemen` that it counts for, and as how many `facts` there."""
+        matched = lookup(records, self._postings.where(F.col("_postings") > 0), "nip")
+        return lookup_list(matched, self._codes, "kode_shift").select(
+            *records.columns, "departemen", (F.col("_postings") * F.col("_shifts")).alias("facts")
+        )
+
     def annotate(self, records: DataFrame) -> DataFrame:
         """Add `facts`, the number of facts a record yields, and `reason`, why it yields none."""
-        matched = lookup_list(records, self._codes, "kode_shift", "left")
-        matched = lookup(matched, self._numbers, "nip", "left")
+        matched = lookup(records, self._numbers, "nip", "left")
+        matched = lookup_list(matched, self._codes, "kode_shift", "left")
         reason = (
             F.when(valid_date("tanggal").isNull(), "bad_date")
             .when(F.isnull("_postings"), "unknown_employee")
@@ -50,7 +65,25 @@ class MatchCounts:
 
 def rejected_attendance(raw: RawRecords) -> DataFrame:
     """The raw records that the fact build drops without a trace, with their reasons."""
-    return _match_counts(raw).rejected(raw.attendance)
+    return MatchCounts.of_lists(raw).rejected(raw.attendance)
+
+
+def recoverable_attendance(raw: RawRecords) -> DataFrame:
+    """The rejected records that load once their keys are tidied, tidied and ready to deliver again.
+
+    Numbers and codes are cleaned, and dates are stripped or reordered from day/month/year.
+    Nothing is guessed. `reason` says why the record was rejected as it first came.
+    """
+    matches = MatchCounts.of_lists(raw)
+    tidy = {name: clean_text(name, missing=None) for name in ("nip", "kode_shift", "tanggal")}
+    day = F.coalesce(valid_date(tidy["tanggal"]), valid_date(tidy["tanggal"], "dd/MM/yyyy"))
+    retried = matches.rejected(raw.attendance).withColumns(tidy | {"tanggal": iso_text(day)})
+    retried = materialize(retried.withColumnRenamed("reason", "first_reason"))
+    return (
+        matches.annotate(retried)
+        .where(F.col("facts") > 0)
+        .select(*raw.attendance.columns, F.col("first_reason").alias("reason"))
+    )
 
 
 def load_reconciliation(raw: RawRecords) -> DataFrame:
@@ -62,7 +95,7 @@ def load_reconciliation(raw: RawRecords) -> DataFrame:
         return F.zeroifnull(F.sum(values))
 
     return (
-        _match_counts(raw)
+        MatchCounts.of_lists(raw)
         .annotate(records)
         .groupBy(month_start(valid_date("tanggal")))
         .agg(
@@ -76,10 +109,6 @@ def load_reconciliation(raw: RawRecords) -> DataFrame:
     )
 
 
-def _match_counts(raw: RawRecords) -> MatchCounts:
-    return MatchCounts(Star(lambda dimension: dimension_members(raw, dimension)))
-
-
 def run_rejected_attendance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +117,11 @@ def run_rejected_attendance(
     return stored.select("src_ord", "nip", "tanggal", "kode_shift", "reason")
 
 
+def run_recoverable_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected records whose only fault is case, padding or a day-first date."""
+    return recoverable_attendance(read_raw(spark, data_dir))
+
+
 def run_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show month by month how many records the fact build drops and multiplies."""
     return load_reconciliation(read_raw(spark, data_dir))

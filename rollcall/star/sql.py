@@ -5,6 +5,7 @@ from rollcall.functions.sql import (
     MEASURES,
     REGISTRATIONS,
     cleaned,
+    strip,
     valid_date,
 )
 
@@ -60,6 +61,20 @@ SELECT src_ord, nip, tanggal, kode_shift, CASE
 FROM raw_attendance a WHERE src_ord NOT IN (SELECT src_ord FROM matched)
 """
 
+RECOVERABLE_ATTENDANCE_SQL = rf"""
+WITH {BUILT_STAR},
+tidied AS (
+    SELECT * REPLACE (
+        upper({strip("nip")}) AS nip, upper({strip("kode_shift")}) AS kode_shift,
+        regexp_replace({strip("tanggal")}, '^(..)/(..)/(....)$', '\3-\2-\1') AS tanggal)
+    FROM raw_attendance)
+SELECT tidied.*, reason FROM tidied JOIN ({REJECTED_ATTENDANCE_SQL}) USING (src_ord)
+WHERE {valid_date("tidied.tanggal")} IS NOT NULL
+    AND tidied.kode_shift IN (SELECT kode_shift FROM dim_shift)
+    AND tidied.nip IN (
+        SELECT nip FROM dim_karyawan JOIN dim_departemen ON departemen = nama_departemen)
+"""
+
 LOAD_RECONCILIATION_SQL = f"""
 WITH {BUILT_STAR}
 SELECT date_trunc('month', {valid_date("tanggal")})::DATE AS month_start, count(*) AS raw_rows,

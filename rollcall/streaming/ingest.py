@@ -8,19 +8,32 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import month_start, valid_date
 from rollcall.operators.joins import prefilter
 from rollcall.plans.ledger import months_of
-from rollcall.schemas import MEASURE_COLUMNS, RECORD_COLUMNS, Star
+from rollcall.schemas import (
+    DEPARTMENTS,
+    EMPLOYEES,
+    MEASURE_COLUMNS,
+    RECORD_COLUMNS,
+    SHIFTS,
+    RawRecords,
+    Star,
+)
 from rollcall.session import in_parallel
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
-from rollcall.star.dimensions import dated_records
+from rollcall.star.dimensions import build_dimensions, dated_records
 from rollcall.star.facts import ASSIGNMENT_KEYS, resolve_assignment
 from rollcall.star.reconciliation import REJECTED, MatchCounts
-from rollcall.streaming.job import FeedJob, read_feed, static_dimensions
+from rollcall.streaming.job import FeedJob, read_feed
 
 # Where records without a valid date are filed, so that their resends are looked for there too.
 _UNDATED_MONTH = date(1970, 1, 1)
 
 
+def static_dimensions(raw: RawRecords) -> Star:
+    """The employees, shifts and departments for a stream, built once before its first batch."""
+    return Star(build_dimensions(raw, [EMPLOYEES, SHIFTS, DEPARTMENTS]))
+
+
 class FactIngest(FeedJob):
     """Appends the facts of each record, or quarantines the record if it yields none.
 

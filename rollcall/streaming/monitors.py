@@ -2,38 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.dates import month_start, valid_date, weekday_name
-from rollcall.functions.measures import row_totals
 from rollcall.operators.ranking import latest_per
-from rollcall.plans.ledger import add_totals, months_of
+from rollcall.plans.ledger import add_totals, months_of, weighted_totals
 from rollcall.reports.summaries import daily_lines
-from rollcall.schemas import DEPARTMENTS, Star
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
 from rollcall.star.dimensions import dated_records
-from rollcall.star.facts import resolve_assignment
-from rollcall.star.joins import department_name, totals_by
-from rollcall.streaming.job import FeedJob, read_feed, static_dimensions
+from rollcall.star.reconciliation import MatchCounts
+from rollcall.streaming.job import FeedJob, read_feed
+
+_STATE_PARTITIONS = 16
 
 
 class DailyAttendance(FeedJob):
     """Keeps the daily report current by adding each batch's totals to the months it touches.
 
-    Records count as the facts they would yield in `dimensions`.
+    Each record counts as the facts that it would yield, which `matches` knows.
     """
 
     result_table = "daily_attendance"
 
-    def __init__(self, store: TableStore, dimensions: Star):
+    def __init__(self, store: TableStore, matches: MatchCounts):
         super().__init__(store)
-        self._dimensions = dimensions
+        self._matches = matches
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        facts = resolve_assignment(batch, self._dimensions)
-        subtotals = dated_records(facts.groupBy("tanggal", DEPARTMENTS.key).agg(*row_totals()))
-        groups = ["tanggal", department_name()]
-        deltas = totals_by(self._dimensions, [DEPARTMENTS], groups, subtotals)
+        counted = self._matches.by_department(batch)
+        deltas = dated_records(weighted_totals(counted, ["tanggal", "departemen"], "facts"))
         totals = add_totals(draft, "daily_totals", deltas, month_start(), months_of(batch))
         report = daily_lines(totals.withColumn("hari", weekday_name("tanggal")))
         draft.replace_months(self.result_table, report, month_start())
@@ -48,6 +46,17 @@ class ArrivalMonitor(FeedJob):
     result_table = "arrivals"
     output_mode = "update"
 
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        # A stream keeps the settings that it starts with. The session's partitions are meant for
+        # records; every batch would commit each of them for a state of a few thousand hours.
+        conf, setting = feed.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(setting)
+        conf.set(setting, min(int(usual), _STATE_PARTITIONS))
+        try:
+            return super().start(feed, **trigger)
+        finally:
+            conf.set(setting, usual)
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         delay = F.col("delay")
         return (
@@ -73,8 +82,8 @@ def run_stream_daily_attendance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the raw records into an always current report per day and department."""
-    dimensions = static_dimensions(read_raw(spark, data_dir))
-    job = DailyAttendance(TableStore(spark, output_dir), dimensions)
+    matches = MatchCounts.of_lists(read_raw(spark, data_dir))
+    job = DailyAttendance(TableStore(spark, output_dir), matches)
     return job.catch_up(read_feed(spark, data_dir))
 
 

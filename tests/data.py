@@ -8,19 +8,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rollcall.schemas import (
-    RAW_ATTENDANCE,
-    RAW_DEPARTMENTS,
-    RAW_EMPLOYEES,
-    RAW_SHIFTS,
-    RAW_UPLOADS,
-    Table,
-)
+from rollcall.schemas import RAW_TABLES, RAW_UPLOADS, Table
 from rollcall.sources.tables import EXTRACT_NAMES, STAGED_NAMES
 
-_RAW_TABLES = RAW_EMPLOYEES, RAW_SHIFTS, RAW_DEPARTMENTS, RAW_ATTENDANCE, RAW_UPLOADS
 INPUT_TABLES = {
-    **{table.name: table for table in _RAW_TABLES},
+    **{table.name: table for table in (*RAW_TABLES, RAW_UPLOADS)},
     **{name: table for names in (EXTRACT_NAMES, STAGED_NAMES) for table, name in names.items()},
 }
 

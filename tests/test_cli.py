@@ -34,6 +34,12 @@ def test_reports_run_on_a_refreshed_warehouse(spark, example_dir, store, capsys)
     assert "MORNING" in capsys.readouterr().out
 
 
+def test_a_refused_load_is_reported_and_fails_the_command(spark, example_dir, damaged_dir, capsys):
+    assert cli.execute(spark, **parse("warehouse_load", damaged_dir)) == 1
+    assert "bad_rows" in capsys.readouterr().out
+    assert cli.execute(spark, **parse("employee_lateness", example_dir)) == 0
+
+
 def test_database_logins_come_from_a_file(tmp_path):
     # A login made up for this test.
     login = {"user": "someone", "password": "not-a-secret"}

@@ -105,10 +105,10 @@ class TestForecast:
         flat = days.departemen.map(dict(rows_of(run_sql(august, sample_dir)))).fillna(0)
         assert (days.actual - days.forecast).abs().sum() < 0.6 * (days.actual - flat).abs().sum()
 
-    def test_a_steady_week_is_continued_and_a_closed_department_is_not(self, spark, tmp_path):
+    def test_a_steady_week_is_continued_despite_one_wild_day(self, spark, tmp_path):
         days = [forecast.FORECAST_START + timedelta(offset) for offset in range(-70, 30)]
         visits = [(n, 1) for n, day in enumerate(days) for _ in range(day.weekday())]
-        visits += [(100, 2), (99, 3)]
+        visits += [(100, 2), (99, 3), *[(60, 1)] * 500]
         folder = write_input_folder(
             tmp_path,
             wh_waktu=[date_row(n, day) for n, day in enumerate([*days, date(1900, 1, 1)])],

@@ -8,11 +8,11 @@ import pytest
 from rollcall.schemas import RAW_ATTENDANCE
 from rollcall.sources.store import Draft
 from rollcall.sources.tables import read_raw
-from rollcall.star.reconciliation import REJECTED, rejected_attendance
+from rollcall.star.reconciliation import REJECTED, MatchCounts, rejected_attendance
 from rollcall.streaming import sql
 from rollcall.streaming.employees import EmployeeStatus, LateLeaderboard
-from rollcall.streaming.ingest import DropResends, FactIngest
-from rollcall.streaming.job import read_feed, static_dimensions
+from rollcall.streaming.ingest import DropResends, FactIngest, static_dimensions
+from rollcall.streaming.job import read_feed
 from rollcall.streaming.monitors import ArrivalMonitor, DailyAttendance
 from tests.data import write_table
 from tests.support import assert_matches_sql, bag_of, rows_of, run_sql
@@ -20,7 +20,7 @@ from tests.support import assert_matches_sql, bag_of, rows_of, run_sql
 JOBS = {
     "facts": (lambda store, raw: FactIngest(store, static_dimensions(raw)), sql.INGESTED_FACTS_SQL),
     "daily": (
-        lambda store, raw: DailyAttendance(store, static_dimensions(raw)),
+        lambda store, raw: DailyAttendance(store, MatchCounts.of_lists(raw)),
         sql.LIVE_DAILY_ATTENDANCE_SQL,
     ),
     "board": (lambda store, raw: LateLeaderboard(store, raw.employees), sql.LATE_LEADERBOARD_SQL),
