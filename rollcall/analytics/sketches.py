@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import month_start
 from rollcall.functions.status import is_present
+from rollcall.operators.frames import shuffle_partitions
 from rollcall.schemas import Star
 from rollcall.sources.store import publish_table
 from rollcall.sources.tables import read_raw, read_star
@@ -61,7 +62,9 @@ def approx_frequent_numbers(attendance: DataFrame, one_in: int = 200) -> DataFra
     counts just those, so the counts are exact and the long tail of numbers is never shuffled.
     """
     numbers = attendance.select("nip").where(F.isnotnull("nip"))
-    summary = numbers.freqItems(["nip"], support=0.5 / one_in)
+    # One task merges the partial summaries, so their number must not grow with that of the files.
+    scanners = shuffle_partitions(numbers.sparkSession)
+    summary = numbers.coalesce(scanners).freqItems(["nip"], support=0.5 / one_in)
     suspects = summary.select(F.explode("nip_freqItems").alias("suspect"))
     return (
         numbers.join(F.broadcast(suspects), F.col("nip") == F.col("suspect"), "left")

@@ -16,7 +16,9 @@ from rollcall.operators.frames import TASK_BYTES, estimated_bytes, shuffle_parti
 # Hot keys are spotted in a sample. It only steers the layout: every row takes part in the join.
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLE_HITS = 10
-_SLICES_PER_PARTITION = 4
+_FEWEST_BYTES_TO_SLICE = 16 * 1024
+# Slices land on partitions by hash, so it takes many small ones to fill those evenly.
+_SLICES_PER_PARTITION = 16
 
 _FILTER_WORD_BITS = 20
 
@@ -110,11 +112,13 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
     Fewer keys than there are slices can overfill one, which bounds what is collected here.
     """
+    if estimated_bytes(rows) < _FEWEST_BYTES_TO_SLICE:
+        return None
     spark = rows.sparkSession
     slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     busiest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        .sample(fraction=_SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))

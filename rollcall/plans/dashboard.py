@@ -1,6 +1,7 @@
 """Exporting the datasets behind the dashboard's five charts, as one consistent set."""
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rollcall.reports.summaries import daily_attendance, monthly_summary, shift_
 from rollcall.schemas import DATES, DEPARTMENTS, SHIFTS, Star
 from rollcall.session import in_parallel
 from rollcall.sources.scratch import materialize
-from rollcall.sources.store import Snapshot, TableStore
+from rollcall.sources.store import Draft, Snapshot, TableStore
 from rollcall.sources.tables import read_star
 from rollcall.star.joins import subtotals_by
 
@@ -31,42 +32,41 @@ class Dashboard:
     """The reports on a star. The monthly, daily and shift report share one scan of the facts."""
 
     def __init__(self, star: Star):
-        subtotals = materialize(subtotals_by(star.facts, [DATES, DEPARTMENTS, SHIFTS]))
-        self.star = star
-        self.monthly = monthly_summary(star, subtotals)
-        self.daily = daily_attendance(star, subtotals)
-        self.shifts = shift_stats(star, subtotals)
-
-    def dataset(self, chart: str) -> DataFrame:
-        """The table behind one of the charts in `CHART_AXES`."""
-        match chart:
-            case "monthly_trend":
-                return self.monthly.select("row_no", *CHART_AXES[chart])
-            case "status_distribution":
-                return charts.status_distribution(self.monthly)
-            case "shift_lateness":
-                return charts.shift_lateness(self.shifts)
-            case "employee_lateness":
-                return charts.employee_lateness(self.star)
-            case "weekday_heatmap":
-                return charts.heatmap_matrix(charts.weekday_heatmap(self.daily))
-        raise ValueError(f"There is no chart named {chart!r}")
+        self._star = star
+
+    @cached_property
+    def _subtotals(self) -> DataFrame:
+        return materialize(subtotals_by(self._star.facts, [DATES, DEPARTMENTS, SHIFTS]))
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return monthly_summary(self._star, self._subtotals)
 
     def export(self, store: TableStore, file_format: str = "parquet") -> Snapshot:
         """Replace the five datasets together. An empty employee chart is left out."""
         draft = store.draft()
-
-        def write(chart: str) -> None:
-            dataset = self.dataset(chart)
-            if chart == "employee_lateness" and dataset.isEmpty():
-                log.warning("The employee report is empty, so its chart is not exported")
-                draft.drop(chart)
-            else:
-                draft.replace(chart, dataset, file_format=file_format)
-
-        in_parallel(store.spark, write, list(CHART_AXES))
+        writers = [self._write_employee_chart, self._write_group_charts]
+        in_parallel(store.spark, lambda write: write(draft, file_format), writers)
         return draft.publish()
 
+    def _write_employee_chart(self, draft: Draft, file_format: str) -> None:
+        bars = charts.employee_lateness(self._star)
+        if bars.isEmpty():
+            log.warning("The employee report is empty, so its chart is not exported")
+            draft.drop("employee_lateness")
+        else:
+            draft.replace("employee_lateness", bars, file_format=file_format)
+
+    def _write_group_charts(self, draft: Draft, file_format: str) -> None:
+        daily = daily_attendance(self._star, self._subtotals)
+        datasets = {
+            "monthly_trend": self.monthly.select("row_no", *CHART_AXES["monthly_trend"]),
+            "status_distribution": charts.status_distribution(self.monthly),
+            "shift_lateness": charts.shift_lateness(shift_stats(self._star, self._subtotals)),
+            "weekday_heatmap": charts.heatmap_matrix(materialize(charts.weekday_heatmap(daily))),
+        }
+        draft.replace_all(datasets, file_format)
+
 
 def chart_points(export: Snapshot) -> DataFrame:
     """Every point of an exported dashboard, as `dataset`, `label`, `series` and `value`."""

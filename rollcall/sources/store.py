@@ -93,7 +93,7 @@ class Draft(Snapshot):
         self.tables.pop(name, None)
 
     def append(self, name: str, rows: DataFrame, month: Column | None = None) -> DataFrame:
-        """Add rows without rewriting stored ones, in a folder per `month` if that is given."""
+        """Add rows without rewriting stored ones; in a folder per `month`, a non-null date."""
         self.create(name, rows.schema)
         table = self.tables[name]
         folders = self._write(name, rows, month, table["format"])

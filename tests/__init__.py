@@ -1,0 +1,5 @@
+"""Tests of the library. Shared helpers get pytest's detailed assertion messages too."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

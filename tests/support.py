@@ -31,7 +31,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert bag_of(actual) == bag_of(expected)
+    assert bag_of(actual) == bag_of(expected), f"different rows on {folder}"
 
 
 def plan_of(result: DataFrame) -> str:

@@ -20,7 +20,7 @@ CSV_LINES = [
     ' E1 ,\t,#,null,\\N,"""",,""',
     "#E1,\0,é,𠮟,',\\,2147483647,-2147483648",
     '"""a""","a""""b",""",""","two\nlines",",",x,,',
-    *["\ufeffE1,\uffff,a\rb,,,,1,"] * 8,
+    *['\ufeffE1,a\uffff,"a\rb",,,,1,'] * 8,
     ",,,,,,,",
     ",,,,,,",
     ",,,,,,,,",
