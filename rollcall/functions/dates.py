@@ -1,5 +1,7 @@
 """Strict date parsing and calendar arithmetic. Workdays are Monday to Friday, with no holidays."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def valid_date(text: ColumnOrName, pattern: str | None = None) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. Unlike `lit`, it doesn't pass through Java's zoned, part-Julian calendar."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def iso_text(day: ColumnOrName) -> Column:
     return as_column(day).cast("string")
 

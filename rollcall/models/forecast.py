@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import date_literal
 from rollcall.functions.measures import present_count
 from rollcall.schemas import DATES, DEPARTMENTS, Star
 from rollcall.sources.scratch import materialize
@@ -47,7 +48,7 @@ def headcount_forecast(
         .join(levels, ["departemen", "weekday"], "left")
         .select(
             "departemen",
-            F.date_add(F.lit(start), day).alias("tanggal"),
+            F.date_add(date_literal(start), day).alias("tanggal"),
             actual,
             forecast.alias("forecast"),
         )
@@ -56,7 +57,7 @@ def headcount_forecast(
 
 def _turnout(star: Star, start: date, days: int) -> DataFrame:
     """Turnout by `day` after `start`, zeros included, for the departments that had any before."""
-    day = F.datediff("tanggal", F.lit(start)).alias("day")
+    day = F.datediff("tanggal", date_literal(start)).alias("day")
     counts = F.map_from_entries(F.collect_list(F.struct("day", present_count())))
     timeline = F.sequence(F.greatest("first_day", F.lit(-2 * _SPAN_DAYS)), F.lit(days - 1))
     return (

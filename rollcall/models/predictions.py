@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import date_literal
 from rollcall.functions.status import ABSENT, has_status, is_present
 from rollcall.models.credibility import CredibilityModel
 from rollcall.operators.joins import lookup
@@ -53,7 +54,7 @@ def _examples(star: Star) -> DataFrame:
 def _train_and_score(
     facts: DataFrame, outcome: str, prediction: str, default: float, store: TableStore, cutoff: date
 ) -> DataFrame:
-    is_past = F.col("tanggal") < F.lit(cutoff.isoformat()).cast("date")
+    is_past = F.col("tanggal") < date_literal(cutoff)
     CredibilityModel.fit(facts.where(is_past), outcome, FEATURES, default).save(store)
     later = facts.where(~is_past).select("id_absensi", "tanggal", *FEATURES, outcome)
     scored = CredibilityModel.load(store).predict(later, prediction)

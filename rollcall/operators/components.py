@@ -19,13 +19,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are linked to nothing but themselves are left out.
     """
     edges = _edges(links.toDF("node", "other"))
-    members = edges.select("node", F.col("node").alias("leader"))
-    step = 0
+    steps = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, step))
-        members = materialize(_follow(members, "leader", leaders)) if step else leaders
+        leaders = materialize(_leaders(edges, len(steps)))
         edges = _edges(_follow(_follow(edges, "node", leaders), "other", leaders))
-        step += 1
+        steps.append(leaders)
+
+    # Chaining from the smallest step back to the first touches each step's nodes only once.
+    members = steps.pop() if steps else edges.toDF("node", "leader")
+    for leaders in reversed(steps):
+        members = materialize(_follow(leaders, "leader", members))
 
     lowest = members.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(members, lowest, "leader").select("node", "component")

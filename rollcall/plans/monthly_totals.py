@@ -5,15 +5,17 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import month_start
+from rollcall.functions.dates import date_literal, month_start
 from rollcall.functions.status import STATUSES
 from rollcall.plans.ledger import (
+    DAY_KEY,
     add_totals,
     months_of,
     post_records,
     signed_records,
     weighted_totals,
 )
+from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Snapshot, TableStore
 from rollcall.sources.tables import read_raw
 
@@ -50,14 +52,15 @@ def monthly_totals(stored: Snapshot) -> DataFrame:
 
 
 def monthly_deliveries(attendance: DataFrame) -> Iterator[DataFrame]:
-    """Split a backlog by month of arrival, oldest first, and last the records that have none."""
-    received = F.col("received_at")
-    months = attendance.select(month_start(received.cast("date"))).dropna().distinct()
-    for (month,) in sorted(months.collect()):
-        start = F.lit(month.isoformat()).cast("timestamp_ntz")
-        end = start + F.expr("interval 1 month")
-        yield attendance.where((received >= start) & (received < end))
-    yield attendance.where(received.isNull())
+    """Split a backlog by month of arrival, oldest first, and last the records that have none.
+
+    The backlog is sorted into folders once, so that no delivery has to scan the others.
+    """
+    arrival = month_start(F.col("received_at").cast("date")).alias("arrival")
+    backlog = materialize(attendance.select("src_ord", *DAY_KEY, *_COUNTED, arrival), "arrival")
+    months = backlog.agg(F.sort_array(F.collect_set("arrival"))).first()[0]
+    for month in [*months, None]:
+        yield backlog.where(F.col("arrival").eqNullSafe(date_literal(month)))
 
 
 def run_incremental_monthly_totals(

@@ -28,14 +28,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rollcall-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, store them as Parquet and read them back.
 
     This cuts the lineage like a checkpoint, but later reads also skip unused columns, and joins
-    see the table's real size.
+    see the table's real size. A filter on the column `partition_by` reads only its own rows.
     """
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     _made_by_this_process.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

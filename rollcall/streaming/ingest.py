@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import month_start, valid_date
+from rollcall.functions.dates import date_literal, month_start, valid_date
 from rollcall.operators.joins import prefilter
 from rollcall.plans.ledger import months_of
 from rollcall.schemas import (
@@ -72,7 +72,7 @@ class DropResends(FeedJob):
         record = F.struct(*RECORD_COLUMNS).alias("record")
         seen = prefilter(stored, batch, RECORD_COLUMNS).select(record)
         new = arrived.select(record, "src_ord").join(seen, "record", "left_anti")
-        month = F.coalesce(month_start(valid_date("tanggal")), F.lit(_UNDATED_MONTH))
+        month = F.coalesce(month_start(valid_date("tanggal")), date_literal(_UNDATED_MONTH))
         draft.append(self.result_table, new.select("record.*", "src_ord"), month)
         draft.compact(self.result_table, month)
 
