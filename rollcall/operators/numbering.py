@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from rollcall.functions.columns import ColumnOrName
 from rollcall.operators.frames import TASK_BYTES, estimated_bytes
@@ -12,6 +11,7 @@ from rollcall.operators.frames import TASK_BYTES, estimated_bytes
 # A 64-bit position splits into 24 bits of section, 24 of block and 16 of place in the block.
 _BLOCK_BITS = 16
 _SECTION_BITS = 24
+_LOWEST = -(2**63)
 
 
 def number_rows(
@@ -28,25 +28,13 @@ def number_rows(
     are spread, no task ranks more than 2**16 positions or adds up more than 2**24 counts at once.
     The rows are computed once and shuffled once. A null position counts as the lowest.
     """
-    block = F.shiftright(F.coalesce(position, F.lit(-(2**63))), _BLOCK_BITS)
+    block = F.shiftright(F.coalesce(position, F.lit(_LOWEST)), _BLOCK_BITS)
     blocked = rows.withColumn("_block", block).repartition("_block")
 
     # Counting whole rows keeps Spark from pruning this branch to fewer columns, which would cost
     # a second run of the input instead of a second read of the shuffle above.
-    whole_row = F.when(F.col("_block") > -(2**63), F.struct(*rows.columns))
-    blocks = blocked.groupBy("_block").agg(F.count(whole_row).alias("_rows"))
-    blocks = blocks.withColumn("_section", F.shiftright("_block", _SECTION_BITS))
-    sections = (
-        blocks.groupBy("_section")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select("_section", _rows_before(Window.orderBy("_section")).alias("_earlier_sections"))
-    )
-    in_section = Window.partitionBy("_section").orderBy("_block")
-    offsets = (
-        blocks.withColumn("_earlier_blocks", _rows_before(in_section))
-        .join(sections, "_section")
-        .select("_block", (F.col("_earlier_sections") + F.col("_earlier_blocks")).alias("_offset"))
-    )
+    whole_row = F.when(F.col("_block") > _LOWEST, F.struct(*rows.columns))
+    offsets = _block_offsets(blocked.groupBy("_block").agg(F.count(whole_row).alias("rows")))
 
     rank = F.row_number().over(Window.partitionBy("_block").orderBy(position, *tie_breaks))
     return (
@@ -73,6 +61,15 @@ def number_lines(report: DataFrame, *order: ColumnOrName) -> DataFrame:
     return report.select(line.alias("row_no"), "*").orderBy("row_no")
 
 
-def _rows_before(order: WindowSpec) -> Column:
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_rows").over(running) - F.col("_rows")
+def _block_offsets(counts: DataFrame) -> DataFrame:
+    """For each `_block`, the sum of `rows` over all earlier blocks, as `_offset`."""
+    running = F.sum("rows").over(Window.partitionBy("section").orderBy("_block"))
+    blocks = counts.withColumn("section", F.shiftright("_block", _SECTION_BITS))
+    blocks = blocks.withColumn("running", running)
+
+    before_section = F.sum("total").over(Window.orderBy("section")) - F.col("total")
+    sections = blocks.groupBy("section").agg(F.max("running").alias("total"))
+    offset = F.col("before_section") + F.col("running") - F.col("rows")
+    return blocks.join(sections.withColumn("before_section", before_section), "section").select(
+        "_block", offset.alias("_offset")
+    )

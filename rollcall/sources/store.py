@@ -13,6 +13,7 @@ Nothing is ever deleted here. `TableStore.unused_folders` tells a retention job
 
 import json
 import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -30,6 +31,8 @@ from rollcall.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 _MONTH = "month"
+_MONTH_FOLDER = re.compile(f"{_MONTH}=.+")
+_WRITE_FOLDER = re.compile("[0-9a-f]{32}")
 _MOST_FOLDERS_PER_MONTH = 16
 
 
@@ -162,8 +165,8 @@ class Draft(Snapshot):
             writer.save(path)
             return {folder: None}
         writer.partitionBy(_MONTH).save(path)
-        parts = [part.partition("=") for part in Folder(self.store.spark, path).names()]
-        return {f"{folder}/{_MONTH}={value}": value for key, _, value in parts if key == _MONTH}
+        parts = self.store.subfolders(folder, _MONTH_FOLDER)
+        return {part: part.rpartition("=")[2] for part in parts}
 
 
 class TableStore:
@@ -201,15 +204,18 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed runs. Ask only while no job is writing here."""
-        tables = self.current().tables.values()
-        used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table["folders"]}
-        names = [name for name in Folder(self.spark, self.root).names() if name[0] not in "._"]
-        return [
-            f"{self.root}/{name}/{write}"
-            for name in names
-            for write in Folder(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{write}" not in used
-        ]
+        used = {folder for table in self.current().tables.values() for folder in table["folders"]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for table in Folder(self.spark, self.root).names():
+            for write in self.subfolders(table, _WRITE_FOLDER):
+                unused += self.subfolders(write, _MONTH_FOLDER) if write in partly_used else [write]
+        return [f"{self.root}/{folder}" for folder in unused if folder not in used]
+
+    def subfolders(self, folder: str, pattern: re.Pattern) -> list[str]:
+        """The entries of a folder whose names match; both are relative to the root."""
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if pattern.fullmatch(name)]
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so a few probes find the last without listing a stream's thousands.

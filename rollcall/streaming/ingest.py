@@ -64,14 +64,14 @@ class DropResends(FeedJob):
     result_table = "records"
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
-        arrived = batch.groupBy(*RECORD_COLUMNS).agg(F.min("src_ord").alias("src_ord"))
-        draft.create(self.result_table, arrived.schema)
+        draft.create(self.result_table, batch.select(*RECORD_COLUMNS, "src_ord").schema)
         stored = draft.read(self.result_table, [*months_of(batch), _UNDATED_MONTH])
 
         # Structs are equal when their nulls agree too, which a join on the columns would deny.
         record = F.struct(*RECORD_COLUMNS).alias("record")
+        arrived = batch.groupBy(record).agg(F.min("src_ord").alias("src_ord"))
         seen = prefilter(stored, batch, RECORD_COLUMNS).select(record)
-        new = arrived.select(record, "src_ord").join(seen, "record", "left_anti")
+        new = arrived.join(seen, "record", "left_anti")
         month = F.coalesce(month_start(valid_date("tanggal")), date_literal(_UNDATED_MONTH))
         draft.append(self.result_table, new.select("record.*", "src_ord"), month)
         draft.compact(self.result_table, month)

@@ -36,6 +36,9 @@ class FeedJob(ABC):
 
     def __init__(self, store: TableStore):
         self.store = store
+        self._mark = f"last batch of {self.result_table}"
+        if store.current().marks.keys() - {self._mark}:
+            raise ValueError(f"{store.root} belongs to another job; a stream needs its own folder")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming plan, with its own state if any."""
@@ -61,12 +64,12 @@ class FeedJob(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         draft = self.store.draft()
-        if batch_id <= draft.marks.get("batch", -1):
+        if batch_id <= draft.marks.get(self._mark, -1):
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         self.update(draft, batch)
-        draft.marks["batch"] = batch_id
+        draft.marks[self._mark] = batch_id
         draft.publish()
 
     def _publish_empty_tables(self) -> Snapshot:

@@ -101,9 +101,10 @@ def test_numbers_have_no_gaps_however_positions_are_spread(spark, partitions):
     assert sorted(rows_of(numbered)) == [(n, *r) for n, r in enumerate(sorted(rows), 2**40 + 1)]
 
 
-def test_numbering_reads_its_input_once(spark):
+def test_numbering_reads_and_counts_its_input_once(spark):
     rows = spark.range(0, 10**9, 10**5).selectExpr("id as src_ord", "string(id) as payload")
-    assert plan_of(number_rows(rows, "n")).count("Range (") == 1
+    plan = plan_of(number_rows(rows, "n"))
+    assert plan.count("Range (") == plan.count("partial_count") == 1
 
 
 def test_a_list_that_turns_out_long_is_numbered_in_blocks(spark, monkeypatch):

@@ -102,6 +102,17 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, store):
     assert Path(old[0]).exists()
 
 
+def test_superseded_months_are_listed_but_other_peoples_files_never(spark, store):
+    month = F.when(F.col("id") == 0, JANUARY).otherwise(FEBRUARY)
+    spark.range(1).write.parquet(f"{store.root}/raw_attendance.parquet")
+    draft = store.draft()
+    draft.append("a", spark.range(2), month)
+    old_january = draft.paths("a")[0]
+    draft.replace_months("a", spark.range(1), month)
+    draft.publish()
+    assert store.unused_folders() == [old_january]
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_discarded(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_made_by_this_process", [])
     file = Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)

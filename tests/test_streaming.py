@@ -98,6 +98,14 @@ def test_a_feed_without_files_gives_empty_tables(job_class, store, feed):
     assert job_class(store).catch_up(feed.stream).isEmpty()
 
 
+def test_two_streams_cannot_share_a_folder(store, feed):
+    feed.deliver([(1, "E1", "2025-01-31")])
+    DropResends(store).catch_up(feed.stream)
+    assert DropResends(store).catch_up(feed.stream).count() == 1
+    with pytest.raises(ValueError, match="another job"):
+        ArrivalMonitor(store)
+
+
 def test_a_late_correction_joins_two_runs_of_absence_while_the_stream_runs(store, feed):
     def status_after(*records):
         feed.deliver((n, "E1", day, "DAY", status) for n, day, status in records)
