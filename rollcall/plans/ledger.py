@@ -35,8 +35,7 @@ def current_records(attendance: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def months_of(attendance: DataFrame) -> list[date]:
     """The months of the valid dates in raw records. The calendar bounds how many there can be."""
-    days = dated_records(attendance.select("tanggal").distinct())
-    return days.agg(F.collect_set(month_start())).first()[0]
+    return dated_records(attendance).agg(F.collect_set(month_start())).first()[0]
 
 
 def post_records(

@@ -123,6 +123,15 @@ def test_intermediate_tables_live_in_the_shared_folder_until_discarded(spark, mo
     assert ids(output.read("a")) == [0]
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_once():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == chosen[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a/"})

@@ -98,6 +98,20 @@ def test_a_feed_without_files_gives_empty_tables(job_class, store, feed):
     assert job_class(store).catch_up(feed.stream).isEmpty()
 
 
+def test_hourly_state_stays_small_without_changing_the_session(spark, store, feed, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    feed.deliver([(1, "E1", "2025-01-31")])
+    ArrivalMonitor(store).catch_up(feed.stream)
+    assert len(list(Path(store.root).glob("_stream/state/0/[0-9]*"))) == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_records_are_still_recognised_after_compaction(store, feed, raw, awkward_dir, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.store._MOST_FOLDERS_PER_MONTH", 1)
+    result = run_with_crashes(LateLeaderboard(store, raw.employees), feed, raw.attendance)
+    assert_matches_sql(result, sql.LATE_LEADERBOARD_SQL, awkward_dir)
+
+
 def test_two_streams_cannot_share_a_folder(store, feed):
     feed.deliver([(1, "E1", "2025-01-31")])
     DropResends(store).catch_up(feed.stream)
