@@ -4,8 +4,9 @@ A shared clock-in card can own a third of all records. A plain shuffle join woul
 one task, so whenever the table is too large to broadcast, such keys are cut into slices.
 """
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ _FEWEST_BYTES_TO_SLICE = 16 * 1024
 # Slices land on partitions by hash, so it takes many small ones to fill those evenly.
 _SLICES_PER_PARTITION = 16
 
-_FILTER_WORD_BITS = 20
+_FILTER_WORD_BITS = 21
+_FILTER_BITS_PER_KEY = 3
+
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def lookup(
@@ -97,41 +101,44 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, at: str, since:
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop most rows whose key isn't in `wanted`, and no others, without shuffling `rows`.
 
-    This is a Bloom filter of at most 2**20 words, whatever the size of `wanted`. It spares a later
-    exact join the bulk of a long history when only a small batch is compared with it.
+    This is a Bloom filter of at most 2**21 words, whatever the size of `wanted`. It spares a later
+    exact join the bulk of a long history when only a small batch is compared with it. For ten
+    million wanted keys it passes about one stranger in 70, and for fifty million one in three.
     """
-    key_hash = F.xxhash64(*on)
-    word, bit = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS), single_bit(key_hash)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    key_hash = F.col("_key_hash")
+    rows, wanted = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, wanted))
+    word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
+    chosen = (single_bit(F.shiftright(key_hash, 6 * n)) for n in range(_FILTER_BITS_PER_KEY))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), chosen)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    # Words are unique, so an inner join filters too. A semi join would be pushed below the hashing.
+    return rows.join(F.broadcast(words), is_set).drop("_key_hash", *words.columns)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Hashes of the keys that overfill one slice, with the slices each needs; None if none does.
 
-    Fewer keys than there are slices can overfill one, which bounds what is collected here.
+    They are sought once for a DataFrame, however many lookups it takes part in.
     """
+    known = _hot_keys_of.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _sample_hot_keys(rows, keys)
+    return known[tuple(keys)]
+
+
+def _sample_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Fewer keys than there are slices can overfill one, and only those leave the executors."""
     if estimated_bytes(rows) < _FEWEST_BYTES_TO_SLICE:
         return None
     spark = rows.sparkSession
     slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    busiest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction=_SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(slices + 1)
-    )
-    hits = dict(busiest)
-    sampled = hits.pop(None, 0)
-    needs = {
-        key_hash: math.ceil(count * slices / sampled)
-        for key_hash, count in hits.items()
-        if count * slices > sampled and count >= _FEWEST_SAMPLE_HITS
-    }
-    return small_frame(spark, needs.items(), "_hash bigint, _slices bigint") if needs else None
+    sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(_SAMPLE_FRACTION, seed=0)
+    hits = sample.groupBy("_hash").count()
+    needed = F.ceil(F.col("count") * slices / hits.agg(F.sum("count")).scalar())
+    hot = hits.where((F.col("count") >= _FEWEST_SAMPLE_HITS) & (needed > 1))
+    needs = hot.select("_hash", needed).collect()
+    return small_frame(spark, needs, "_hash bigint, _slices bigint") if needs else None
 
 
 def _slice(
