@@ -22,6 +22,19 @@ log = logging.getLogger("rollcall")
 
 Job = Callable[..., DataFrame]
 
+ATTENDANCE_PACKAGES = (
+    "rollcall.analytics",
+    "rollcall.models",
+    "rollcall.plans",
+    "rollcall.quality",
+    "rollcall.reports",
+    "rollcall.sources",
+    "rollcall.staff",
+    "rollcall.star",
+    "rollcall.streaming",
+    "rollcall.timekeeping",
+)
+
 _OPTION_HELP = {
     "output_dir": "where to publish the job's tables (default: a scratch folder)",
     "warehouse_dir": "the warehouse's folder (default: a scratch folder)",
@@ -32,21 +45,22 @@ _OPTION_HELP = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs of the package, by command name."""
+def find_jobs(packages: Sequence[str] = ATTENDANCE_PACKAGES) -> dict[str, Job]:
+    """All jobs in the modules of the given packages, by command name."""
     jobs = {}
-    for found in pkgutil.walk_packages(rollcall.__path__, "rollcall."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("run_"):
-                jobs[name.removeprefix("run_")] = function
+    for package in packages:
+        for found in pkgutil.iter_modules(importlib.import_module(package).__path__):
+            module = importlib.import_module(f"{package}.{found.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if name.startswith("run_"):
+                    jobs[name.removeprefix("run_")] = function
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = ATTENDANCE_PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollcall", description=rollcall.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
@@ -81,8 +95,8 @@ def execute(spark: SparkSession, job: Job, save: str | None, **arguments) -> int
     return 1 if errors.buffer else 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = ATTENDANCE_PACKAGES) -> int:
+    arguments = build_parser(packages).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"rollcall {arguments.job.__name__}")

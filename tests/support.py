@@ -1,6 +1,7 @@
 """Helpers for comparing results and looking at plans."""
 
 from collections import Counter
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -19,16 +20,18 @@ def bag_of(result: DataFrame | pa.Table) -> Counter:
     return Counter(rows_of(result))
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str, tables: Iterable[str] = INPUT_TABLES
+) -> None:
     """Names, types and values must be exactly those that DuckDB gives."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = result.toArrow(), run_sql(sql, folder, tables)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert bag_of(actual) == bag_of(expected), f"different rows on {folder}"
