@@ -117,7 +117,7 @@ def _shared_buckets(tolerance: Tolerance, lines: pa.ChunkedArray, counts: Counts
     per_line = np.bincount(_long_enough(tolerance, lines)[row], minlength=len(lines))
     sketches = np.zeros((2, len(lines)), np.uint64)
     sketches[:, per_line > 0] = Lines(lines.filter(per_line > 0)).sketches()
-    needed = pc.if_else(per_line > 0, lines, None)
+    needed = lines.take(pa.array(np.arange(len(lines)), mask=per_line == 0))
     return [needed, *sketches.view(np.int64), lists_of(buckets, per_line)]
 
 

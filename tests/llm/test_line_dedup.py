@@ -96,6 +96,12 @@ def test_the_filter_drops_only_documents_that_lost_every_line(spark, no_broadcas
     assert bag_of(kept) == Counter([rows[0], (3, "\nB"), (None, "C")])
 
 
+def test_a_block_of_many_slices_keeps_its_lines_apart(spark):
+    line = "repeat(sha2(string(id div 2), 256), 10) || repeat('!', int(id % 2))"
+    docs = spark.range(40_000).selectExpr("id as doc_id", f"{line} as text")
+    assert bag_of(drop_repeated_lines(docs).selectExpr("doc_id % 2")) == {(0,): 20_000}
+
+
 def test_segments_need_room():
     with pytest.raises(ValueError, match="min_chars"):
         Tolerance(max_edits=3, min_chars=6)
