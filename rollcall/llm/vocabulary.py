@@ -11,7 +11,7 @@ import base64
 import math
 from array import array
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import accumulate, pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHED_PIECES = 300_000
 _LONGEST_CACHED_PIECE = 64
-_NO_TOKEN = -1
+_CACHED_PAIRS = 200_000
 
 
 class Vocabulary:
@@ -38,10 +38,8 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
-        formed = self._learn_merges()
-        # Looking backwards from a byte can stop at the first stretch that ends no token.
-        self._endings = {token[cut:]: _NO_TOKEN for token in formed for cut in range(1, len(token))}
-        self._endings.update(formed)
+        self._endings = _endings_by_beginning(self._learn_merges())
+        self._may_follow = lru_cache(_CACHED_PAIRS)(self._compatible)
         self._pieces = _PieceCache(self)
 
     def __reduce__(self) -> tuple:
@@ -64,14 +62,13 @@ class Vocabulary:
 
     def extend(self, last_tokens: list[int], piece: bytes) -> list[int]:
         """Complete the table of a piece, given its entries for any number of leading bytes."""
+        endings, may_follow, start = self._endings, self._may_follow, 0
         for end in range(len(last_tokens) + 1, len(piece) + 1):
-            candidates, start = [], end - 1
-            while start >= 0 and (token := self._endings.get(piece[start:end])) is not None:
-                if token != _NO_TOKEN:
-                    candidates.append((start, token))
-                start -= 1
-            for start, token in reversed(candidates):
-                if start == 0 or self._compatible(last_tokens[start - 1], token):
+            # The longest stretch up to here that begins a token holds all tokens that end here.
+            while (candidates := endings.get(piece[start:end])) is None:
+                start += 1
+            for size, token in candidates:
+                if size == end or may_follow(last_tokens[-size], token):
                     last_tokens.append(token)
                     break
         return last_tokens
@@ -144,18 +141,35 @@ class Vocabulary:
         return formed
 
 
+def _endings_by_beginning(ranks: Mapping[bytes, int]) -> dict[bytes, tuple[tuple[int, int], ...]]:
+    """For each beginning of a token, the size and id of the tokens that end it, longest first."""
+    sized = {token: (len(token), rank) for token, rank in ranks.items()}
+    beginnings = {token[:size] for token in ranks for size in range(1, len(token) + 1)}
+    return {
+        stretch: tuple(sized[stretch[at:]] for at in range(len(stretch)) if stretch[at:] in sized)
+        for stretch in beginnings
+    }
+
+
 class _PieceCache(dict[str, bytes]):
-    """The packed ids of recent pieces. Most pieces are common words, and are encoded only once."""
+    """The packed ids of recent pieces. Most pieces are common words, and are encoded only once.
+
+    When it is full its entries retire, and those that are asked for again soon come back.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self._retired: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        piece = text.encode()
-        ids = self._vocabulary.read_off(self._vocabulary.extend([], piece), piece)
-        packed = array("i", ids).tobytes()
+        packed = self._retired.pop(text, None)
+        if packed is None:
+            piece = text.encode()
+            ids = self._vocabulary.read_off(self._vocabulary.extend([], piece), piece)
+            packed = array("i", ids).tobytes()
         if len(self) >= _CACHED_PIECES:
+            self._retired = dict(self)
             self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
+        if len(text) <= _LONGEST_CACHED_PIECE:
             self[text] = packed
         return packed
