@@ -39,6 +39,12 @@ _OPTION_HELP = {
     "output_dir": "where to publish the job's tables (default: a scratch folder)",
     "warehouse_dir": "the warehouse's folder (default: a scratch folder)",
     "export_dir": "where to publish the chart datasets (default: a scratch folder)",
+    "catalog": "a catalog database in which the tables get names that follow every later run",
+    "url": "a JDBC database to load the star into",
+    "connections": "the most JDBC connections open at a time (default: %(default)s)",
+    "relax": "let widths and foreign keys that the data breaks give way",
+    "batch_bytes": "the most bytes of input files in one batch (default: %(default)s)",
+    "prune": "delete the folders that this run wrote and then superseded",
     "run_id": "names the input, so that a stopped run can be resumed",
     "delivery_id": "names the delivery, so that it is loaded only once",
     "properties": "a JSON file with the JDBC login and other connection properties",
@@ -66,11 +72,12 @@ def build_parser(packages: Sequence[str] = ATTENDANCE_PACKAGES) -> argparse.Argu
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            is_flag = parameter.annotation is bool
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_converter(parameter),
                 default=parameter.default,
                 help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
+                **({"action": "store_true"} if is_flag else {"type": _converter(parameter)}),
             )
     return parser
 

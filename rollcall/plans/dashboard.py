@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.frames import union_all
 from rollcall.reports import charts
-from rollcall.reports.summaries import daily_attendance, monthly_summary, shift_stats
-from rollcall.schemas import DATES, DEPARTMENTS, SHIFTS, Star
+from rollcall.reports.summaries import (
+    daily_attendance,
+    employee_stats,
+    monthly_summary,
+    shift_stats,
+)
+from rollcall.schemas import Star
 from rollcall.session import in_parallel
-from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Draft, Snapshot, TableStore
 from rollcall.sources.tables import read_star
-from rollcall.star.joins import subtotals_by
+from rollcall.star.joins import shared_subtotals
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +40,7 @@ class Dashboard:
 
     @cached_property
     def _subtotals(self) -> DataFrame:
-        return materialize(subtotals_by(self._star.facts, [DATES, DEPARTMENTS, SHIFTS]))
+        return shared_subtotals(self._star)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -50,22 +54,29 @@ class Dashboard:
         return draft.publish()
 
     def _write_employee_chart(self, draft: Draft, file_format: str) -> None:
-        bars = charts.employee_lateness(self._star)
-        if bars.isEmpty():
+        stats = employee_stats(self._star)
+        if lines := stats.collect():
+            bars = charts.lateness_bars(self._star, lines, stats.schema)
+            draft.replace("employee_lateness", bars, file_format=file_format)
+        else:
             log.warning("The employee report is empty, so its chart is not exported")
             draft.drop("employee_lateness")
-        else:
-            draft.replace("employee_lateness", bars, file_format=file_format)
 
     def _write_group_charts(self, draft: Draft, file_format: str) -> None:
-        daily = daily_attendance(self._star, self._subtotals)
+        star, subtotals, monthly = self._star, self._subtotals, self.monthly
         datasets = {
-            "monthly_trend": self.monthly.select("row_no", *CHART_AXES["monthly_trend"]),
-            "status_distribution": charts.status_distribution(self.monthly),
-            "shift_lateness": charts.shift_lateness(shift_stats(self._star, self._subtotals)),
-            "weekday_heatmap": charts.heatmap_matrix(materialize(charts.weekday_heatmap(daily))),
+            "weekday_heatmap": lambda: charts.heatmap_matrix(
+                charts.weekday_rates(daily_attendance(star, subtotals))
+            ),
+            "shift_lateness": lambda: charts.shift_lateness(shift_stats(star, subtotals)),
+            "status_distribution": lambda: charts.status_distribution(monthly),
+            "monthly_trend": lambda: monthly.select("row_no", *CHART_AXES["monthly_trend"]),
         }
-        draft.replace_all(datasets, file_format)
+        in_parallel(
+            draft.store.spark,
+            lambda name: draft.replace(name, datasets[name](), file_format=file_format),
+            list(datasets),
+        )
 
 
 def chart_points(export: Snapshot) -> DataFrame:
@@ -87,8 +98,12 @@ def chart_points(export: Snapshot) -> DataFrame:
 
 
 def run_dashboard_export(
-    spark: SparkSession, data_dir: str, export_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    file_format: str = "parquet",
+    catalog: str | None = None,
 ) -> DataFrame:
     """Write the five chart datasets and return their points, as read back."""
     dashboard = Dashboard(read_star(spark, data_dir))
-    return chart_points(dashboard.export(TableStore(spark, export_dir), file_format))
+    return chart_points(dashboard.export(TableStore(spark, export_dir, catalog), file_format))

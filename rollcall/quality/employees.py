@@ -77,9 +77,15 @@ def repair_departments(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def with_display_names(rows: DataFrame) -> DataFrame:
-    """Add the label `nama_tampil`: "NAME (NUMBER)" on every row if any name repeats, else NAME."""
-    any_repeat = rows.agg(F.count("nama") > F.count_distinct("nama")).scalar()
+def with_display_names(rows: DataFrame, names_repeat: bool | None = None) -> DataFrame:
+    """Add the label `nama_tampil`: "NAME (NUMBER)" on every row if any name repeats, else NAME.
+
+    A caller who knows whether `names_repeat` saves a pass over the rows.
+    """
+    if names_repeat is None:
+        any_repeat = rows.agg(F.count("nama") > F.count_distinct("nama")).scalar()
+    else:
+        any_repeat = F.lit(names_repeat)
     numbered = F.concat("nama", F.lit(" ("), "nip", F.lit(")"))
     return rows.withColumn("nama_tampil", F.when(any_repeat, numbered).otherwise(F.col("nama")))
 

@@ -3,20 +3,21 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.functions.dates import month_label, month_name, month_start, weekday_number
 from rollcall.functions.measures import attendance_points, sums
 from rollcall.functions.status import STATUSES
 from rollcall.operators.frames import small_frame
-from rollcall.operators.joins import lookup
 from rollcall.operators.numbering import number_lines
 from rollcall.quality.employees import (
     ReportReview,
     employees_named,
     repair_departments,
     with_display_names,
+    with_facts,
 )
 from rollcall.reports.summaries import (
     TOP_LATECOMERS,
@@ -83,16 +84,23 @@ def employee_lateness(star: Star, top: int = TOP_LATECOMERS, repair: bool = True
     That changes the bars only, not the warehouse, and it also moves true namesakes.
     """
     stats = employee_stats(star, top)
-    lines = stats.collect()
-    report, review = small_frame(stats.sparkSession, lines, stats.schema), ReportReview.of(lines)
+    return lateness_bars(star, stats.collect(), stats.schema, repair)
+
+
+def lateness_bars(
+    star: Star, lines: Sequence[Row], schema: StructType, repair: bool = True
+) -> DataFrame:
+    """`employee_lateness` from the lines of an employee report that has been fetched."""
+    report = small_frame(star.employees.sparkSession, lines, schema).coalesce(1)
+    review = ReportReview.of(lines)
     for warning in review.warnings():
         log.warning(warning)
     if repair and review.names_in_conflict:
-        namesakes = materialize(employees_named(star.employees, review.names_in_conflict))
-        attending = lookup(star.facts.select("id_karyawan"), namesakes, "id_karyawan")
-        report = repair_departments(report, attending)
+        namesakes = employees_named(star.employees, review.names_in_conflict)
+        report = repair_departments(report, with_facts(namesakes, star.facts)).coalesce(1)
 
-    bars = with_display_names(report).withColumnRenamed("row_no", "report_line")
+    bars = with_display_names(report, bool(review.repeated_names))
+    bars = bars.withColumnRenamed("row_no", "report_line")
     order = [F.desc_nulls_last("total_terlambat_menit"), "nama_tampil", "report_line"]
     return number_lines(bars, *order).select(
         "row_no",
@@ -107,17 +115,20 @@ def employee_lateness(star: Star, top: int = TOP_LATECOMERS, repair: bool = True
     )
 
 
-def weekday_heatmap(daily: DataFrame) -> DataFrame:
-    """One cell for every weekday and every department of the daily report; null if they never meet.
+def weekday_rates(daily: DataFrame) -> DataFrame:
+    """The attendance rate of each weekday and department that meet in the daily report.
 
-    A cell is the plain mean of its daily rates as the report prints them, so a quiet day weighs
-    as much as a busy one.
+    It is the plain mean of the daily rates as the report prints them, so a quiet day weighs as
+    much as a busy one.
     """
     mean_rate = F.sum(attendance_points()) / (F.count("*") * 100)
-    cells = daily.groupBy("departemen", "hari").agg(mean_rate.alias("rate"))
-    weeks = cells.groupBy("departemen").agg(
-        F.map_from_entries(F.collect_list(F.struct("hari", "rate"))).alias("rates")
-    )
+    return daily.groupBy("departemen", "hari").agg(mean_rate.alias("persentase_hadir"))
+
+
+def weekday_heatmap(daily: DataFrame) -> DataFrame:
+    """The `weekday_rates` for every weekday and every department; null where they never meet."""
+    rates = F.map_from_entries(F.collect_list(F.struct("hari", "persentase_hadir")))
+    weeks = weekday_rates(daily).groupBy("departemen").agg(rates.alias("rates"))
     weekdays = weeks.select(F.explode(F.map_keys("rates")).alias("hari")).agg(F.collect_set("hari"))
     return weeks.select("*", F.explode(weekdays.scalar()).alias("hari")).select(
         "hari",
@@ -136,10 +147,10 @@ def heatmap_matrix(cells: DataFrame) -> DataFrame:
         for name, heading in zip(departments, _headings(departments), strict=True)
     ]
     return (
-        cells.groupBy("day_no", "hari")
+        cells.groupBy("hari")
         .agg(rates.alias("rates"))
-        .repartition(1)
-        .orderBy(F.asc_nulls_last("day_no"), "hari")
+        .coalesce(1)
+        .orderBy(weekday_number("hari").asc_nulls_last(), "hari")
         .select("hari", *columns)
     )
 

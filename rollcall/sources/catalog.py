@@ -1,28 +1,49 @@
-"""The star by name in Spark SQL: as views of this session, or in a shared catalog database."""
+"""Published tables by name in Spark SQL: in a shared catalog database, or as a session's views."""
+
+from collections.abc import Iterable
+from typing import TYPE_CHECKING
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from rollcall.schemas import STAR_TABLES, Star
+from rollcall.sources.files import FORMAT_OPTIONS, locate
+
+if TYPE_CHECKING:
+    from rollcall.sources.store import Snapshot, TableStore
 
-from rollcall.schemas import STAR_TABLES, Star, Table
-from rollcall.sources.store import Snapshot
+_followed_roots: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
 def create_temp_views(star: Star) -> None:
-    """Let this session's SQL read the five tables under their names."""
+    """Let this session's SQL read the five tables, as they are now, under their names."""
     for table in STAR_TABLES:
         star[table].createOrReplaceTempView(table.name)
 
 
-def create_catalog_views(warehouse: Snapshot, database: str) -> None:
-    """Point five permanent views at one version of a warehouse, for every user of the catalog.
+def follow_with_temp_views(warehouse: "TableStore") -> None:
+    """`create_temp_views`, and again whenever this session publishes to the warehouse."""
+    _followed_roots[warehouse.spark] = warehouse.root
+    create_temp_views(warehouse.current().star())
+
+
+def repoint_names(published: "Snapshot", dropped: Iterable[str]) -> None:
+    """Bring all names that follow a store in line with its new version.
 
-    No rows are copied. The views stay on that version until this is called again, and they switch
-    one after the other, not together.
+    No rows are copied. The names switch one after the other, not together.
     """
-    spark = warehouse.store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for table in STAR_TABLES:
-        view = f"{_quoted(database)}.{table.name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_scan(table, warehouse.paths(table.name))}")
+    spark = published.store.spark
+    if _followed_roots.get(spark) == published.store.root:
+        create_temp_views(published.star())
+    if not published.catalog:
+        return
+    database = _quoted(published.catalog)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in published.tables:
+        _point(f"{database}.{_quoted(table)}", published, table)
+    for table in dropped:
+        _forget(spark, f"{database}.{_quoted(table)}", "VIEW", "EXTERNAL")
 
 
 def read_catalog(spark: SparkSession, database: str) -> Star:
@@ -30,10 +51,34 @@ def read_catalog(spark: SparkSession, database: str) -> Star:
     return Star(lambda table: table.conform(spark.table(f"{_quoted(database)}.{table.name}")))
 
 
-def _scan(table: Table, paths: list[str]) -> str:
-    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-    scans = [f"SELECT {', '.join(table.columns)} FROM parquet.{_quoted(path)}" for path in paths]
-    return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+def _point(name: str, published: "Snapshot", table: str) -> None:
+    spark, entry = published.store.spark, published.tables[table]
+    schema, file_format = StructType.fromJson(entry["schema"]), entry["format"]
+    file_system, root = locate(spark, published.store.root)
+    root, folders = file_system.makeQualified(root).toString(), ",".join(entry["folders"])
+    if options := FORMAT_OPTIONS[file_format]:
+        # Text formats need a schema and options, which only a table can hold.
+        _forget(spark, name, "VIEW", "EXTERNAL")
+        spark.catalog.createTable(name, f"{root}/{folders}", file_format, schema, **options)
+        return
+
+    columns = ", ".join(map(_quoted, schema.names))
+    source = f"{file_format}.{_quoted(f'{root}/{{{folders}}}')}"
+    if not folders:
+        source = f"inline(CAST(NULL AS ARRAY<STRUCT<{schema.toDDL()}>>))"
+    elif "key" in entry:
+        age = f"row_number() OVER (PARTITION BY {', '.join(entry['key'])} ORDER BY revision DESC)"
+        source = f"(SELECT *, {age} AS age FROM {source}) WHERE age = 1"
+    _forget(spark, name, "EXTERNAL")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {source}")
+
+
+def _forget(spark: SparkSession, name: str, *kinds: str) -> None:
+    """Drop a name if it is of one of these kinds. Neither views nor external tables own files."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind in kinds:
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def _quoted(name: str) -> str:

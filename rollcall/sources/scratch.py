@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that runs for ever leaves nothing."""
+    path = new_folder(rows.sparkSession, "stage")
+    try:
+        rows.write.parquet(path, partitionBy=partition_by)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, own_table = locate(rows.sparkSession, path)
+        file_system.delete(own_table, True)
+
+
 def discard_intermediate_tables(spark: SparkSession) -> None:
     """Remove what `materialize` has written in this process, once no result needs it any more."""
     while _made_by_this_process:

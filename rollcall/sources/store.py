@@ -8,7 +8,8 @@ changed nothing, and a reader that started earlier keeps the folders it was read
     <root>/<table>/<write>/part-*.parquet
     <root>/<table>/<write>/month=2025-03-01/part-*.parquet
 
-Nothing is ever deleted here. `TableStore.unused_folders` tells a retention job what may go.
+Folders of earlier runs are never deleted here; `TableStore.unused_folders` tells a retention job
+which of them may go.
 """
 
 import json
@@ -23,9 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.operators.joins import prefilter
+from rollcall.operators.ranking import latest_per
 from rollcall.schemas import Star
 from rollcall.session import in_parallel
-from rollcall.sources.files import FORMAT_OPTIONS, Folder
+from rollcall.sources.catalog import repoint_names
+from rollcall.sources.files import FORMAT_OPTIONS, Folder, locate
 from rollcall.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -34,6 +38,8 @@ _MONTH = "month"
 _MONTH_FOLDER = re.compile(f"{_MONTH}=.+")
 _WRITE_FOLDER = re.compile("[0-9a-f]{32}")
 _MOST_FOLDERS_PER_MONTH = 16
+_REVISION = "revision"
+_MOST_REVISIONS = 16
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -48,16 +54,36 @@ class Snapshot:
         self.version = version
         self.tables: dict[str, dict] = listing.get("tables", {})
         self.marks: dict[str, int] = listing.get("marks", {})
+        self.catalog: str | None = store.catalog or listing.get("catalog")
 
     def read(self, name: str, months: Collection[date] | None = None) -> DataFrame:
         """A whole table, or only the given months of one that was written by month."""
         table = self.tables[name]
         folders = table["folders"]
+        if "key" in table and len(folders) > 1:
+            return latest_per(self._revisions(name), table["key"], _REVISION).drop(_REVISION)
         if months is not None:
             wanted = {month.isoformat() for month in months}
             folders = [folder for folder, month in folders.items() if month in wanted]
         return self._load(folders, StructType.fromJson(table["schema"]), table["format"])
 
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a revised table that agree with one of `wanted`, which has key columns only.
+
+        Other rows are dropped as they are scanned, and never shuffled.
+        """
+        likely = prefilter(self._revisions(name), wanted, wanted.columns)
+        latest = latest_per(likely, self.tables[name]["key"], _REVISION).drop(_REVISION)
+        return latest.join(wanted, wanted.columns, "left_semi")
+
+    def deliveries(self, name: str) -> dict[str, int]:
+        """The version in which each delivery entered a table. Replacing the table forgets them."""
+        return self.tables[name].setdefault("deliveries", {})
+
+    def folders(self) -> set[str]:
+        """The folders of all tables, relative to the root."""
+        return {folder for table in self.tables.values() for folder in table["folders"]}
+
     def months(self, name: str) -> set[date]:
         """The first day of every month that the table has a folder for."""
         months = self.tables[name]["folders"].values()
@@ -70,6 +96,11 @@ class Snapshot:
     def star(self) -> Star:
         return Star(lambda table: self.read(table.name))
 
+    def _revisions(self, name: str) -> DataFrame:
+        table = self.tables[name]
+        schema = StructType.fromJson(table["schema"]).add(_REVISION, "integer")
+        return self._load(table["folders"], schema, table["format"])
+
     def _load(self, folders: Collection[str], schema: StructType, file_format: str) -> DataFrame:
         spark = self.store.spark
         if not folders:
@@ -92,6 +123,22 @@ class Draft(Snapshot):
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self.tables[name] = {"schema": schema.jsonValue(), "format": file_format, "folders": {}}
 
+    def create_revised(self, name: str, schema: StructType | str, key: list[str]) -> None:
+        """Declare a table that is changed by `revise`, unless one of that name exists."""
+        self.create(name, schema)
+        self.tables[name]["key"] = key
+
+    def revise(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append rows that take the place of the stored ones with their key, once per version.
+
+        The whole table is rewritten only when many revisions have gathered.
+        """
+        table = self.tables[name]
+        if len(table["folders"]) >= _MOST_REVISIONS:
+            merged = self.read(name).withColumn(_REVISION, F.lit(0))
+            table["folders"] = self._write(name, merged, None, table["format"])
+        return self.append(name, rows.withColumn(_REVISION, F.lit(self.version))).drop(_REVISION)
+
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)
 
@@ -142,16 +189,19 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         """Make every write of this draft visible at once."""
-        listing = self._listing()
+        listing, before = self._listing(), self.store.version(self.version - 1)
         try:
             self.store.versions.create_text(_version_name(self.version), listing)
         except FileExistsError as clash:
             raise ConcurrentUpdate(f"{self.store.root} changed while this job ran") from clash
         log.info("Published version %d of %s", self.version, self.store.root)
-        return Snapshot(self.store, self.version, json.loads(listing))
+        published = Snapshot(self.store, self.version, json.loads(listing))
+        repoint_names(published, dropped=before.tables.keys() - self.tables.keys())
+        self.store.retire(before.folders() - self.folders())
+        return published
 
     def _listing(self) -> str:
-        return json.dumps({"tables": self.tables, "marks": self.marks})
+        return json.dumps({"tables": self.tables, "marks": self.marks, "catalog": self.catalog})
 
     def _write(
         self, name: str, rows: DataFrame, month: Column | None, file_format: str
@@ -159,34 +209,56 @@ class Draft(Snapshot):
         """Write to a new folder; return the folders made, each with its month if it has one."""
         folder = f"{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        writer = rows.write if month is None else rows.withColumn(_MONTH, month).write
-        writer = writer.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        if month is not None:
+            # Gathers each month into as few tasks, and so files, as its size allows.
+            rows = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
         if month is None:
             writer.save(path)
-            return {folder: None}
-        writer.partitionBy(_MONTH).save(path)
-        parts = self.store.subfolders(folder, _MONTH_FOLDER)
-        return {part: part.rpartition("=")[2] for part in parts}
+            made = {folder: None}
+        else:
+            writer.partitionBy(_MONTH).save(path)
+            parts = self.store.subfolders(folder, _MONTH_FOLDER)
+            made = {part: part.rpartition("=")[2] for part in parts}
+        self.store.written.update(made)
+        return made
 
 
 class TableStore:
-    """A folder of tables that change together. Without `root` it is a new scratch folder."""
+    """A folder of tables that change together. Without `root` it is a new scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    `catalog` is a catalog database in which every table gets a name. The store remembers it, so
+    each later version repoints the names, whoever publishes it. With `prune`, a folder that this
+    object wrote is deleted once it is superseded, even if somebody is still reading it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        catalog: str | None = None,
+        prune: bool = False,
+    ):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "output")
         self.versions = Folder(spark, f"{self.root}/_versions")
+        self.catalog = catalog
+        self.written: set[str] = set()
+        self._prune = prune
+
+    def version(self, number: int) -> Snapshot:
+        """A published version; number 0 has no tables."""
+        listing = json.loads(self.versions.read_text(_version_name(number))) if number else {}
+        return Snapshot(self, number, listing)
 
     def current(self) -> Snapshot:
-        """The latest published version; version 0, without tables, if there is none."""
-        version = self._latest_version()
-        listing = json.loads(self.versions.read_text(_version_name(version))) if version else {}
-        return Snapshot(self, version, listing)
+        return self.version(self._latest_version())
 
     def draft(self) -> Draft:
         """Start the next version from the current one."""
         base = self.current()
-        return Draft(self, base.version + 1, {"tables": base.tables, "marks": base.marks})
+        listing = {"tables": base.tables, "marks": base.marks, "catalog": base.catalog}
+        return Draft(self, base.version + 1, listing)
 
     def resume(self, run_id: str) -> Draft | None:
         """The draft that a stopped run saved, unless anything has been published since."""
@@ -202,9 +274,17 @@ class TableStore:
         draft.replace_all(tables)
         return draft.publish()
 
+    def retire(self, superseded: set[str]) -> None:
+        """Forget the superseded folders that this object wrote, and delete them if it prunes."""
+        own = self.written & superseded
+        self.written -= own
+        for folder in own if self._prune else ():
+            file_system, path = locate(self.spark, f"{self.root}/{folder}")
+            file_system.delete(path, True)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed runs. Ask only while no job is writing here."""
-        used = {folder for table in self.current().tables.values() for folder in table["folders"]}
+        used = self.current().folders()
         partly_used = {folder.rpartition("/")[0] for folder in used}
         unused = []
         for table in Folder(self.spark, self.root).names():
@@ -229,10 +309,14 @@ class TableStore:
 
 
 def publish_table(
-    rows: DataFrame, output_dir: str | None, name: str, month: Column | None = None
+    rows: DataFrame,
+    output_dir: str | None,
+    name: str,
+    month: Column | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Replace one table in `output_dir` and return it as read back."""
-    draft = TableStore(rows.sparkSession, output_dir).draft()
+    draft = TableStore(rows.sparkSession, output_dir, catalog).draft()
     stored = draft.replace(name, rows, month)
     draft.publish()
     return stored

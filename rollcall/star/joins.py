@@ -10,6 +10,7 @@ from rollcall.functions.measures import TOTALS, row_totals, sums
 from rollcall.operators.joins import lookup, lookup_list
 from rollcall.operators.ranking import latest_per
 from rollcall.schemas import DATES, DEPARTMENTS, EMPLOYEES, MEASURE_COLUMNS, SHIFTS, Star, Table
+from rollcall.sources.scratch import materialize
 from rollcall.sources.store import publish_table
 from rollcall.sources.tables import read_star
 
@@ -62,6 +63,19 @@ def subtotals_by(facts: DataFrame, dimensions: Sequence[Table]) -> DataFrame:
     return facts.groupBy(*(dimension.key for dimension in dimensions)).agg(*row_totals())
 
 
+def shared_subtotals(star: Star) -> DataFrame:
+    """The subtotals by date, department and shift, stored with the attributes of those that match.
+
+    The calendar and the two lists bound them, so a report on them runs in one task, unshuffled.
+    """
+    dimensions = [DATES, DEPARTMENTS, SHIFTS]
+    rows = subtotals_by(star.facts, dimensions)
+    for dimension in dimensions:
+        marked = star[dimension].withColumn(f"in_{dimension.name}", F.lit(True))
+        rows = rows.join(marked, dimension.key, "left")
+    return materialize(rows).coalesce(1)
+
+
 def totals_by(
     star: Star,
     dimensions: Sequence[Table],
@@ -71,11 +85,14 @@ def totals_by(
     """The totals of the facts that match `dimensions`, grouped by attributes of those.
 
     Facts are added up by key before any join, so no fact is shuffled and no key is hot. Several
-    reports can share one scan by passing the same `subtotals`, made for at least these dimensions.
+    reports can share one scan and its joins by passing the `shared_subtotals`.
     """
     rows = subtotals_by(star.facts, dimensions) if subtotals is None else subtotals
     for dimension in dimensions:
-        rows = rows.join(star[dimension], dimension.key)
+        if subtotals is None:
+            rows = rows.join(star[dimension], dimension.key)
+        else:
+            rows = rows.where(f"in_{dimension.name}")
     return rows.groupBy(*groups).agg(*sums(*TOTALS))
 
 
@@ -91,7 +108,8 @@ def wide_table(star: Star) -> DataFrame:
 
 
 def run_star_wide_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, catalog: str | None = None
 ) -> DataFrame:
     """Publish the star as one flat table, for tools that cannot join."""
-    return publish_table(wide_table(read_star(spark, data_dir)), output_dir, "attendance_wide")
+    rows = wide_table(read_star(spark, data_dir))
+    return publish_table(rows, output_dir, "attendance_wide", catalog=catalog)

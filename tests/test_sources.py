@@ -7,8 +7,9 @@ import pytest
 from rollcall.plans.load import copy_star, create_warehouse
 from rollcall.reports.summaries import monthly_summary
 from rollcall.schemas import RAW_ATTENDANCE, RAW_EMPLOYEES
-from rollcall.sources.catalog import create_catalog_views, read_catalog
+from rollcall.sources.catalog import read_catalog
 from rollcall.sources.files import FORMAT_OPTIONS
+from rollcall.sources.store import TableStore
 from rollcall.sources.tables import raw_from_lists, read_raw, read_star
 from rollcall.star.facts import build_star
 from tests.support import bag_of, rows_of
@@ -37,11 +38,10 @@ def test_a_star_from_python_lists(spark):
 
 
 def test_other_sessions_read_a_warehouse_through_the_catalog(spark, example_dir, store):
-    create_warehouse(store)
-    create_catalog_views(store.current(), "attendance")
+    create_warehouse(TableStore(spark, store.root, "attendance"))
     assert read_catalog(spark.newSession(), "attendance").facts.isEmpty()
 
     star = read_star(spark, example_dir)
-    create_catalog_views(copy_star(star, store), "attendance")
+    copy_star(star, store)
     by_name = read_catalog(spark.newSession(), "attendance")
     assert rows_of(monthly_summary(by_name)) == rows_of(monthly_summary(star))

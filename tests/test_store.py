@@ -113,6 +113,47 @@ def test_superseded_months_are_listed_but_other_peoples_files_never(spark, store
     assert store.unused_folders() == [old_january]
 
 
+def test_pruning_removes_only_what_the_same_run_wrote_and_superseded(spark, store):
+    [earlier_run] = store.publish({"a": spark.range(1)}).paths("a")
+    pruning = TableStore(spark, store.root, prune=True)
+    [superseded] = pruning.publish({"a": spark.range(2), "b": spark.range(1)}).paths("a")
+    latest = pruning.publish({"a": spark.range(3)})
+    assert Path(earlier_run).exists() and not Path(superseded).exists()
+    assert (ids(latest.read("a")), ids(latest.read("b"))) == ([0, 1, 2], [0])
+
+
+def test_the_files_of_a_month_follow_its_size_and_not_the_partitions(spark, store, configure):
+    month = F.when(F.col("id") % 1000 == 0, JANUARY).otherwise(FEBRUARY)
+    rows, draft = spark.range(0, 400_000, 1, 40).withColumn("load", F.xxhash64("id")), store.draft()
+    assert len(draft.append("a", rows, month).inputFiles()) == 2
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    draft.append("b", rows, month)
+    assert len(draft.read("b", [JANUARY]).inputFiles()) == 1
+    assert 2 < len(draft.read("b", [FEBRUARY]).inputFiles()) < 20
+
+
+def test_revisions_replace_rows_by_key_and_are_merged_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.store._MOST_REVISIONS", 3)
+    store = TableStore(spark, str(tmp_path), catalog="revised")
+    for step in range(5):
+        draft = store.draft()
+        draft.create_revised("a", "id bigint, step int", ["id"])
+        draft.revise("a", spark.range(step, step + 2).withColumn("step", F.lit(step)))
+        stored = draft.publish()
+    expected = [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert sorted(rows_of(stored.read("a"))) == expected
+    assert sorted(rows_of(spark.table("revised.a"))) == expected
+    assert rows_of(stored.read_matching("a", spark.range(3, 4))) == [(3, 3)]
+    assert len(stored.paths("a")) == 3
+
+
+def test_a_staged_table_is_gone_after_its_block(spark):
+    with scratch.staged(spark.range(3)) as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert ids(rows) == [0, 1, 2]
+    assert not file.exists()
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_discarded(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_made_by_this_process", [])
     file = Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
