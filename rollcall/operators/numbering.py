@@ -49,7 +49,7 @@ def number_list(rows: DataFrame, name: str, position: str = "src_ord", after: in
     if estimated_bytes(rows) > TASK_BYTES:
         return number_rows(rows, name, position, after=after)
     number = F.row_number().over(Window.orderBy(position)).cast("bigint") + after
-    return rows.select(number.alias(name), "*")
+    return rows.coalesce(1).select(number.alias(name), "*")
 
 
 def number_lines(report: DataFrame, *order: ColumnOrName) -> DataFrame:

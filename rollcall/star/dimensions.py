@@ -88,12 +88,16 @@ def build_dimension(raw: RawRecords, dimension: Table) -> DataFrame:
 
 
 def build_dimensions(raw: RawRecords, dimensions: Sequence[Table]) -> dict[Table, DataFrame]:
-    """Build dimensions side by side and keep them, ready for any number of lookups."""
-    return in_parallel(
-        raw.employees.sparkSession,
-        lambda dimension: materialize(build_dimension(raw, dimension)),
-        dimensions,
-    )
+    """Build dimensions side by side, ready for any number of lookups.
+
+    Employees and dates are stored. The two short lists cost less to build again than to store.
+    """
+
+    def build(dimension: Table) -> DataFrame:
+        rows = build_dimension(raw, dimension)
+        return rows if dimension in (SHIFTS, DEPARTMENTS) else materialize(rows)
+
+    return in_parallel(raw.employees.sparkSession, build, dimensions)
 
 
 def run_build_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
