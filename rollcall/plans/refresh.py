@@ -1,6 +1,7 @@
 """The full refresh: from raw records to a checked star that replaces the warehouse."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from rollcall.plans.load import (
 from rollcall.quality.validation import Verdict
 from rollcall.reports.summaries import monthly_summary
 from rollcall.schemas import DIMENSIONS, FACTS, RawRecords
+from rollcall.sources.database import CONNECTIONS, Database
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw, read_star
 from rollcall.star.dimensions import build_dimension
@@ -51,13 +53,26 @@ def stage_dimensions(raw: RawRecords, warehouse: TableStore, run_id: str | None
 
 
 def run_warehouse_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    catalog: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Rebuild the warehouse from the raw records, and report on each of its five tables."""
-    warehouse = TableStore(spark, warehouse_dir)
+    warehouse = TableStore(spark, warehouse_dir, catalog)
     create_warehouse(warehouse)
     verdict = verdict_of(refresh, read_raw(spark, data_dir), warehouse, run_id)
-    stored = stored_figures(warehouse)
+    if verdict.sound:
+        # The check has read back the very files that were then published.
+        stored = {table: (found.rows, found.max_key) for table, found in verdict.tables.items()}
+    else:
+        stored = stored_figures(warehouse)
+    if url and verdict.sound:
+        Database(spark, url, properties, connections).load(warehouse.current().star())
     return small_frame(
         spark,
         (
@@ -75,17 +90,25 @@ def run_refresh_and_report(
     warehouse_dir: str | None = None,
     export_dir: str | None = None,
     run_id: str | None = None,
+    catalog: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Do everything: rebuild the warehouse, export the dashboard and return the monthly summary."""
-    warehouse = TableStore(spark, warehouse_dir)
+    warehouse = TableStore(spark, warehouse_dir, catalog)
     create_warehouse(warehouse)
     verdict = verdict_of(refresh, read_raw(spark, data_dir), warehouse, run_id)
     star = warehouse.current().star()
     if not verdict.sound:
         log.warning("Skipping the reports, because the load was refused")
         return monthly_summary(star).drop("row_no").limit(0)
+    if url:
+        database = Database(spark, url, properties, connections)
+        database.load(star)
+        star = database.star()
     dashboard = Dashboard(star)
-    dashboard.export(TableStore(spark, export_dir))
+    dashboard.export(TableStore(spark, export_dir, catalog))
     return dashboard.monthly.drop("row_no")
 
 
