@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.frames import union_all
 from rollcall.operators.ranking import earliest_per
 from rollcall.plans.load import copy_star
 from rollcall.schemas import (
@@ -14,7 +13,7 @@ from rollcall.schemas import (
     DIMENSIONS,
     EMPLOYEES,
     FACTS,
-    RAW_TABLES,
+    RAW_ATTENDANCE,
     SHIFTS,
     RawRecords,
     Star,
@@ -41,42 +40,45 @@ def append_delivery(
 ) -> DataFrame:
     """Add a delivery's new dimension members and facts; return those facts with their `src_ord`.
 
-    A natural key that is stored twice resolves to its lowest id, so no record is multiplied. A
-    delivery that was loaded before adds nothing. It is recognised by `delivery_id` or, at the cost
-    of one more scan, by its content.
+    A natural key that is stored twice resolves to its lowest id, so no record is multiplied.
+    Attendance records that the fact table already holds add no facts, though their lists may add
+    members. They are recognised by `delivery_id` or, at the cost of one more scan, by content.
     """
     draft = warehouse.draft()
-    stored_facts = draft.read(FACTS.name)
+    stored_facts, loaded = draft.read(FACTS.name), draft.deliveries(FACTS.name)
     columns = [FACTS.key, "src_ord", *FACTS.columns[1:]]
-    mark = f"delivery {delivery_id or _fingerprint(raw)}"
-    if mark in draft.marks:
-        log.info("Skipping %s, which version %d already loaded", mark, draft.marks[mark])
+    members = in_parallel(warehouse.spark, lambda table: _extend(draft, raw, table), DIMENSIONS)
+
+    delivery = delivery_id or _fingerprint(raw.attendance)
+    if delivery in loaded:
+        log.info("Version %d already loaded the facts of %s", loaded[delivery], delivery)
+        if not all(new.isEmpty() for new in members.values()):
+            draft.publish()
         return stored_facts.withColumn("src_ord", F.col(FACTS.key)).select(*columns).limit(0)
 
-    dimensions = in_parallel(warehouse.spark, lambda table: _extend(draft, raw, table), DIMENSIONS)
-    facts = build_facts(raw.attendance, Star(dimensions), after=largest_key(stored_facts, FACTS))
+    firsts = Star(lambda dim: earliest_per(draft.read(dim.name), [NATURAL_KEYS[dim]], dim.key))
+    facts = build_facts(raw.attendance, firsts, after=largest_key(stored_facts, FACTS))
     added = draft.append(FACTS.name, facts)
-    draft.marks[mark] = draft.version
+    loaded[delivery] = draft.version
     draft.publish()
     return added.select(*columns)
 
 
 def _extend(draft: Draft, raw: RawRecords, dimension: Table) -> DataFrame:
-    """Append the members that a dimension lacks; return its first row for each natural key."""
+    """Append the members that a dimension lacks, and return them."""
     natural_key = NATURAL_KEYS[dimension]
     stored = draft.read(dimension.name)
     offered = earliest_per(dimension_members(raw, dimension), [natural_key])
     new = offered.join(stored.select(natural_key).distinct(), natural_key, "left_anti")
-    draft.append(dimension.name, assign_keys(new, dimension, largest_key(stored, dimension)))
-    return earliest_per(draft.read(dimension.name), [natural_key], dimension.key)
+    return draft.append(dimension.name, assign_keys(new, dimension, largest_key(stored, dimension)))
 
 
-def _fingerprint(raw: RawRecords) -> str:
-    """Identifies the rows of a delivery, however they are ordered or split into files."""
-    tables = (raw[table] for table in RAW_TABLES)
-    hashes = union_all(rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in tables)
-    count, digest = hashes.agg(F.count("*"), F.hex(F.bit_xor("hash"))).first()
-    return f"{count}-{digest}"
+def _fingerprint(attendance: DataFrame) -> str:
+    """Identifies the records of a delivery, however they are ordered or split into files."""
+    # The hash passes over nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*RAW_ATTENDANCE.columns, *map(F.isnull, RAW_ATTENDANCE.columns))
+    count, digest = attendance.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    return f"{count}:{digest}"
 
 
 def run_incremental_load(
@@ -84,9 +86,10 @@ def run_incremental_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     delivery_id: str | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Append the raw records to a warehouse, which starts as a copy of the extract if it is new."""
-    warehouse = TableStore(spark, warehouse_dir)
+    warehouse = TableStore(spark, warehouse_dir, catalog)
     if FACTS.name not in warehouse.current().tables:
         copy_star(read_star(spark, data_dir), warehouse)
     return append_delivery(read_raw(spark, data_dir), warehouse, delivery_id)

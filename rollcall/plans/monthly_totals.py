@@ -1,15 +1,18 @@
 """Monthly totals per shift that are kept up to date delivery by delivery."""
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import date_literal, month_start
+from rollcall.functions.measures import TOTALS
 from rollcall.functions.status import STATUSES
 from rollcall.plans.ledger import (
     DAY_KEY,
     add_totals,
+    keyed_records,
     months_of,
     post_records,
     signed_records,
@@ -23,9 +26,14 @@ MONTHLY_TOTALS = "monthly_totals"
 _COUNTED = ["kode_shift", "status_absen", "terlambat_menit", "lembur_menit"]
 
 
-def apply_delivery(attendance: DataFrame, store: TableStore) -> Snapshot:
-    """Count a delivery's current records in, and those they correct out. Safe to repeat."""
-    draft, months = store.draft(), months_of(attendance)
+def apply_delivery(
+    attendance: DataFrame, store: TableStore, months: list[date] | None = None
+) -> Snapshot:
+    """Count a delivery's current records in, and those they correct out. Safe to repeat.
+
+    A caller who knows the `months` of the records saves a pass over them.
+    """
+    draft, months = store.draft(), months_of(attendance) if months is None else months
     changes = post_records(draft, attendance, _COUNTED, months)
     records = signed_records(changes, _COUNTED)
     deltas = weighted_totals(records, [month_start(), "kode_shift"], "sign")
@@ -51,16 +59,17 @@ def monthly_totals(stored: Snapshot) -> DataFrame:
     )
 
 
-def monthly_deliveries(attendance: DataFrame) -> Iterator[DataFrame]:
+def monthly_deliveries(attendance: DataFrame) -> Iterator[tuple[DataFrame, list[date]]]:
     """Split a backlog by month of arrival, oldest first, and last the records that have none.
 
-    The backlog is sorted into folders once, so that no delivery has to scan the others.
+    The backlog is sorted into folders once, so that no delivery has to scan the others. Each comes
+    with the months that it touches; one without a record that counts is left out.
     """
     arrival = month_start(F.col("received_at").cast("date")).alias("arrival")
     backlog = materialize(attendance.select("src_ord", *DAY_KEY, *_COUNTED, arrival), "arrival")
-    months = backlog.agg(F.sort_array(F.collect_set("arrival"))).first()[0]
-    for month in [*months, None]:
-        yield backlog.where(F.col("arrival").eqNullSafe(date_literal(month)))
+    touched = keyed_records(backlog).groupBy("arrival").agg(F.collect_set(month_start())).collect()
+    for arrived, months in sorted(touched, key=lambda delivery: delivery.arrival or date.max):
+        yield backlog.where(F.col("arrival").eqNullSafe(date_literal(arrived))), months
 
 
 def run_incremental_monthly_totals(
@@ -68,6 +77,11 @@ def run_incremental_monthly_totals(
 ) -> DataFrame:
     """Work through the raw records one month of arrival at a time, updating the stored totals."""
     store = TableStore(spark, output_dir)
-    for delivery in monthly_deliveries(read_raw(spark, data_dir).attendance):
-        apply_delivery(delivery, store)
+    for delivery, months in monthly_deliveries(read_raw(spark, data_dir).attendance):
+        apply_delivery(delivery, store, months)
+    draft = store.draft()
+    if MONTHLY_TOTALS not in draft.tables:
+        measures = ", ".join(f"{name} bigint" for name in TOTALS)
+        draft.create(MONTHLY_TOTALS, f"month_start date, kode_shift string, {measures}")
+        draft.publish()
     return monthly_totals(store.current())
