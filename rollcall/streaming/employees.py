@@ -7,27 +7,39 @@ from rollcall.functions.dates import month_start
 from rollcall.functions.measures import sums
 from rollcall.functions.status import ABSENT, has_status
 from rollcall.functions.text import clean_text
+from rollcall.operators.joins import prefilter
 from rollcall.operators.numbering import number_lines
 from rollcall.operators.ranking import latest_per
 from rollcall.plans.ledger import DAY_KEY, LEDGER, months_of, post_records, signed_records
 from rollcall.reports.summaries import TOP_LATECOMERS
+from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
-from rollcall.streaming.job import FeedJob, read_feed
+from rollcall.streaming.job import BATCH_BYTES, FeedJob, read_feed
+
+_LATE_TOTALS = "late_totals"
+_STATUS_MONTHS = "status_months"
 
 
 class LateLeaderboard(FeedJob):
     """Publishes the `top` registered numbers by late minutes after every batch.
 
     Corrections can lower a total, so the totals of all numbers are kept, not just the leaders'.
+    A batch revises those of its own numbers, and ranks them against the last board. All totals are
+    ranked only in a run's first batch, and when a leader has fallen back.
     """
 
     result_table = "leaderboard"
 
     def __init__(self, store: TableStore, raw_employees: DataFrame, top: int = TOP_LATECOMERS):
         super().__init__(store)
-        self._registered = raw_employees.select(clean_text("nip").alias("nip")).distinct()
+        numbers = raw_employees.select(clean_text("nip").alias("nip"))
+        self._registered = materialize(numbers.distinct())
         self._top = top
+        self._ranked_version: int | None = None
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select("src_ord", *DAY_KEY, "terlambat_menit")
 
     def update(self, draft: Draft, batch: DataFrame) -> None:
         sign, minutes = F.col("sign").cast("bigint"), F.col("terlambat_menit")
@@ -37,20 +49,34 @@ class LateLeaderboard(FeedJob):
             .where(minutes > 0)
             .select("nip", sign.alias("late_days"), (sign * minutes).alias("late_minutes"))
         )
-        draft.create("late_totals", deltas.schema)
-        added = draft.read("late_totals").unionByName(deltas).groupBy("nip")
-        totals = added.agg(*sums("late_days", "late_minutes")).where(F.col("late_days") > 0)
+        draft.create_revised(_LATE_TOTALS, deltas.schema, ["nip"])
+        added = draft.read_matching(_LATE_TOTALS, deltas.select("nip")).unionByName(deltas)
+        totals = added.groupBy("nip").agg(*sums("late_days", "late_minutes"))
+        contenders = self._contenders(draft, draft.revise(_LATE_TOTALS, totals))
 
         order = [F.desc("late_minutes"), "nip"]
-        ranked = draft.replace("late_totals", totals).join(self._registered, "nip").orderBy(*order)
-        draft.replace(self.result_table, number_lines(ranked.limit(self._top), *order))
+        leaders = contenders.where(F.col("late_days") > 0).orderBy(*order).limit(self._top)
+        draft.replace(self.result_table, number_lines(leaders, *order))
+        self._ranked_version = draft.version
+
+    def _contenders(self, draft: Draft, revised: DataFrame) -> DataFrame:
+        """The totals of the registered numbers that may be on the new board."""
+        if self._ranked_version == draft.version - 1:
+            board = draft.read(self.result_table).drop("row_no")
+            before = board.select("nip", F.col("late_minutes").alias("before"))
+            if revised.join(before, "nip").where(F.col("late_minutes") < F.col("before")).isEmpty():
+                registered = prefilter(self._registered, revised, ["nip"])
+                unrevised = board.join(revised, "nip", "left_anti")
+                return revised.join(registered, "nip").unionByName(unrevised)
+        return draft.read(_LATE_TOTALS).join(self._registered, "nip")
 
 
 class EmployeeStatus(FeedJob):
     """Keeps each number's latest status and current run of absences, with an alert on long runs.
 
     A late correction can join or split a run anywhere in the past. So each number's days are summed
-    up per month: a batch redoes only the months it touches, and the status follows from the months.
+    up per month: a batch redoes only the numbers and months that it touches, and the status of
+    those numbers follows from their months.
     """
 
     result_table = "employee_status"
@@ -59,6 +85,9 @@ class EmployeeStatus(FeedJob):
         super().__init__(store)
         self._alert_after = alert_after
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select("src_ord", *DAY_KEY, "status_absen")
+
     def update(self, draft: Draft, batch: DataFrame) -> None:
         months = months_of(batch)
         changes = post_records(draft, batch, ["status_absen"], months)
@@ -66,7 +95,8 @@ class EmployeeStatus(FeedJob):
         touched = changes.select("nip", month_start()).distinct()
 
         entries = draft.read(LEDGER, months).withColumn("month_start", month_start())
-        days = latest_per(entries.join(touched, period), [*DAY_KEY, "month_start"]).select(
+        entries = prefilter(entries, touched, period).join(touched, period)
+        days = latest_per(entries, [*DAY_KEY, "month_start"]).select(
             *period,
             F.col("tanggal").alias("last_day"),
             F.col("status_absen").alias("last_status"),
@@ -74,13 +104,13 @@ class EmployeeStatus(FeedJob):
             (~has_status(ABSENT)).alias("interrupted"),
         )
         redone = _summarise(days, *period)
-        draft.create("status_months", redone.schema)
-        unchanged = draft.read("status_months", months).join(touched, period, "left_anti")
-        draft.replace_months("status_months", unchanged.unionByName(redone), F.col("month_start"))
+        draft.create_revised(_STATUS_MONTHS, redone.schema, period)
+        numbers = draft.revise(_STATUS_MONTHS, redone).select("nip")
 
-        status = _summarise(draft.read("status_months"), "nip").drop("interrupted")
-        alert = F.col("absent_run") >= self._alert_after
-        draft.replace(self.result_table, status.withColumn("alert", alert))
+        status = _summarise(draft.read_matching(_STATUS_MONTHS, numbers), "nip").drop("interrupted")
+        status = status.withColumn("alert", F.col("absent_run") >= self._alert_after)
+        draft.create_revised(self.result_table, status.schema, ["nip"])
+        draft.revise(self.result_table, status)
 
 
 def _summarise(periods: DataFrame, *keys: str) -> DataFrame:
@@ -104,15 +134,25 @@ def _summarise(periods: DataFrame, *keys: str) -> DataFrame:
 
 
 def run_stream_late_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    prune: bool = False,
 ) -> DataFrame:
     """Stream the raw records into a live top 20 of latecomers."""
-    job = LateLeaderboard(TableStore(spark, output_dir), read_raw(spark, data_dir).employees)
-    return job.catch_up(read_feed(spark, data_dir))
+    employees = read_raw(spark, data_dir).employees
+    job = LateLeaderboard(TableStore(spark, output_dir, prune=prune), employees)
+    return job.catch_up(read_feed(spark, data_dir, maxBytesPerTrigger=batch_bytes))
 
 
 def run_stream_employee_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    prune: bool = False,
 ) -> DataFrame:
     """Stream the raw records into each number's latest status and current run of absences."""
-    return EmployeeStatus(TableStore(spark, output_dir)).catch_up(read_feed(spark, data_dir))
+    job = EmployeeStatus(TableStore(spark, output_dir, prune=prune))
+    return job.catch_up(read_feed(spark, data_dir, maxBytesPerTrigger=batch_bytes))

@@ -20,18 +20,19 @@ from rollcall.schemas import (
 from rollcall.session import in_parallel
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
-from rollcall.star.dimensions import build_dimensions, dated_records
+from rollcall.star.dimensions import build_dimension, dated_records
 from rollcall.star.facts import ASSIGNMENT_KEYS, resolve_assignment
 from rollcall.star.reconciliation import REJECTED, MatchCounts
-from rollcall.streaming.job import FeedJob, read_feed
+from rollcall.streaming.job import BATCH_BYTES, FeedJob, read_feed
 
 # Where records without a valid date are filed, so that their resends are looked for there too.
 _UNDATED_MONTH = date(1970, 1, 1)
 
 
 def static_dimensions(raw: RawRecords) -> Star:
-    """The employees, shifts and departments for a stream, built once before its first batch."""
-    return Star(build_dimensions(raw, [EMPLOYEES, SHIFTS, DEPARTMENTS]))
+    """The employees, shifts and departments for a stream, stored once before its first batch."""
+    lists = EMPLOYEES, SHIFTS, DEPARTMENTS
+    return Star({table: materialize(build_dimension(raw, table)) for table in lists})
 
 
 class FactIngest(FeedJob):
@@ -51,7 +52,7 @@ class FactIngest(FeedJob):
         facts = dated_records(resolve_assignment(batch, self._dimensions))
         facts = facts.select("src_ord", *ASSIGNMENT_KEYS, "tanggal", *MEASURE_COLUMNS)
         new_rows = {self.result_table: facts, REJECTED: self._matches.rejected(batch)}
-        in_parallel(self.store.spark, lambda name: draft.append(name, new_rows[name]), [*new_rows])
+        in_parallel(self.store.spark, lambda name: _file(draft, name, new_rows[name]), [*new_rows])
 
 
 class DropResends(FeedJob):
@@ -72,22 +73,36 @@ class DropResends(FeedJob):
         arrived = batch.groupBy(record).agg(F.min("src_ord").alias("src_ord"))
         seen = prefilter(stored, batch, RECORD_COLUMNS).select(record)
         new = arrived.join(seen, "record", "left_anti")
-        month = F.coalesce(month_start(valid_date("tanggal")), date_literal(_UNDATED_MONTH))
-        draft.append(self.result_table, new.select("record.*", "src_ord"), month)
-        draft.compact(self.result_table, month)
+        _file(draft, self.result_table, new.select("record.*", "src_ord"))
+
+
+def _file(draft: Draft, table: str, rows: DataFrame) -> None:
+    """Append rows under their month, and merge the folders of a month that has many."""
+    month = F.coalesce(month_start(valid_date("tanggal")), date_literal(_UNDATED_MONTH))
+    draft.append(table, rows, month)
+    draft.compact(table, month)
 
 
 def run_stream_fact_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    prune: bool = False,
 ) -> DataFrame:
     """Stream the raw records into a fact table, each exactly once."""
     dimensions = static_dimensions(read_raw(spark, data_dir))
-    job = FactIngest(TableStore(spark, output_dir), dimensions)
-    return job.catch_up(read_feed(spark, data_dir))
+    job = FactIngest(TableStore(spark, output_dir, prune=prune), dimensions)
+    return job.catch_up(read_feed(spark, data_dir, maxBytesPerTrigger=batch_bytes))
 
 
 def run_stream_drop_resends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    prune: bool = False,
 ) -> DataFrame:
     """Stream the raw records into a table that keeps one copy of whatever was sent again."""
-    return DropResends(TableStore(spark, output_dir)).catch_up(read_feed(spark, data_dir))
+    job = DropResends(TableStore(spark, output_dir, prune=prune))
+    return job.catch_up(read_feed(spark, data_dir, maxBytesPerTrigger=batch_bytes))

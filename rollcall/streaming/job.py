@@ -1,5 +1,6 @@
 """The attendance feed as a stream, and the frame that applies each of its batches exactly once."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.frames import small_frame
 from rollcall.schemas import RAW_ATTENDANCE
-from rollcall.sources.files import FORMAT_OPTIONS
+from rollcall.sources.files import FORMAT_OPTIONS, Folder
+from rollcall.sources.scratch import staged
 from rollcall.sources.store import Draft, Snapshot, TableStore
 from rollcall.sources.tables import format_of
 
+# A failure repeats one batch, so a long backlog is worked off in parts of this many input bytes.
+BATCH_BYTES = 64 * 1024**3
+
 
 def read_feed(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Stream the raw attendance table of an input folder, picking up its files as they arrive.
@@ -24,11 +29,17 @@ def read_feed(spark: SparkSession, folder: str, **options: str | int) -> DataFra
     return reader.schema(RAW_ATTENDANCE.ddl).load(pattern)
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint is not the one with which its stored tables were written."""
+
+
 class FeedJob(ABC):
     """Keeps tables in a store of its own up to date with the feed.
 
     A batch's writes and its number are published together. So when Spark repeats a batch after a
-    failure, either nothing of the first attempt is visible or the batch is skipped.
+    failure, either nothing of the first attempt is visible or the batch is skipped. Batch numbers
+    mean something only within one checkpoint: a job whose checkpoint is lost, replaced or from
+    another time than its tables raises `CheckpointMismatch` rather than lose or repeat records.
     """
 
     result_table: str
@@ -36,8 +47,8 @@ class FeedJob(ABC):
 
     def __init__(self, store: TableStore):
         self.store = store
-        self._mark = f"last batch of {self.result_table}"
-        if store.current().marks.keys() - {self._mark}:
+        self._checkpoint = f"{store.root}/_stream"
+        if any(mark.split()[0] != self.result_table for mark in store.current().marks):
             raise ValueError(f"{store.root} belongs to another job; a stream needs its own folder")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -50,8 +61,9 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start, or go on from where the job stopped. `trigger` is as in `writeStream.trigger`."""
+        self._own_mark(self.store.current())
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", f"{self.store.root}/_stream")
+        writer = writer.option("checkpointLocation", self._checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.apply).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -64,14 +76,30 @@ class FeedJob(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         draft = self.store.draft()
-        if batch_id <= draft.marks.get(self._mark, -1):
+        mark = self._own_mark(draft)
+        last = draft.marks.get(mark, -1)
+        if batch_id == last:
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        self.update(draft, batch)
-        draft.marks[self._mark] = batch_id
+        if batch_id != last + 1:
+            raise CheckpointMismatch(f"Batch {batch_id} cannot follow {last} in {self.store.root}")
+        with staged(batch) as rows:
+            self.update(draft, rows)
+        draft.marks[mark] = batch_id
         draft.publish()
 
+    def _own_mark(self, stored: Snapshot) -> str:
+        """The name under which the last batch of this job's present checkpoint is noted."""
+        checkpoint = Folder(self.store.spark, self._checkpoint)
+        metadata = checkpoint.read_text("metadata") if checkpoint.exists("metadata") else "{}"
+        mark = f"{self.result_table} of query {json.loads(metadata).get('id')}"
+        if stored.marks.keys() - {mark}:
+            raise CheckpointMismatch(
+                f"{self._checkpoint} did not write these tables; restore it, or use a new folder"
+            )
+        return mark
+
     def _publish_empty_tables(self) -> Snapshot:
         draft = self.store.draft()
         self.update(draft, self.prepare(small_frame(self.store.spark, [], RAW_ATTENDANCE.ddl)))

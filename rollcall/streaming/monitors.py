@@ -12,7 +12,7 @@ from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
 from rollcall.star.dimensions import dated_records
 from rollcall.star.reconciliation import MatchCounts
-from rollcall.streaming.job import FeedJob, read_feed
+from rollcall.streaming.job import BATCH_BYTES, FeedJob, read_feed
 
 _STATE_PARTITIONS = 16
 
@@ -29,6 +29,9 @@ class DailyAttendance(FeedJob):
         super().__init__(store)
         self._matches = matches
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.drop("waktu_masuk", "waktu_keluar", "received_at")
+
     def update(self, draft: Draft, batch: DataFrame) -> None:
         counted = self._matches.by_department(batch)
         deltas = dated_records(weighted_totals(counted, ["tanggal", "departemen"], "facts"))
@@ -79,16 +82,25 @@ class ArrivalMonitor(FeedJob):
 
 
 def run_stream_daily_attendance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    prune: bool = False,
 ) -> DataFrame:
     """Stream the raw records into an always current report per day and department."""
     matches = MatchCounts.of_lists(read_raw(spark, data_dir))
-    job = DailyAttendance(TableStore(spark, output_dir), matches)
-    return job.catch_up(read_feed(spark, data_dir))
+    job = DailyAttendance(TableStore(spark, output_dir, prune=prune), matches)
+    return job.catch_up(read_feed(spark, data_dir, maxBytesPerTrigger=batch_bytes))
 
 
 def run_stream_arrival_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    prune: bool = False,
 ) -> DataFrame:
     """Stream the raw records into hourly counts of volume, bad dates and delays."""
-    return ArrivalMonitor(TableStore(spark, output_dir)).catch_up(read_feed(spark, data_dir))
+    job = ArrivalMonitor(TableStore(spark, output_dir, prune=prune))
+    return job.catch_up(read_feed(spark, data_dir, maxBytesPerTrigger=batch_bytes))

@@ -1,18 +1,19 @@
 """Streams end up right whatever the order of arrival, the batches, the stops and the crashes."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 
 from rollcall.schemas import RAW_ATTENDANCE
-from rollcall.sources.store import Draft
+from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
 from rollcall.star.reconciliation import REJECTED, MatchCounts, rejected_attendance
 from rollcall.streaming import sql
-from rollcall.streaming.employees import EmployeeStatus, LateLeaderboard
+from rollcall.streaming.employees import EmployeeStatus, LateLeaderboard, run_stream_employee_status
 from rollcall.streaming.ingest import DropResends, FactIngest, static_dimensions
-from rollcall.streaming.job import read_feed
+from rollcall.streaming.job import CheckpointMismatch, read_feed
 from rollcall.streaming.monitors import ArrivalMonitor, DailyAttendance
 from tests.data import write_table
 from tests.support import assert_matches_sql, bag_of, rows_of, run_sql
@@ -120,6 +121,46 @@ def test_two_streams_cannot_share_a_folder(store, feed):
         ArrivalMonitor(store)
 
 
+def test_tables_restored_without_their_checkpoint_are_refused(spark, store, feed, tmp_path):
+    feed.deliver([(1, "E1", "2025-01-31")])
+    DropResends(store).catch_up(feed.stream)
+    feed.deliver([(2, "E2", "2025-01-31")])
+    shutil.copytree(store.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(CheckpointMismatch, match="did not write these tables"):
+        DropResends(TableStore(spark, str(tmp_path / "restored"))).catch_up(feed.stream)
+
+
+def test_tables_older_than_their_checkpoint_are_refused(spark, store, feed, tmp_path):
+    feed.deliver([(1, "E1", "2025-01-31")])
+    DropResends(store).catch_up(feed.stream)
+    feed.deliver([(2, "E2", "2025-01-31")])
+    shutil.copytree(f"{store.root}/_stream", tmp_path / "restored" / "_stream")
+    with pytest.raises(Exception, match="Batch 1 cannot follow -1"):
+        DropResends(TableStore(spark, str(tmp_path / "restored"))).catch_up(feed.stream)
+
+
+def test_small_batches_drain_the_feed_and_write_only_their_numbers(spark, store, feed, tmp_path):
+    feed.deliver([(n, f"E{n}", "2025-01-31") for n in range(50)])
+    run_stream_employee_status(spark, str(tmp_path / "feed"), store.root)
+    feed.deliver([(60, "E1", "2025-01-30")])
+    feed.deliver([(61, "E2", "2025-02-03")])
+    status = run_stream_employee_status(spark, str(tmp_path / "feed"), store.root, batch_bytes=1)
+    assert (status.count(), store.current().version) == (50, 3)
+    written = store.current().paths(EmployeeStatus.result_table)
+    assert [spark.read.parquet(folder).count() for folder in written] == [50, 1, 1]
+
+
+def test_a_leader_who_falls_back_makes_room_for_one_not_in_the_batch(spark, store, feed):
+    def board_after(*records):
+        feed.deliver((n, nip, "2025-01-31", "DAY", "", "", "", late) for n, nip, late in records)
+        return rows_of(job.catch_up(feed.stream).select("nip", "late_minutes"))
+
+    job = LateLeaderboard(store, spark.range(4).selectExpr("'E' || id as nip"), top=2)
+    assert board_after((1, "E1", 30), (2, "E2", 20), (3, "E3", 10)) == [("E1", 30), ("E2", 20)]
+    assert board_after((4, "E3", 25), (5, "GUEST", 99)) == [("E1", 30), ("E3", 25)]
+    assert board_after((6, "E1", 0)) == [("E3", 25), ("E2", 20)]
+
+
 def test_a_late_correction_joins_two_runs_of_absence_while_the_stream_runs(store, feed):
     def status_after(*records):
         feed.deliver((n, "E1", day, "DAY", status) for n, day, status in records)
