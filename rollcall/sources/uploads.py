@@ -4,13 +4,17 @@ The parsers take lines, as in `RAW_UPLOADS`, and add `accepted` and the eight re
 are all null on a malformed line. Text is taken as written; only the two minute fields are checked.
 """
 
+import json
+import re
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schemas import RAW_UPLOADS, RECORD_COLUMNS, RECORD_FIELDS, Table
 from rollcall.sources.files import Folder
+from rollcall.sources.scratch import staged
 from rollcall.sources.store import TableStore
 from rollcall.sources.tables import read_table
 
@@ -30,6 +34,9 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# Spark's parser refuses numbers, names and nesting beyond a size. No shorter line can reach it.
+_JSON_LIMITS_START = 990
+_JSON_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', re.DOTALL)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,35 +77,26 @@ def parse_json_lines(uploads: DataFrame) -> DataFrame:
 
     A line must be exactly one JSON object. Missing members are null and others are ignored.
     """
-    # Spark stops reading at the end of the first object and would overlook whatever follows. So the
-    # line is parsed as the middle of a list, between two seals that its own text cannot imitate.
-    seal = F.xxhash64("line_text").cast("string")
-    sealed = F.format_string(_SEALED_LINE, seal, "line_text")
-    schema = f"list array<struct<{_RECORD.ddl}>>, malformed string"
-    items = F.col("parsed.list")
-    parsed = (
-        _lines(uploads, ".jsonl")
-        .withColumn("parsed", F.from_json(sealed, schema, _JSON_OPTIONS))
-        .withColumn("record", F.get(items, 1))
-    )
-    intact = (F.get(items, 0)["nip"] == seal) & (F.get(items, 2)["nip"] == seal)
-    return _with_fields(parsed, intact & F.isnotnull("record") & F.isnull("parsed.malformed"))
+    line = F.col("line_text")
+    first_try = _with_json_record(_lines(uploads, ".jsonl"), line, "record")
+    may_be_too_large = F.isnull("record") & (F.octet_length(line) > _JSON_LIMITS_START)
+    retried = first_try.withColumn("slim", _declared_members(F.when(may_be_too_large, line)))
+    parsed = _with_json_record(retried, F.col("slim"), "late_record")
+    record = F.coalesce("record", "late_record")
+    return _with_fields(parsed.withColumn("record", record), F.isnotnull("record"))
 
 
 def ingest(
     uploads: DataFrame, parse: Callable[[DataFrame], DataFrame], store: TableStore
 ) -> DataFrame:
     """Publish accepted lines as typed records and the others as text; return both as read back."""
-    lines = parse(uploads).persist()
-    try:
+    with staged(parse(uploads), partition_by="accepted") as lines:
         stored = store.publish(
             {
                 ACCEPTED: lines.where("accepted").select("line_id", "file_name", *RECORD_COLUMNS),
                 QUARANTINED: lines.where("not accepted").select(*RAW_UPLOADS.columns),
             }
         )
-    finally:
-        lines.unpersist()
     accepted = stored.read(ACCEPTED).withColumn("accepted", F.lit(True))
     rejected = stored.read(QUARANTINED).withColumn("accepted", F.lit(False))
     return accepted.unionByName(rejected, allowMissingColumns=True).select(
@@ -110,6 +108,60 @@ def _lines(uploads: DataFrame, extension: str) -> DataFrame:
     return uploads.where(F.col("file_name").endswith(extension) & (F.col("line_text") != ""))
 
 
+def _with_json_record(lines: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the record that a text holds; null unless it is one object of the declared types."""
+    # Spark stops reading at the end of the first object and would overlook whatever follows. So the
+    # line is parsed as the middle of a list, between two seals that its own text cannot imitate.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.when(text.isNotNull(), F.format_string(_SEALED_LINE, seal, text))
+    schema = f"list array<struct<{_RECORD.ddl}>>, malformed string"
+    items = F.col("parsed.list")
+    intact = (F.get(items, 0)["nip"] == seal) & (F.get(items, 2)["nip"] == seal)
+    # Spark would copy a plain expression into every use, and parse the line each time.
+    parsed_once = F.explode(F.array(F.from_json(sealed, schema, _JSON_OPTIONS)))
+    record = F.when(intact & F.isnull("parsed.malformed"), F.get(items, 1))
+    return lines.withColumn("parsed", parsed_once).withColumn(name, record).drop("parsed")
+
+
+def _declared_members(line: Column) -> Column:
+    """A JSON object cut down to the record's members, however large or deep the others are."""
+
+    def load(text: str) -> object:
+        # Any number but a short integer is as good as another here: no member may hold one.
+        return json.loads(
+            text,
+            parse_int=lambda digits: int(digits) if len(digits) < 20 else 0.5,
+            parse_float=lambda _: 0.5,
+            parse_constant=int,
+        )
+
+    def cut_down(text: str) -> str | None:
+        # Each nested value is checked by itself and then emptied, so that nothing recurses.
+        unfinished: list[list[str]] = [[]]
+        try:
+            for token in _JSON_TOKEN.findall(text):
+                if token in ("[", "{"):
+                    unfinished.append([])
+                unfinished[-1].append(token)
+                if token in ("]", "}") and len(unfinished) > 2:
+                    load("".join(unfinished.pop()))
+                    unfinished[-1].append("[]")
+            members = load("".join(map("".join, unfinished))) if len(unfinished) == 2 else None
+        except ValueError:
+            return None
+        if isinstance(members, dict):
+            return json.dumps({name: members.get(name) for name in RECORD_COLUMNS})
+        return None
+
+    @F.arrow_udf("string")
+    def cut_down_all(lines: pa.Array) -> pa.Array:
+        if lines.null_count == len(lines):
+            return lines
+        return pa.array([text and cut_down(text) for text in lines.to_pylist()], pa.string())
+
+    return cut_down_all(line)
+
+
 def _unquoted(cell: Column) -> Column:
     inside = cell.substr(F.lit(2), F.char_length(cell) - 2)
     text = F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -114,6 +114,19 @@ def test_sample_and_empty_uploads(spark, sample_dir, empty_dir, extension, job,
     assert job(spark, empty_dir).isEmpty()
 
 
+def test_extra_members_may_be_of_any_size_but_must_be_well_formed(spark):
+    def nested(depth: int, core: str = "1") -> str:
+        return '"x": ' + '[{"a]": ' * depth + core + "}]" * depth
+
+    sound = ['"x": ' + "9" * 1200, f'"{"n" * 60_000}": 1', nested(499), nested(20_000)]
+    broken = [nested(600, "01"), nested(600, "NaN"), nested(600)[:-1], nested(600) + "}{"]
+    broken += ['"lembur_menit": ' + "9" * 1200, f'{sound[0]}, "lembur_menit": 5.0']
+    texts = [f'{{"nip": "\\u00e9", {extra}, "terlambat_menit": 7}}' for extra in sound + broken]
+    lines = small_frame(spark, [(n, "a.jsonl", t) for n, t in enumerate(texts)], RAW_UPLOADS.ddl)
+    parsed = uploads.parse_json_lines(lines).select("accepted", "nip", "terlambat_menit")
+    assert rows_of(parsed) == [(True, "é", 7)] * 4 + [(False, None, None)] * 6
+
+
 def test_uploaded_files_are_read_line_by_line(spark, tmp_path):
     (tmp_path / "raw_uploads").mkdir()
     lines = HEADER, CSV_LINES[0], 'stray"quote,,,,,,,'
