@@ -1,11 +1,12 @@
 """A forecast of each department's daily turnout: its usual weekday level times company growth.
 
-Levels are medians, so a holiday or a day of backlogged records doesn't echo through the forecast.
+Both are learnt from all earlier days, the recent ones weighing more. Both are medians, so a holiday
+or a day of backlogged records doesn't echo through the forecast.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import date_literal
@@ -18,31 +19,38 @@ from rollcall.star.joins import department_name, totals_by
 FORECAST_START = date(2024, 9, 1)
 FORECAST_DAYS = 30
 
-# Levels come from the last span of this many days, and growth from comparing the one before.
-_SPAN_DAYS = 28
-# A larger change from span to span is an opening or a closure rather than a trend.
-_LEAST_GROWTH, _MOST_GROWTH = 0.9, 1.1
+# Growth is harder to see than a level, so it is judged over this many times as long.
+_GROWTH_MEMORY = 4
 
 
 def headcount_forecast(
-    star: Star, start: date = FORECAST_START, days: int = FORECAST_DAYS
+    star: Star,
+    start: date = FORECAST_START,
+    days: int = FORECAST_DAYS,
+    half_life: float = 14,
+    damping: float = 0.9,
 ) -> DataFrame:
-    """Forecast and actual turnout on `days` days from `start`, learned from earlier days only."""
+    """Forecast and actual turnout on `days` days from `start`, learned from earlier days only.
+
+    A day's weight halves with every `half_life` days of age. Each week ahead keeps the share
+    `damping`, which must be below 1, of the growth of the week before.
+    """
     day, actual = F.col("day"), F.col("actual")
     turnout = materialize(_turnout(star, start, days))
-    levels = (
-        turnout.where(day < 0)
-        .groupBy("departemen", "weekday")
-        .agg(
-            F.median(F.when(day >= -_SPAN_DAYS, actual)).alias("level"),
-            F.median(F.when(day < -_SPAN_DAYS, actual)).alias("earlier_level"),
-        )
-    )
-    change = F.coalesce(F.try_divide(F.sum("level"), F.sum("earlier_level")), F.lit(1.0))
-    plausible = F.least(F.greatest(change, F.lit(_LEAST_GROWTH)), F.lit(_MOST_GROWTH))
-    growth = levels.agg(plausible).scalar()
-    # A level describes the middle of its span, half a span before the forecast starts.
-    forecast = F.zeroifnull("level") * F.pow(growth, day / _SPAN_DAYS + 0.5)
+    past = turnout.where(day < 0)
+    levels = _weighted_median(past, ["departemen", "weekday"], actual, 2 ** (day / half_life))
+
+    company = past.groupBy("weekday", "day").agg(F.sum(actual).alias("actual"))
+    week_before = F.lag(actual).over(Window.partitionBy("weekday").orderBy(day))
+    pairs = company.withColumn("before", week_before).where(F.least(actual, "before") > 0)
+    weight = F.least(actual, "before") * 2 ** (day / (_GROWTH_MEMORY * half_life))
+    by_weekday = _weighted_median(pairs, ["weekday"], F.ln(actual / F.col("before")), weight)
+    mean = F.try_divide(F.sum(F.col("median") * F.col("weight")), F.sum("weight"))
+    growth = by_weekday.agg(F.zeroifnull(mean)).scalar()
+
+    # A level describes the time one half-life before the forecast starts.
+    weeks = (1 - damping ** ((day + half_life) / 7)) / (1 - damping)
+    forecast = F.zeroifnull("median") * F.exp(growth * weeks)
     return (
         turnout.where(day >= 0)
         .join(levels, ["departemen", "weekday"], "left")
@@ -55,11 +63,23 @@ def headcount_forecast(
     )
 
 
+def _weighted_median(rows: DataFrame, keys: list[str], value: Column, weight: Column) -> DataFrame:
+    """The `median` and total `weight` of each group. The calendar bounds a group's rows."""
+    group = Window.partitionBy(*keys)
+    sums = {"up_to": F.sum(weight).over(group.orderBy(value)), "weight": F.sum(weight).over(group)}
+    return (
+        rows.withColumns(sums)
+        .where(F.col("up_to") >= F.col("weight") / 2)
+        .groupBy(*keys)
+        .agg(F.min(value).alias("median"), F.max("weight").alias("weight"))
+    )
+
+
 def _turnout(star: Star, start: date, days: int) -> DataFrame:
     """Turnout by `day` after `start`, zeros included, for the departments that had any before."""
     day = F.datediff("tanggal", date_literal(start)).alias("day")
     counts = F.map_from_entries(F.collect_list(F.struct("day", present_count())))
-    timeline = F.sequence(F.greatest("first_day", F.lit(-2 * _SPAN_DAYS)), F.lit(days - 1))
+    timeline = F.sequence("first_day", F.lit(days - 1))
     return (
         totals_by(star, [DATES, DEPARTMENTS], [department_name(), day])
         .where(present_count() > 0)

@@ -11,6 +11,7 @@ from rollcall.functions.sql import DEPARTMENT_FACTS, PRESENT
 from rollcall.models import forecast, predictions, segments, shift_effects
 from rollcall.models.credibility import CredibilityModel
 from rollcall.operators.frames import small_frame
+from rollcall.sources.tables import read_star
 from tests.data import awkward_tables, date_row, write_input_folder
 from tests.support import rows_of, run_sql
 
@@ -120,6 +121,19 @@ class TestForecast:
         assert result.actual.sum() == sum(day.weekday() for day in days[70:])
         assert result.forecast.to_numpy() == pytest.approx(result.actual.to_numpy())
 
+    def test_old_days_count_as_far_as_their_weight_goes(self, spark, tmp_path):
+        days = [forecast.FORECAST_START + timedelta(offset) for offset in range(-364, 0)]
+        visits = [n for n in range(len(days)) for _ in range(5 if n < 280 else 2)]
+        folder = write_input_folder(
+            tmp_path,
+            wh_waktu=[date_row(n, day) for n, day in enumerate(days)],
+            wh_departemen=[(1, "SHRUNK", "A")],
+            wh_absensi=[(n, 1, day, 1, 1, "Hadir") for n, day in enumerate(visits)],
+        )
+        for half_life, level in [(14, 2), (1000, 5)]:
+            result = forecast.headcount_forecast(read_star(spark, folder), half_life=half_life)
+            assert {row.forecast for row in result.collect()} == {level}
+
     def test_no_history_gives_no_rows(self, spark, empty_dir):
         assert forecast.run_headcount_forecast(spark, empty_dir).isEmpty()
 
