@@ -9,6 +9,7 @@ from rollcall.functions.ratios import percentage
 from rollcall.functions.status import ABSENT, LATE, has_status
 from rollcall.operators.ranking import top_per
 from rollcall.schemas import Star
+from rollcall.sources.scratch import materialize
 from rollcall.sources.tables import read_star
 from rollcall.star.joins import department_name, employee_days, facts_with
 
@@ -18,10 +19,12 @@ def top_late_per_department(star: Star, top: int = 20) -> DataFrame:
     group = ["departemen", "month_start"]
     facts = facts_with(star, dates=[month_start()], departments=[department_name()])
     late = facts.where(F.col("terlambat_menit") > 0)
-    employees = late.groupBy(*group, "id_karyawan").agg(
-        F.count("*").alias("late_facts"), F.sum("terlambat_menit").alias("late_minutes")
+    employees = materialize(
+        late.groupBy(*group, "id_karyawan").agg(
+            F.count("*").alias("late_facts"), F.sum("terlambat_menit").alias("late_minutes")
+        )
     )
-    totals = late.groupBy(*group).agg(F.sum("terlambat_menit").alias("group_minutes"))
+    totals = employees.groupBy(*group).agg(F.sum("late_minutes").alias("group_minutes"))
     return (
         top_per(employees, group, [F.desc("late_minutes"), "id_karyawan"], top, "row_no")
         .join(totals, group)
