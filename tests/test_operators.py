@@ -1,7 +1,11 @@
 """The general operators, against plain joins and brute force, with hot keys and odd rows."""
 
 import random
+import subprocess
+import sys
 from itertools import product
+from pathlib import Path
+from textwrap import dedent
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +72,22 @@ class TestLookupInALargeTable:
             lookup(skewed, table, "key", "full")
 
 
+def test_the_search_for_hot_keys_returns_only_those_from_the_executors():
+    # The limit on results can be set only before a session starts, hence the second process.
+    script = """
+        from rollcall.operators.joins import _hot_keys
+        from rollcall.session import build_session
+
+        settings = {"spark.driver.maxResultSize": "1m", "spark.sql.shuffle.partitions": "4000"}
+        spark = build_session("hot keys", {"spark.master": "local[4]", **settings})
+        rows = spark.range(30_000_000).selectExpr("if(id % 3 = 0, -1, id) as key")
+        [hot] = _hot_keys(rows, ["key"]).collect()
+        assert 20_000 < hot["_slices"] < 23_000
+    """
+    command = [sys.executable, "-c", dedent(script)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+
 def test_as_of_lookup_finds_the_version_in_force(spark, skewed, configure):
     versions = [("hot", 10, "a"), ("hot", 30, None), ("hot", 31, "c"), ("7", 7, "d")]
     versions += [(None, 0, "no key"), ("hot", None, "no start"), ("unused", 0, "e")]
