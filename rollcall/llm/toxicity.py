@@ -9,7 +9,7 @@ by some sentence in it, without blaming any sentence of a clean one. Only the te
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import filterfalse
+from itertools import chain, compress, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -202,22 +202,29 @@ def _promising_cues(
     Evidence is a log-likelihood ratio. Occurrences are pairs of a word's and a cue's number.
     """
     distinct, codes = sentences.words.dictionary
-    numbers: dict[str, int] = {}
-    cue_lists = [[numbers.setdefault(c, len(numbers)) for c in _cues_of(word)] for word in distinct]
-    owners = np.repeat(np.arange(len(distinct)), [len(cues) for cues in cue_lists])
-    cues = np.fromiter((cue for each in cue_lists for cue in each), np.int64, len(owners))
-
     # The copies of a sentence together count once, or a much-copied text would taint its words.
     _, same, copies = np.unique(
         sentences.total(sentences.words.hashes()), return_inverse=True, return_counts=True
     )
+    in_toxic, in_clean = (
+        np.bincount(codes, np.repeat(side[sentences.text] / copies[same], sentences.sizes))
+        for side in (labels, 1 - labels)
+    )
 
-    def occurrences(per_sentence: np.ndarray) -> np.ndarray:
-        per_word = np.repeat(per_sentence / copies[same], sentences.sizes)
-        return np.bincount(cues, np.bincount(codes, per_word)[owners], len(numbers)) + 1e-9
+    # Only a cue of some word in a toxic document can lean that way.
+    names = list(dict.fromkeys(chain.from_iterable(map(_cues_of, compress(distinct, in_toxic)))))
+    numbers = {name: number for number, name in enumerate(names)}
+    pairs = (
+        (owner, numbers[cue])
+        for owner, word in enumerate(distinct)
+        for cue in _cues_of(word)
+        if cue in numbers
+    )
+    owners, cues = np.fromiter(chain.from_iterable(pairs), np.int32).reshape(-1, 2).T
 
-    toxic, clean = occurrences(labels[sentences.text]), occurrences(1 - labels[sentences.text])
-    usual, share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), toxic / (toxic + clean)
+    toxic, clean = (np.bincount(cues, n[owners], len(names)) + 1e-9 for n in (in_toxic, in_clean))
+    usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    share = toxic / (toxic + clean)
     evidence = toxic * np.log(share / usual) + clean * np.log(clean / (toxic + clean) / (1 - usual))
     evidence[share < (1 + usual) / 2] = 0
     best = np.argsort(-evidence, kind="stable")[:_MOST_CUES]
@@ -230,5 +237,4 @@ def _promising_cues(
     words = np.flatnonzero(per_distinct[codes])
     counts = per_distinct[codes[words]]
     hits = renumbered[cues[wanted]][ranges(offsets_of(per_distinct)[codes[words]], counts)]
-    names = list(numbers)
     return [names[cue] for cue in best], evidence[best], np.repeat(words, counts), hits
