@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.counting import Counts, describe_distinct_texts
-from rollcall.llm.edits import Lines, within_distance
+from rollcall.llm.edits import Lines, probes, within_distance
 from rollcall.llm.expressions import let, positions, trim_line
 from rollcall.llm.tables import (
     ROW_KEY_BYTES,
@@ -145,22 +145,54 @@ def _near_copies(firsts: DataFrame, max_edits: int) -> DataFrame:
         return found
 
     # In a large family of near copies, nearly every line has found a match in its own slice. Only
-    # the rest go on to meet the other slices.
-    unmatched = crowded.join(found, "place", "left_anti")
-    sizes = materialize_alone(
-        crowded.where("indexed")
-        .select("key")
-        .distinct()
-        .join(unmatched.groupBy("key").agg(F.count("*").alias("askers")), "key")
+    # the rest go on asking, under finer keys, and meet every slice of these.
+    matched = found.distinct().withColumn("asks", F.lit(False))
+    finer = _rekeyed(crowded.join(matched, "place", "left").fillna(True, "asks"), max_edits)
+    sizes = (
+        finer.groupBy("key")
+        .agg(F.count("*"), F.count_if("asks"), F.bool_or("indexed"))
+        .toDF("key", "lines", "askers", "indexed")
+        .where(F.col("indexed") & (F.col("lines") > 1) & (F.col("askers") > 0))
     )
-    askers = lookup(unmatched, sizes, "key").withColumn("met", all_slices("lines"))
-    others = lookup(crowded, sizes, "key").withColumn("met", all_slices("askers"))
+    shared = materialize_alone(lookup(finer, materialize_alone(sizes.drop("indexed")), "key"))
+    askers = shared.where("asks").withColumn("met", all_slices("lines"))
+    others = shared.withColumn("met", all_slices("askers"))
     tiles = dealt(askers, True, slice_of("askers"), "met").union(
         dealt(others, False, "met", slice_of("lines"))
     )
     return found.union(settle(tiles))
 
 
+def _rekeyed(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """Key the lines of crowded buckets again, by segments of only the part in which they differ.
+
+    Such lines mostly fill one template, and a common head and tail add nothing to a distance.
+    """
+
+    def common_start(text: Column) -> Column:
+        same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), F.equal_null)
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    line, head = F.col("line"), F.col("head")
+    live = crowded.groupBy("key").agg((F.bool_or("indexed") & F.bool_or("asks")).alias("live"))
+    crowded = materialize_alone(lookup(crowded, materialize_alone(live.where("live")), "key"))
+    tail = F.least(common_start(F.reverse(line)), F.min(F.length(line)) - common_start(line))
+    frames = crowded.groupBy("key").agg(common_start(line).alias("head"), tail.alias("tail"))
+
+    shorter, segment, shift = (F.col("probe")[n] for n in range(3))
+    length = F.length(line) - head - F.col("tail") - shorter
+    start, end = ((n * length / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
+    content = F.substring(line, head + start + shift + 1, end - start)
+    own = (shorter == 0) & (shift == 0)
+    return (
+        lookup(crowded, materialize_alone(frames), "key")
+        .withColumn("probe", F.explode(F.lit(probes(max_edits).tolist())))
+        .where(length >= 0)
+        .withColumns({"key": F.xxhash64("key", length, segment, content), "indexed": own})
+        .select("key", "asks", *_TILE_COLUMNS)
+    )
+
+
 def _verify(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = (p for tile in sorted_groups(batches, "tile") for p in _matched(tile, max_edits))
     for some in batched(places, 10_000):

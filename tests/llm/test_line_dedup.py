@@ -83,6 +83,15 @@ def test_lines_go_exactly_as_by_brute_force(spark, monkeypatch, tolerance, slice
     assert sorted(rows_of(found)) == brute_force(rows, tolerance)
 
 
+def test_lines_that_fill_one_template_go_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SLICE_LINES", 4)
+    random = Random(4)
+    fillings = ("".join(random.choices("ab😀", k=random.randint(0, 14))) for _ in range(100))
+    rows = [(n, f"Made for the visitor {filling} just now.") for n, filling in enumerate(fillings)]
+    found = dedup_lines(documents(spark, rows)).select(*RESULT)
+    assert sorted(rows_of(found)) == brute_force(rows, Tolerance())
+
+
 def test_odd_rows_without_repeated_lines_are_left_alone(spark):
     docs = documents(spark, odd_rows())
     assert bag_of(drop_repeated_lines(docs)) == bag_of(docs)
