@@ -3,7 +3,8 @@
 Every node merges into the first-ranked node of its neighbourhood, and the step repeats on the graph
 that is left. Under a fresh pseudo-random ranking each step removes a constant share of the nodes,
 so even one long chain takes a logarithmic number of ever cheaper steps (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+"In-database connected component analysis", 2020). On every second step a node may not choose
+itself, which gathers all leaves of a hub at once instead of half of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,8 +48,9 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
     one, other = F.col("node"), F.col("other")
     better = F.when(rank(one) <= rank(other), one).otherwise(other)
+    offers = (one, other, other, one) if step % 2 else (one, better, other, better)
     return (
-        edges.select(F.explode(F.array(one, other)).alias("node"), better.alias("candidate"))
+        edges.select(F.stack(F.lit(2), *offers).alias("node", "candidate"))
         .groupBy("node")
         .agg(F.min_by("candidate", rank(F.col("candidate"))).alias("leader"))
     )
