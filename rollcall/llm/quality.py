@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.tables import LABELS, read_documents
-from rollcall.llm.tasks import offsets_of, ranges, small_slices, with_computed_columns
+from rollcall.llm.tasks import lists_of, offsets_of, ranges, small_slices, with_computed_columns
 from rollcall.llm.training import (
     SampleBound,
     Weights,
@@ -89,6 +89,10 @@ class Attention:
         self._pooled = bags.gather(np.add, self.shares[:, None] * self._encoded)
         self.scores = sigmoid(self._pooled @ weights["verdict"] + weights["verdict_bias"])
 
+    def passage_scores(self) -> np.ndarray:
+        """What each passage would score as a document of its own."""
+        return sigmoid(self._encoded @ self._weights["verdict"] + self._weights["verdict_bias"])
+
     def gradient(self, labels: np.ndarray) -> Weights:
         """The slope of the mean cross-entropy along every weight."""
         weights, bags, encoded = self._weights, self._bags, self._encoded
@@ -129,15 +133,23 @@ class QualityModel:
         # The last digits of a matrix product depend on which other rows it holds.
         return scores.round(9)
 
+    def explain(self, texts: pa.Array) -> pa.ListArray:
+        """The passages of each text, with the attention that each gets and its own score."""
+        bags = passages(texts)
+        shares, scores = 1 / bags.spread(bags.sizes), np.ones(len(bags.features))
+        if self.weights and len(scores):
+            attention = Attention(self.weights, bags.take(np.flatnonzero(bags.sizes)))
+            shares, scores = attention.shares, attention.passage_scores()
+        words = Words(texts)
+        fields = [*words.spans(*_cut(words)[1:]), shares.round(9), scores.round(9)]
+        weighed = pa.StructArray.from_arrays(fields, ["start", "end", "attention", "score"])
+        return lists_of(weighed, bags.sizes)
+
 
 def passages(texts: pa.Array | pa.ChunkedArray) -> Bags:
     """Cut each text into passages of equally many words, and describe what they are made of."""
     words = Words(texts)
-    sizes = -(-words.per_text // _PASSAGE_WORDS)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    rank = ranges(np.zeros_like(sizes), sizes)
-    first = words.first_word[text] + rank * words.per_text[text] // sizes[text]
-    word_counts = np.diff(first, append=len(words))
+    sizes, first, word_counts = _cut(words)
     byte_counts = words.ends[first + word_counts - 1] - words.starts[first]
     numbers = np.arange(len(first))
 
@@ -159,6 +171,15 @@ def passages(texts: pa.Array | pa.ChunkedArray) -> Bags:
     return Bags(np.hstack(features), sizes)
 
 
+def _cut(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many passages each text has, and each passage's first word and number of words."""
+    sizes = -(-words.per_text // _PASSAGE_WORDS)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    rank = ranges(np.zeros_like(sizes), sizes)
+    first = words.first_word[text] + rank * words.per_text[text] // sizes[text]
+    return sizes, first, np.diff(first, append=len(words))
+
+
 def initial_weights(features: int, random: np.random.Generator) -> Weights:
     def layer(*shape: int) -> np.ndarray:
         return random.normal(0, shape[0] ** -0.5, shape)
@@ -217,6 +238,19 @@ def score_quality(
     )
 
 
+def explain_quality(
+    docs: DataFrame, model: QualityModel, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The `keep` columns, by default all, and the `passages` from which the score of `text` comes.
+
+    Each has a `start` and exclusive `end` in code points, its share of the `attention`, and the
+    `score` that it would get alone. Null and wordless texts have none. Rows map one to one, and a
+    column that is already called `passages` goes.
+    """
+    schema = "passages array<struct<start: bigint, end: bigint, attention: double, score: double>>"
+    return with_computed_columns(docs, lambda texts: [model.explain(texts)], schema, keep)
+
+
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -68,18 +68,6 @@ class Sentences:
     def total(self, per_word: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_word, self.first_word)
 
-    def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the first to after the last word of the chosen sentences, in code points."""
-        words, first = self.words, self.first_word[chosen]
-        continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
-
-        def code_point(byte: np.ndarray) -> np.ndarray:
-            return byte - np.searchsorted(continuations, byte)
-
-        origin = code_point(words.text_starts[self.text[chosen]])
-        last = first + self.sizes[chosen] - 1
-        return code_point(words.starts[first]) - origin, code_point(words.ends[last]) - origin
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -100,9 +88,8 @@ class ToxicityModel:
         np.maximum.at(worst, sentences.text, chances)
         bar = np.where(scores >= threshold, worst.clip(max=threshold), np.inf)
         chosen = np.flatnonzero(chances >= bar[sentences.text])
-        found = pa.StructArray.from_arrays(
-            [*sentences.spans(chosen), chances[chosen]], ["start", "end", "score"]
-        )
+        spans = sentences.words.spans(sentences.first_word[chosen], sentences.sizes[chosen])
+        found = pa.StructArray.from_arrays([*spans, chances[chosen]], ["start", "end", "score"])
         per_text = np.bincount(sentences.text[chosen], minlength=len(texts))
         return [pa.array(scores, pa.float64()), lists_of(found, per_text)]
 

@@ -38,6 +38,17 @@ class Words:
         """For each byte of `data`, its entry in a table of 256."""
         return np.frombuffer(self.data.translate(table), np.uint8)
 
+    def spans(self, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of words start and end within their texts, in code points."""
+        continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) >> 6 == 0b10)
+
+        def code_point(byte: np.ndarray) -> np.ndarray:
+            return byte - np.searchsorted(continuations, byte)
+
+        text = np.searchsorted(self.first_word, first, side="right") - 1
+        origin, last = code_point(self.text_starts[text]), first + counts - 1
+        return code_point(self.starts[first]) - origin, code_point(self.ends[last]) - origin
+
     @cached_property
     def dictionary(self) -> tuple[list[bytes], np.ndarray]:
         """The distinct words, with A to Z in lower case, and each word's place among them."""

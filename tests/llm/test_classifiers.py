@@ -90,6 +90,25 @@ def test_quality_of_odd_rows(spark, quality_model):
     assert rows_of(kept) == [row for row, s in zip(rows_of(docs), scores, strict=True) if s >= 0.7]
 
 
+def test_weighed_passages_cover_the_text_and_add_up_to_its_score(spark, quality_model):
+    def log_odds(chance: float) -> float:
+        return np.log(chance / (1 - chance))
+
+    docs = documents(spark, [(1, with_junk(Random(5))), *odd_rows()])
+    scored = quality.score_quality(docs, quality_model)
+    rows = quality.explain_quality(scored, quality_model).collect()
+    for row in rows:
+        words = [word for p in row.passages for word in row.text[p.start : p.end].split()]
+        assert words == (row.text or "").split()
+        if words:
+            pooled = sum(p.attention * log_odds(p.score) for p in row.passages)
+            assert pooled == pytest.approx(log_odds(row.score), abs=1e-3)
+    decisive = max(rows[0].passages, key=lambda passage: passage.attention)
+    assert rows[0].text[decisive.start : decisive.end].count("$$$") == 63
+    for model in (quality_model, quality.QualityModel(None)):
+        assert model.explain(pa.array(["", " "])).to_pylist() == [[], []]
+
+
 def test_an_unseen_form_is_located_at_the_end_of_a_long_text(spark, toxicity_model):
     clean = "😀 " + prose(Random(4), 20_000)
     texts = [(1, clean), (2, f"{clean}\nÜnço GROBNAKISH mine! Kalo.")]
