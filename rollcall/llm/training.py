@@ -33,32 +33,46 @@ def labelled_sample(
 ) -> tuple[pa.ChunkedArray, np.ndarray]:
     """Distinct whole texts and their labels, drawn by hash so that storage order plays no part.
 
-    Null ids and labels, and empty texts, are left out. Labels that disagree are averaged.
+    Null ids and labels, and empty texts, are left out. Labels that disagree are averaged. The bound
+    also holds where one id stands for any number of different texts.
     """
-    drawn = (
+    labelled = materialize(
         labels.groupBy("doc_id")
         .agg(F.avg(F.col(label).cast("double")).alias("label"))
         .dropna()
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(bound.documents)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .withColumn("turn", F.xxhash64("doc_id"))
     )
     examples = materialize(
         docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(_earliest(labelled, bound.documents)), "doc_id")
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
         .withColumns({"turn": F.xxhash64("text"), "size": F.octet_length("text")})
         .where(F.col("size").between(1, bound.text_bytes))
     )
-    queue = examples.select("turn", "size").toArrow().sort_by("turn")
-    too_late = queue["turn"].to_numpy()[np.cumsum(queue["size"].to_numpy()) > bound.text_bytes]
-    if len(too_late):
-        examples = examples.where(F.col("turn") < int(too_late[0]))
-    sample = examples.toArrow().sort_by("turn")
+    queue = _earliest(examples.select("turn", "size"), bound.documents).toArrow()
+    in_time = queue["turn"].to_numpy()[np.cumsum(queue["size"].to_numpy()) <= bound.text_bytes]
+    drawn = F.col("turn") <= int(in_time[-1]) if len(in_time) else F.lit(False)
+    sample = examples.where(drawn).toArrow().sort_by("turn")
     return sample["text"], sample["label"].to_numpy()
 
 
+def _earliest(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` rows with the lowest hash `turn`, in that order.
+
+    A plain top-k would gather that many from every partition in one place. Hashes are evenly
+    spread, so a ceiling that about twice as many stay under comes first. It rises if too few do.
+    """
+    share = 2 * count / max(rows.count(), 1)
+    while share < 1:
+        under_ceiling = rows.where(F.col("turn") < int(share * 2**64) - 2**63)
+        if under_ceiling.count() >= count:
+            return under_ceiling.orderBy("turn").limit(count)
+        share *= 2
+    return rows.orderBy("turn").limit(count)
+
+
 def verdicts(scored: DataFrame, held_out: Column, threshold: float, *more: str) -> DataFrame:
     """Each document's score and predicted label, and whether training was kept from its label."""
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -6,6 +6,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.llm import quality, toxicity
 from rollcall.llm.tables import LABELS
@@ -153,6 +154,15 @@ def test_the_sample_is_bounded_and_independent_of_storage(spark):
     assert len(texts) == 20 and again.equals(texts)
 
 
+@pytest.mark.parametrize("most", [0, 1, 2, 40])
+def test_the_bound_holds_where_one_id_has_many_texts(spark, most):
+    docs = spark.range(3000).selectExpr("7L as doc_id", "string(id) as text")
+    labels = small_frame(spark, [(7, 1, 0)], LABELS.ddl)
+    texts, _ = labelled_sample(docs, labels, "quality", SampleBound(most))
+    first_by_hash = docs.orderBy(F.xxhash64("text")).take(most)
+    assert texts.to_pylist() == [row.text for row in first_by_hash]
+
+
 @pytest.mark.parametrize(
     ("job", "label", "fold", "folds"),
     [(quality.run_quality_scores, "quality", 2, 4), (toxicity.run_toxicity_scores, "toxic", 0, 5)],
