@@ -9,6 +9,7 @@ Two documents can only link if they share one of their rarest shingles, their *p
 family of near copies every pair does, so pairs are tried in two sweeps. First each document meets
 the most typical holders of its prefix shingles, which joins up such a family with linear work.
 Then every pair that could still link two different groups is tried. No link between groups is lost.
+`jaccard_join` is for those who need the links themselves, also the ones within a group.
 """
 
 from dataclasses import dataclass
@@ -48,6 +49,52 @@ class Likeness:
             raise ValueError("words must be positive, and percent from 1 to 100")
 
 
+@dataclass(frozen=True)
+class Joined:
+    """The result of a join, in which the copies of a text go by their lowest id.
+
+    `links` has `doc_id`, `other_id`, `overlap` and `jaccard`, once for every two different texts
+    that link. `members` has each row's `doc_id`, the `representative` of its text, `n_shingles`,
+    and as `n_links` the number of other rows that it links with, copies included.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def jaccard_join(docs: DataFrame, likeness: Likeness = Likeness()) -> Joined:
+    """Every link between different texts, with odd rows treated as by `near_duplicate_groups`.
+
+    Copies cost nothing, but a family of near copies has links in the square of its size. If the
+    groups are all that is needed, `near_duplicate_groups` finds them without listing those.
+    """
+    rows, sets = _rows_and_sets(docs, likeness)
+    copies = rows.groupBy("tag").agg(
+        F.min("doc_id").alias("representative"), F.count("*").alias("copies")
+    )
+    texts = materialize_alone(sets.select("tag", "text_id", "size").join(copies, "tag"))
+
+    alone = sets.where(F.col("shared") > 0).withColumn("group", F.col("text_id"))
+    pairs = materialize_alone(_pairs_across_groups(_postings(alone, likeness.percent, "group")))
+    links = materialize_alone(_links(pairs, alone, likeness.percent))
+    for end in ("one", "other"):
+        named = texts.select("text_id", "representative", "copies")
+        links = materialize_alone(lookup(links, named.toDF(end, f"{end}_id", f"{end}_rows"), end))
+
+    ends = F.stack(F.lit(2), "one", "other_rows", "other", "one_rows").alias("text_id", "rows")
+    partners = links.select(ends).groupBy("text_id").agg(F.sum("rows").alias("partners"))
+    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.zeroifnull("partners")).otherwise(0)
+    counted = texts.join(partners, "text_id", "left").select(
+        "tag", "representative", F.col("size").alias("n_shingles"), n_links.alias("n_links")
+    )
+    members = lookup(rows.select("tag", "doc_id"), materialize_alone(counted), "tag", "left")
+    ids = F.array_sort(F.array("one_id", "other_id"))
+    return Joined(
+        links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "overlap", "jaccard"),
+        members.drop("tag"),
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and as `component_id` the lowest id that links reach.
 
@@ -88,21 +135,25 @@ def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's `doc_id`, `row` key, set `size` and `group` number."""
+    rows, sets = _rows_and_sets(docs, likeness)
+    grouped = _with_group(sets, _linked_groups(sets, likeness.percent))
+    by_text = materialize_alone(grouped.select("tag", "size", "group"))
+    return materialize_alone(lookup(rows, by_text, "tag", "left").drop("tag", "bytes"))
+
+
+def _rows_and_sets(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The rows without their texts, and the set of each distinct text. Both carry its `tag`."""
     identity = "doc_id", row_key().alias("row"), text_digest().alias("tag")
     rows = materialize_alone(docs.select(*identity, F.octet_length(whole_text()).alias("bytes")))
     texts = docs.select(whole_text().alias("text"), text_digest().alias("tag"))
-    sets = materialize_alone(
-        describe_distinct_texts(
-            texts,
-            rows.agg(F.sum("bytes")).first()[0] or 0,
-            lambda some: _shingle_sets(some, likeness.words)[0],
-            partial(_partition_vertically, likeness),
-            _SETS,
-        )
+    sets = describe_distinct_texts(
+        texts,
+        rows.agg(F.sum("bytes")).first()[0] or 0,
+        lambda some: _shingle_sets(some, likeness.words)[0],
+        partial(_partition_vertically, likeness),
+        _SETS,
     )
-    grouped = _with_group(sets, _linked_groups(sets, likeness.percent))
-    by_text = materialize_alone(grouped.select("tag", "size", "group"))
-    return materialize_alone(lookup(rows, by_text, "tag", "left").drop("tag", "bytes"))
+    return rows, materialize_alone(sets)
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,14 +214,14 @@ def _linked_groups(sets: DataFrame, percent: int) -> DataFrame:
     """The `component` of each text that links with another, as its `node`."""
     sets = sets.where(F.col("shared") > 0)
     tried = materialize_alone(_pairs_with_hubs(_postings(sets, percent)))
-    links = materialize_alone(_links(tried, sets, percent))
+    links = materialize_alone(_links(tried, sets, percent).select("one", "other"))
     groups = materialize_alone(connected_components(links))
 
     across = _pairs_across_groups(_postings(_with_group(sets, groups), percent, "group"))
     untried = materialize_alone(across.join(tried, ["one", "other"], "left_anti"))
     if untried.isEmpty():
         return groups
-    more = materialize_alone(_links(untried, sets, percent))
+    more = materialize_alone(_links(untried, sets, percent).select("one", "other"))
     return groups if more.isEmpty() else connected_components(groups.union(more))
 
 
@@ -245,7 +296,7 @@ def _within_reach(met: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlaps, counted fragment by fragment, add up to a link."""
+    """The pairs whose `overlap`, counted fragment by fragment, makes a link, and its `jaccard`."""
     sides = pairs.withColumn("text_id", F.explode(F.array("one", "other")))
     segments = lookup(sides, sets.select("text_id", "segments"), "text_id", "left")
     both = F.col("both")
@@ -257,9 +308,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(F.size(both) == 2)
         .withColumn("overlap", F.size(F.array_intersect(both[0], both[1])))
     )
+    overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
     return (
         partial_overlaps.groupBy("one", "other", "sizes")
-        .agg(F.sum("overlap").alias("overlap"))
-        .where(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap")))
-        .select("one", "other")
+        .agg(F.sum(overlap).alias("overlap"))
+        .where(100 * overlap >= percent * union)
+        .select("one", "other", overlap, (overlap / union).alias("jaccard"))
     )

@@ -7,19 +7,25 @@ from random import Random
 import pytest
 
 from rollcall.llm import near_duplicates
-from rollcall.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from rollcall.llm.near_duplicates import (
+    Likeness,
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+)
 from rollcall.llm.sql import NEAR_DUPLICATE_GROUPS_SQL
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_matches_sql, bag_of
 
 
-def brute_force(rows: list[tuple], likeness: Likeness) -> Counter:
-    def shingles(text: str | None) -> set:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - likeness.words + 1, bool(words)))
-        return {tuple(words[start : start + likeness.words]) for start in starts}
+def shingles(text: str | None, width: int = 5) -> set:
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[start : start + width]) for start in starts}
+
 
-    sets = [shingles(text) for _, text in rows]
+def brute_force(rows: list[tuple], likeness: Likeness) -> Counter:
+    sets = [shingles(text, likeness.words) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         overlap = len(sets[one] & sets[other])
@@ -38,8 +44,8 @@ def reworded(random: Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(words=1, percent=60)])
-def test_groups_equal_brute_force(spark, no_broadcasts, likeness):
+def related_rows() -> list[tuple]:
+    """Reworded copies, a chain of excerpts, patchworks of stock phrases, and the odd rows."""
     random = Random(1)
     story, stock = prose(random, 400).split(), [prose(random, 12) for _ in range(7)]
     originals = [prose(random, words) for words in (3, 8, 40, 90, 200)]
@@ -48,11 +54,42 @@ def test_groups_equal_brute_force(spark, no_broadcasts, likeness):
     texts += [" ".join(sorted(random.sample(stock, random.randint(2, 6)))) for _ in range(60)]
     texts += ["Two WORDS", "two\twords\n", "two words", "É", "é"]
     random.shuffle(texts)
-    rows = [*enumerate(texts), *odd_rows()]
+    return [*enumerate(texts), *odd_rows()]
+
+
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(words=1, percent=60)])
+def test_groups_equal_brute_force(spark, no_broadcasts, likeness):
+    rows = related_rows()
     found = near_duplicate_groups(documents(spark, rows), likeness)
     assert bag_of(found) == brute_force(rows, likeness)
 
 
+def test_links_and_their_numbers_equal_brute_force(spark, no_broadcasts):
+    rows = related_rows()
+    sets = {text: shingles(text) for text in {text or "" for _, text in rows}}
+    lowest = {
+        text: min({n for n, own in rows if (own or "") == text} - {None}, default=None)
+        for text in sets
+    }
+
+    def link(one: str, other: str) -> tuple[int, float] | None:
+        overlap = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - overlap
+        return (overlap, overlap / union) if overlap and 4 * overlap >= 3 * union else None
+
+    def member(doc_id: int | None, text: str) -> tuple:
+        linked_rows = sum(bool(link(text, other or "")) for _, other in rows)
+        return doc_id, lowest[text], len(sets[text]), max(linked_rows - 1, 0)
+
+    joined = jaccard_join(documents(spark, rows))
+    assert bag_of(joined.links) == Counter(
+        (*sorted(map(lowest.get, pair)), *link(*pair))
+        for pair in combinations(sets, 2)
+        if link(*pair)
+    )
+    assert bag_of(joined.members) == Counter(member(doc_id, text or "") for doc_id, text in rows)
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_group_stays(spark):
     words = "a b c d e f g h i".split()
     # With 3, 4 and 2 shingles: the first two share three quarters, and the last falls short.
@@ -78,8 +115,10 @@ def test_a_large_family_is_joined_with_linear_work(spark, monkeypatch):
     assert sum(tried) < 3 * 1500
 
 
-def test_an_empty_table_has_no_groups(spark):
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    joined = jaccard_join(documents(spark, []))
+    assert joined.links.isEmpty() and joined.members.isEmpty()
 
 
 def test_the_sample_corpus_matches_sql(spark, sample_dir):
