@@ -10,6 +10,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def single_bit(number: ColumnOrName) -> Column:
     """A word with only bit `number` modulo 64 set. `bit_or` gathers such words into a set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)))

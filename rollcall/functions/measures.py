@@ -7,6 +7,7 @@ and rates are derived from the totals at the very end, so they are never average
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import quoted
 from rollcall.functions.ratios import basis_points, rounded_ratio
 from rollcall.functions.status import LATE, ON_TIME, STATUSES, has_status
 
@@ -37,7 +38,7 @@ def row_totals() -> list[Column]:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up the named columns and keep their names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in map(quoted, names)]
 
 
 def present_count() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import ColumnOrName
+from rollcall.functions.columns import ColumnOrName, quoted
 from rollcall.operators.frames import TASK_BYTES, estimated_bytes
 
 # A 64-bit position splits into 24 bits of section, 24 of block and 16 of place in the block.
@@ -28,19 +28,19 @@ def number_rows(
     are spread, no task ranks more than 2**16 positions or adds up more than 2**24 counts at once.
     The rows are computed once and shuffled once. A null position counts as the lowest.
     """
-    block = F.shiftright(F.coalesce(position, F.lit(_LOWEST)), _BLOCK_BITS)
-    blocked = rows.withColumn("_block", block).repartition("_block")
+    block = f"shiftright(coalesce({quoted(position)}, {_LOWEST}), {_BLOCK_BITS}) AS _block"
+    blocked = rows.selectExpr("*", block).repartition("_block")
 
     # Counting whole rows keeps Spark from pruning this branch to fewer columns, which would cost
     # a second run of the input instead of a second read of the shuffle above.
-    whole_row = F.when(F.col("_block") > _LOWEST, F.struct(*rows.columns))
-    offsets = _block_offsets(blocked.groupBy("_block").agg(F.count(whole_row).alias("rows")))
+    size = F.expr(f"count(if(_block > {_LOWEST}, struct(*), NULL)) AS size")
+    offsets = _block_offsets(blocked.groupBy("_block").agg(size))
 
-    rank = F.row_number().over(Window.partitionBy("_block").orderBy(position, *tie_breaks))
+    order = ", ".join(map(quoted, [position, *tie_breaks]))
     return (
-        blocked.withColumn("_rank", rank)
+        blocked.selectExpr("*", f"row_number() OVER (PARTITION BY _block ORDER BY {order}) _rank")
         .join(offsets, "_block")
-        .select((F.col("_offset") + F.col("_rank") + after).alias(name), *rows.columns)
+        .selectExpr(f"_offset + _rank + {after} AS {quoted(name)}", *map(quoted, rows.columns))
     )
 
 
@@ -48,8 +48,8 @@ def number_list(rows: DataFrame, name: str, position: str = "src_ord", after: in
     """`number_rows` for a list that is expected to be short: if it is, one step numbers it."""
     if estimated_bytes(rows) > TASK_BYTES:
         return number_rows(rows, name, position, after=after)
-    number = F.row_number().over(Window.orderBy(position)).cast("bigint") + after
-    return rows.coalesce(1).select(number.alias(name), "*")
+    number = f"bigint(row_number() OVER (ORDER BY {quoted(position)})) + {after} AS {quoted(name)}"
+    return rows.coalesce(1).selectExpr(number, "*")
 
 
 def number_lines(report: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -62,14 +62,14 @@ def number_lines(report: DataFrame, *order: ColumnOrName) -> DataFrame:
 
 
 def _block_offsets(counts: DataFrame) -> DataFrame:
-    """For each `_block`, the sum of `rows` over all earlier blocks, as `_offset`."""
-    running = F.sum("rows").over(Window.partitionBy("section").orderBy("_block"))
-    blocks = counts.withColumn("section", F.shiftright("_block", _SECTION_BITS))
-    blocks = blocks.withColumn("running", running)
-
-    before_section = F.sum("total").over(Window.orderBy("section")) - F.col("total")
-    sections = blocks.groupBy("section").agg(F.max("running").alias("total"))
-    offset = F.col("before_section") + F.col("running") - F.col("rows")
-    return blocks.join(sections.withColumn("before_section", before_section), "section").select(
-        "_block", offset.alias("_offset")
+    """For each `_block`, the sum of `size` over all earlier blocks, as `_offset`."""
+    section = f"shiftright(_block, {_SECTION_BITS}) AS section"
+    running = "sum(size) OVER (PARTITION BY section ORDER BY _block) AS running"
+    blocks = counts.selectExpr("*", section).selectExpr("*", running)
+    sections = (
+        blocks.groupBy("section")
+        .agg(F.expr("max(running) AS total"))
+        .selectExpr("section", "sum(total) OVER (ORDER BY section) - total AS before_section")
     )
+    offset = "before_section + running - size AS _offset"
+    return blocks.join(sections, "section").selectExpr("_block", offset)

@@ -63,14 +63,14 @@ class Dashboard:
             draft.drop("employee_lateness")
 
     def _write_group_charts(self, draft: Draft, file_format: str) -> None:
-        star, subtotals, monthly = self._star, self._subtotals, self.monthly
+        star, subtotals = self._star, self._subtotals
         datasets = {
             "weekday_heatmap": lambda: charts.heatmap_matrix(
                 charts.weekday_rates(daily_attendance(star, subtotals))
             ),
             "shift_lateness": lambda: charts.shift_lateness(shift_stats(star, subtotals)),
-            "status_distribution": lambda: charts.status_distribution(monthly),
-            "monthly_trend": lambda: monthly.select("row_no", *CHART_AXES["monthly_trend"]),
+            "status_distribution": lambda: charts.status_distribution(self.monthly),
+            "monthly_trend": lambda: self.monthly.select("row_no", *CHART_AXES["monthly_trend"]),
         }
         in_parallel(
             draft.store.spark,

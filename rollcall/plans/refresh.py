@@ -16,7 +16,8 @@ from rollcall.plans.load import (
 )
 from rollcall.quality.validation import Verdict
 from rollcall.reports.summaries import monthly_summary
-from rollcall.schemas import DIMENSIONS, FACTS, RawRecords
+from rollcall.schemas import DIMENSIONS, FACTS, RawRecords, Star
+from rollcall.session import in_parallel
 from rollcall.sources.database import CONNECTIONS, Database
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw, read_star
@@ -34,8 +35,9 @@ def refresh(raw: RawRecords, warehouse: TableStore, run_id: str | None = None) -
     same input, keeps the dimensions that it had already written.
     """
     draft = stage_dimensions(raw, warehouse, run_id)
-    draft.replace(FACTS.name, FACTS.conform(build_facts(raw.attendance, draft.star())))
-    verdict = require_sound(draft.star())
+    dimensions = {table: draft.read(table.name) for table in DIMENSIONS}
+    facts = draft.replace(FACTS.name, FACTS.conform(build_facts(raw.attendance, Star(dimensions))))
+    verdict = require_sound(Star({**dimensions, FACTS: facts}))
     draft.publish()
     return verdict
 
@@ -46,7 +48,11 @@ def stage_dimensions(raw: RawRecords, warehouse: TableStore, run_id: str | None
         log.info("Resuming refresh %s after its dimensions", run_id)
         return saved
     draft = warehouse.draft()
-    draft.replace_all({table.name: build_dimension(raw, table) for table in DIMENSIONS})
+    in_parallel(
+        warehouse.spark,
+        lambda table: draft.replace(table.name, build_dimension(raw, table)),
+        DIMENSIONS,
+    )
     if run_id:
         draft.save(run_id)
     return draft

@@ -7,6 +7,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from rollcall.functions.columns import quoted
 from rollcall.schemas import STAR_TABLES, Star
 from rollcall.sources.files import FORMAT_OPTIONS, locate
 
@@ -38,17 +39,17 @@ def repoint_names(published: "Snapshot", dropped: Iterable[str]) -> None:
         create_temp_views(published.star())
     if not published.catalog:
         return
-    database = _quoted(published.catalog)
+    database = quoted(published.catalog)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in published.tables:
-        _point(f"{database}.{_quoted(table)}", published, table)
+        _point(f"{database}.{quoted(table)}", published, table)
     for table in dropped:
-        _forget(spark, f"{database}.{_quoted(table)}", "VIEW", "EXTERNAL")
+        _forget(spark, f"{database}.{quoted(table)}", "VIEW", "EXTERNAL")
 
 
 def read_catalog(spark: SparkSession, database: str) -> Star:
     """The star whose five tables or views are in a catalog database."""
-    return Star(lambda table: table.conform(spark.table(f"{_quoted(database)}.{table.name}")))
+    return Star(lambda table: table.conform(spark.table(f"{quoted(database)}.{table.name}")))
 
 
 def _point(name: str, published: "Snapshot", table: str) -> None:
@@ -62,8 +63,8 @@ def _point(name: str, published: "Snapshot", table: str) -> None:
         spark.catalog.createTable(name, f"{root}/{folders}", file_format, schema, **options)
         return
 
-    columns = ", ".join(map(_quoted, schema.names))
-    source = f"{file_format}.{_quoted(f'{root}/{{{folders}}}')}"
+    columns = ", ".join(map(quoted, schema.names))
+    source = f"{file_format}.{quoted(f'{root}/{{{folders}}}')}"
     if not folders:
         source = f"inline(CAST(NULL AS ARRAY<STRUCT<{schema.toDDL()}>>))"
     elif "key" in entry:
@@ -79,7 +80,3 @@ def _forget(spark: SparkSession, name: str, *kinds: str) -> None:
         kind = spark.catalog.getTable(name).tableType
         if kind in kinds:
             spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
