@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import rollcall
+from rollcall.functions.columns import quoted
 from rollcall.llm.tables import whole_text
 from rollcall.sources.files import locate
 from rollcall.sources.scratch import new_folder
@@ -61,7 +62,7 @@ def with_computed_columns(
     added = StructType.fromDDL(schema)
     kept = (rows if keep is None else rows.select(*keep)).drop(*added.names).columns
     sent = rows.select(
-        *(f"`{name.replace('`', '``')}`" for name in kept),
+        *map(quoted, kept),
         *(whole_text() if name == "text" else name for name in inputs),
     )
     sent = sent.toDF(*(f"_{position}" for position in range(len(kept) + len(inputs))))
