@@ -39,6 +39,7 @@ _OPTION_HELP = {
     "output_dir": "where to publish the job's tables (default: a scratch folder)",
     "warehouse_dir": "the warehouse's folder (default: a scratch folder)",
     "export_dir": "where to publish the chart datasets (default: a scratch folder)",
+    "chart_dir": "a folder in which each chart is kept current as one CSV file of a fixed name",
     "catalog": "a catalog database in which the tables get names that follow every later run",
     "url": "a JDBC database to load the star into",
     "connections": "the most JDBC connections open at a time (default: %(default)s)",

@@ -1,11 +1,16 @@
 """Exporting the datasets behind the dashboard's five charts, as one consistent set."""
 
+import io
 import logging
 from functools import cached_property
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import weekday_number
+from rollcall.functions.status import STATUSES
 from rollcall.operators.frames import union_all
 from rollcall.reports import charts
 from rollcall.reports.summaries import (
@@ -16,6 +21,7 @@ from rollcall.reports.summaries import (
 )
 from rollcall.schemas import Star
 from rollcall.session import in_parallel
+from rollcall.sources.files import Folder
 from rollcall.sources.store import Draft, Snapshot, TableStore
 from rollcall.sources.tables import read_star
 from rollcall.star.joins import shared_subtotals
@@ -79,6 +85,30 @@ class Dashboard:
         )
 
 
+def write_chart_files(export: Snapshot, folder: str) -> None:
+    """Rewrite `<folder>/<chart>.csv` for each chart, in drawing order, for tools that need a path.
+
+    The calendar, the lists and the top 20 bound the rows. No other file is touched, and a chart
+    that the export left out keeps only its header. The files change one after the other.
+    """
+    spark = export.store.spark
+    unnumbered = {
+        "status_distribution": [F.array_position(F.lit(STATUSES), F.col("status")), "departemen"],
+        "weekday_heatmap": [weekday_number("hari").asc_nulls_last(), "hari"],
+    }
+
+    def in_drawing_order(chart: str) -> pa.Table:
+        if chart not in export.tables:
+            return pa.table({name: [] for name in charts.BAR_COLUMNS})
+        return export.read(chart).coalesce(1).orderBy(unnumbered.get(chart, "row_no")).toArrow()
+
+    files = Folder(spark, folder)
+    for chart, rows in in_parallel(spark, in_drawing_order, list(CHART_AXES)).items():
+        content = io.BytesIO()
+        csv.write_csv(rows, content)
+        files.rewrite(f"{chart}.csv", content.getvalue())
+
+
 def chart_points(export: Snapshot) -> DataFrame:
     """Every point of an exported dashboard, as `dataset`, `label`, `series` and `value`."""
 
@@ -103,7 +133,11 @@ def run_dashboard_export(
     export_dir: str | None = None,
     file_format: str = "parquet",
     catalog: str | None = None,
+    chart_dir: str | None = None,
 ) -> DataFrame:
     """Write the five chart datasets and return their points, as read back."""
     dashboard = Dashboard(read_star(spark, data_dir))
-    return chart_points(dashboard.export(TableStore(spark, export_dir, catalog), file_format))
+    export = dashboard.export(TableStore(spark, export_dir, catalog), file_format)
+    if chart_dir:
+        write_chart_files(export, chart_dir)
+    return chart_points(export)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.frames import small_frame
-from rollcall.plans.dashboard import Dashboard
+from rollcall.plans.dashboard import Dashboard, write_chart_files
 from rollcall.plans.load import (
     copy_star,
     create_warehouse,
@@ -100,6 +100,7 @@ def run_refresh_and_report(
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
     connections: int = CONNECTIONS,
+    chart_dir: str | None = None,
 ) -> DataFrame:
     """Do everything: rebuild the warehouse, export the dashboard and return the monthly summary."""
     warehouse = TableStore(spark, warehouse_dir, catalog)
@@ -114,7 +115,9 @@ def run_refresh_and_report(
         database.load(star)
         star = database.star()
     dashboard = Dashboard(star)
-    dashboard.export(TableStore(spark, export_dir, catalog))
+    export = dashboard.export(TableStore(spark, export_dir, catalog))
+    if chart_dir:
+        write_chart_files(export, chart_dir)
     return dashboard.monthly.drop("row_no")
 
 

@@ -34,6 +34,18 @@ from rollcall.star.joins import department_name, totals_by
 
 log = logging.getLogger(__name__)
 
+BAR_COLUMNS = (
+    "row_no",
+    "nama_tampil",
+    "total_terlambat_menit",
+    "departemen",
+    "nip",
+    "jabatan",
+    "total_hari_kerja",
+    "rata_terlambat",
+    "total_lembur_jam",
+)
+
 
 def monthly_trend(star: Star) -> DataFrame:
     """Each department's monthly attendance rate, and its change on a month and on a year earlier.
@@ -102,17 +114,7 @@ def lateness_bars(
     bars = with_display_names(report, bool(review.repeated_names))
     bars = bars.withColumnRenamed("row_no", "report_line")
     order = [F.desc_nulls_last("total_terlambat_menit"), "nama_tampil", "report_line"]
-    return number_lines(bars, *order).select(
-        "row_no",
-        "nama_tampil",
-        "total_terlambat_menit",
-        "departemen",
-        "nip",
-        "jabatan",
-        "total_hari_kerja",
-        "rata_terlambat",
-        "total_lembur_jam",
-    )
+    return number_lines(bars, *order).select(*BAR_COLUMNS)
 
 
 def weekday_rates(daily: DataFrame) -> DataFrame:

@@ -55,13 +55,20 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all; raise FileExistsError if it is there."""
         pending, target = self._child(f".pending-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(pending, False)
+        self._write(pending, text.encode(), overwrite=False)
+        if self._fs.exists(target) or not self._fs.rename(pending, target):
+            raise FileExistsError(target.toString())
+
+    def rewrite(self, name: str, content: bytes) -> None:
+        """Give a file this content, whether or not it has had another."""
+        self._write(self._child(name), content, overwrite=True)
+
+    def _write(self, path: JavaObject, content: bytes, overwrite: bool) -> None:
+        stream = self._fs.create(path, overwrite)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
-            raise FileExistsError(target.toString())
 
     def _child(self, name: str) -> JavaObject:
         return self._root.suffix(f"/{name}")
