@@ -9,6 +9,7 @@ encoding of every prefix, and no later byte ever changes an entry.
 
 import base64
 import math
+import re
 from array import array
 from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache
@@ -22,6 +23,20 @@ import regex
 # The pieces within which tokens form, as published with the GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that `regex` takes for letters or digits, but that are newer than tiktoken's Unicode.
+_NEW_CODE_POINTS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D"
+    " 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F"
+    " 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA"
+    " 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24"
+    " 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED"
+    " 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_NEW_CHARACTERS = re.sub(" ?([0-9A-F]+)", lambda point: chr(int(point[1], 16)), _NEW_CODE_POINTS)
+# The one wide range in front passes over most text without a look at the many narrow ones.
+_NEW_CHARACTER = re.compile(f"[{_NEW_CHARACTERS[0]}-{_NEW_CHARACTERS[-1]}](?<=[{_NEW_CHARACTERS}])")
+_NEVER_ASSIGNED = "\uffff"
+
 _CACHED_PIECES = 300_000
 _LONGEST_CACHED_PIECE = 64
 _CACHED_PAIRS = 200_000
@@ -58,7 +73,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> array:
         """The ids of a text. Special tokens are ordinary text."""
-        return array("i", b"".join(map(self._pieces.__getitem__, self._splitter.findall(text))))
+        return array("i", b"".join(map(self._pieces.__getitem__, self._split(text))))
 
     def extend(self, last_tokens: list[int], piece: bytes) -> list[int]:
         """Complete the table of a piece, given its entries for any number of leading bytes."""
@@ -106,8 +121,15 @@ class Vocabulary:
             computed += len(entries) - len(known)
         return ids, table, computed
 
+    def _split(self, text: str) -> list[str]:
+        """The pieces of a text. Characters that tiktoken doesn't know yet count as unassigned."""
+        masked, unknown = _NEW_CHARACTER.subn(_NEVER_ASSIGNED, text)
+        if not unknown:
+            return self._splitter.findall(text)
+        return [text[piece.start() : piece.end()] for piece in self._splitter.finditer(masked)]
+
     def _piece_bounds(self, text: str) -> list[tuple[int, int]]:
-        sizes = (len(piece.encode()) for piece in self._splitter.findall(text))
+        sizes = (len(piece.encode()) for piece in self._split(text))
         return list(pairwise(accumulate(sizes, initial=0)))
 
     def _compatible(self, left: int, right: int) -> bool:

@@ -1,9 +1,11 @@
 """Byte-level BPE against tiktoken, and as an exact round trip."""
 
+import sys
 from hashlib import sha256
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +38,19 @@ def test_any_text_encodes_as_in_tiktoken(vocabulary, expected_ids, text):
     assert list(vocabulary.encode(text)) == expected_ids(text)
 
 
+def test_every_letter_digit_and_space_splits_as_in_tiktoken():
+    # Any other character takes the apostrophe into its own piece, which prevents the one merge.
+    vocabulary = Vocabulary(BYTES | {b"'s": 256})
+    every = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "".join(f"{character}'s" for character in every)
+    assert vocabulary.encode(text).tolist() == tiktoken_for(vocabulary).encode_ordinary(text)
+
+
+def test_a_letter_that_tiktoken_does_not_know_yet_is_no_letter(vocabulary, expected_ids):
+    text = "a\ua7ce's \U000323b0'll 1\U00011de0've"
+    assert list(vocabulary.encode(text)) == vocabulary.revise(text, [])[0] == expected_ids(text)
+
+
 def test_runs_of_one_character_break_ties_as_in_tiktoken(vocabulary, expected_ids):
     for text in (character * length for character in "a=- 0語" for length in (2, 3, 7, 65, 3001)):
         assert list(vocabulary.encode(text)) == expected_ids(text)
