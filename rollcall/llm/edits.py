@@ -4,18 +4,49 @@ Cut a line into `limit` + 1 segments, and `limit` edits leave at least one of th
 where it was (Li, Deng, Wang and Feng, "Pass-Join", 2011). Edits count code points.
 """
 
+import math
+from dataclasses import dataclass
 from functools import cache, lru_cache
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 
-from rollcall.llm.tasks import offsets_of
+from rollcall.llm.tasks import offsets_of, ranges
 from rollcall.llm.words import scramble
 
+TALLY_BINS = 32
+
 _BASE = 0x9E3779B97F4A7C15
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """Lines match within `percent` of the longer one's length, or `max_edits` if that is more.
+
+    A line of fewer than `min_chars` matches only its equals.
+    """
+
+    max_edits: int = 3
+    min_chars: int = 30
+    percent: int = 5
+
+    def __post_init__(self):
+        if not 0 <= 2 * self.max_edits < self.min_chars:
+            raise ValueError("min_chars must be more than twice max_edits")
+        if not 0 <= self.percent < 50:
+            raise ValueError("percent must be at least 0 and below 50")
+
+    @property
+    def long_chars(self) -> float:
+        """The length from which `percent` allows more than `max_edits`."""
+        return math.ceil(100 * (self.max_edits + 1) / self.percent) if self.percent else math.inf
+
+    def limit(self, longer: int | np.ndarray) -> np.ndarray:
+        """The edits allowed between two lines, by the length of the longer."""
+        return np.maximum(np.int64(longer) * self.percent // 100, self.max_edits)
+
+
 class Lines:
     """Some lines as one array of code points."""
 
@@ -41,6 +72,58 @@ class Lines:
         content = (sums[ends] - sums[starts]) * _powers(len(self._points).bit_length(), -1)[starts]
         return scramble(content ^ scramble((length * (limit + 1) + segment).astype(np.uint64)))
 
+    def window_keys(
+        self, width: int, zone: int, segments: np.ndarray, probing: np.ndarray
+    ) -> list[np.ndarray]:
+        """Distinct entries of a line's number, a key, and whether it is indexed under that key.
+
+        A key stands for a window of `width` and for the stretch of `zone` characters in which it
+        starts. `probing` lines have those of all their windows. Each line is indexed under as many
+        windows as `segments` says, wherever they may have moved; `zone` must be twice that many.
+        """
+        least, origins, lengths = self._least(width), self._offsets[:-1], np.diff(self._offsets)
+        numbers, zeros = np.arange(len(origins)), np.zeros_like(origins)
+
+        # One probe serves a run of windows with the same key. None reaches over the line's end.
+        zones = (lengths - width) // zone + 1
+        opens = np.append(True, least[1:] != least[:-1])
+        opens[np.repeat(origins, zones) + ranges(zeros, zones) * zone] = True
+        runs = np.flatnonzero(opens)
+        first_run = np.searchsorted(runs, origins)
+        per_line = (np.searchsorted(runs, origins + lengths - width + 1) - first_run) * probing
+        probed, prober = runs[ranges(first_run, per_line)], np.repeat(numbers, per_line)
+
+        # Some intact segment has no more edits before it than it has segments before it.
+        owner, segment = np.repeat(numbers, segments), ranges(zeros, segments)
+        start = segment * (lengths[owner] // segments[owner])
+        own = least[origins[owner] + start]
+
+        line = np.concatenate([prober, owner, owner])
+        where = np.concatenate([probed - origins[prober], start - segment, start + segment]) // zone
+        keys = scramble(np.concatenate([least[probed], own, own])) + where.astype(np.uint64)
+        order = (keys ^ scramble(numbers.astype(np.uint64))[line]).argsort()
+        line, keys = line[order], keys[order]
+        heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])))
+        return [line[heads], keys[heads], np.logical_or.reduceat(order >= len(prober), heads)]
+
+    def tallies(self) -> np.ndarray:
+        """A row for each line with its characters counted into bins, modulo 256.
+
+        An edit changes two of the counts by one at most, or one of them and the length.
+        """
+        lengths = np.diff(self._offsets)
+        cells = np.repeat(np.arange(len(lengths)) * TALLY_BINS, lengths) + self._points % TALLY_BINS
+        counts = np.bincount(cells, minlength=len(lengths) * TALLY_BINS)
+        return counts.astype(np.uint8).reshape(-1, TALLY_BINS)
+
+    def pair_counts(self) -> np.ndarray:
+        """A row for each line that counts neighbouring characters; an edit changes four at most."""
+        points, lengths = self._points.astype(np.int64) % TALLY_BINS, np.diff(self._offsets)
+        before, bins = np.roll(points, 1), TALLY_BINS**2
+        before[self._offsets[:-1]] = 0
+        cells = np.repeat(np.arange(len(lengths)) * bins, lengths) + before * TALLY_BINS + points
+        return np.bincount(cells, minlength=len(lengths) * bins).astype(np.int32).reshape(-1, bins)
+
     def sketches(self) -> list[np.ndarray]:
         """Two words for each line, in which every pair of neighbouring characters flips one bit.
 
@@ -53,6 +136,18 @@ class Lines:
         words = (((pairs >> 6 & 1) ^ half) << (pairs & 63) for half in (0, 1))
         return [np.bitwise_xor.reduceat(word, self._offsets[:-1]) for word in words]
 
+    def _least(self, width: int) -> np.ndarray:
+        """For each window of `width`, the least hash of a substring three quarters as long."""
+        size, gram = len(self._points), max(3 * width // 4, 1)
+        bits = max(size.bit_length(), 20)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(self._points * _powers(bits)[1 : size + 1], out=sums[1:])
+        least = (sums[gram:] - sums[:-gram]) * _powers(bits, -1)[: size + 1 - gram]
+        covered = 1
+        while step := min(covered, width - gram + 1 - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        return least
+
 
 @cache
 def probes(limit: int) -> np.ndarray:
@@ -111,6 +206,34 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     return True
 
 
+def each_within_distance(ones: list[str], other: str, limits: np.ndarray) -> np.ndarray:
+    """`within_distance` for many texts at once, with their bands side by side in one integer."""
+    limit, columns = int(limits.max()), len(other)
+    # Above each band there is room to count the columns in which its final diagonal stays level.
+    lane = 8 * math.ceil((2 * limit + 2 + columns.bit_length()) / 8)
+    padded = "".join(("\0" * limit + one).ljust(columns + lane)[: columns + lane] for one in ones)
+    rows = np.frombuffer(padded.encode("utf-32-le"), np.int32).reshape(len(ones), -1).copy()
+    rows[:, :limit] = -1
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    bit = np.tile(np.arange(lane), (len(ones), 1))
+    longer = np.array([len(one) for one in ones]) - columns
+    final = (limit + longer).clip(0, 2 * limit)
+    band, falling, diagonal = map(packed, (bit <= 2 * limit, bit < limit, bit == final[:, None]))
+    rising, total = band ^ falling, 0
+    for column, character in enumerate(other):
+        equal = packed(rows[:, column : column + lane] == ord(character))
+        level = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
+        total += level & diagonal
+        gaining, below = falling | band ^ (level | rising), level >> 1 & band
+        rising, falling = level & rising | band ^ (below | gaining), below & gaining
+    lanes = np.frombuffer(total.to_bytes(bit.size // 8, "little"), np.uint8).reshape(len(ones), -1)
+    stayed = [int.from_bytes(n, "little") >> int(at) for n, at in zip(lanes, final, strict=True)]
+    return abs(longer) + columns - stayed <= limits
+
+
 @lru_cache(maxsize=4)
 def _powers(bits: int, sign: int = 1) -> np.ndarray:
     """The first 2**bits powers of the hash base, or of its inverse, modulo 2**64."""

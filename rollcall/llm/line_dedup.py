@@ -3,12 +3,11 @@
 Equal lines collapse first. The distinct ones are then joined on their segments: each is indexed
 under its own, and probes the indexes of its own and of slightly shorter lengths. Only lines that
 meet another under some key travel on, and they are compared where they meet, so no pair ever
-becomes a row.
+becomes a row. Lines so long that their limit grows with their length are joined by `long_lines`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -17,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm import long_lines
 from rollcall.llm.counting import Counts, describe_distinct_texts
-from rollcall.llm.edits import Lines, probes, within_distance
+from rollcall.llm.edits import Lines, Tolerance, probes, within_distance
 from rollcall.llm.expressions import let, positions, trim_line
 from rollcall.llm.tables import (
     ROW_KEY_BYTES,
@@ -29,29 +29,18 @@ from rollcall.llm.tables import (
     whole_text,
 )
 from rollcall.llm.tasks import lists_of, sorted_groups
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import lookup, prefilter
 
 # A bucket with more lines than this is cut into slices, which are compared tile by tile.
 _SLICE_LINES = 2048
 _DISTINCT_LINES = (
     "line string, sketch_a bigint, sketch_b bigint,"
-    " buckets array<struct<key: bigint, indexed: boolean, lines: bigint>>"
+    " buckets array<struct<key: bigint, indexed: boolean, lines: bigint>>,"
+    f" {long_lines.WINDOW_COLUMNS}"
 )
 _TILE_COLUMNS = ("place", "line", "sketch_a", "sketch_b", "indexed")
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """Lines of `min_chars` or more match within `max_edits`; shorter ones only when equal."""
-
-    max_edits: int = 3
-    min_chars: int = 30
-
-    def __post_init__(self):
-        if not 0 <= 2 * self.max_edits < self.min_chars:
-            raise ValueError("min_chars must be more than twice max_edits")
-
-
 def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Take from each `text` the lines that match an earlier one; count them in two new columns.
 
@@ -61,22 +50,18 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
     columns and all rows are returned, and null text stays null. Rows that repeat both id and text
     are one document, and get the same result; different texts under one id are in a fixed order.
     """
-    lines = (
-        docs.select(row_key().alias("row"), F.posexplode(_lines()).alias("number", "line"))
-        .select(
-            trim_line(F.col("line")).alias("text"),
-            F.concat("row", big_endian(F.col("number"), 4)).alias("tag"),
-        )
-        .where(F.col("text") != "")
+    lines, bands = _placed_lines(docs).toDF("tag", "text"), long_lines.bands(tolerance)
+    needed = [long_lines.reaches(tolerance, band, F.col("text")) for band in bands]
+    sizes = lines.agg(*(F.sum(F.when(some, F.octet_length("text"))) for some in needed)).first()
+    parts = (
+        _distinct_lines(lines.where(some), size or 0, tolerance, band)
+        for band, some, size in zip(bands, needed, sizes, strict=True)
+        if size or band == bands[0]
     )
-    total_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-    keys_of, describe = partial(_segment_keys, tolerance), partial(_shared_buckets, tolerance)
-    firsts = materialize_alone(
-        describe_distinct_texts(lines, total_bytes, keys_of, describe, _DISTINCT_LINES)
-        .withColumnRenamed("tag", "place")
-        .drop("text_id")
-    )
-    return _rewrite(docs, firsts.select("place"), _near_copies(firsts, tolerance.max_edits))
+    firsts = reduce(lambda some, more: some.union(more), parts)
+    short = _near_copies(firsts.drop("length", "tally", "windows", "in_band"), tolerance.max_edits)
+    long = long_lines.near_copies(firsts, partial(_lines_at, docs), tolerance)
+    return _rewrite(docs, firsts.where("in_band").select("place"), short.union(long))
 
 
 def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -97,12 +82,53 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _long_enough(tolerance: Tolerance, lines: pa.ChunkedArray) -> np.ndarray:
-    return np.flatnonzero(pc.utf8_length(lines).to_numpy() >= tolerance.min_chars)
+def _placed_lines(docs: DataFrame) -> DataFrame:
+    """Each `line` that is not blank, with a `place` that sorts in the order of the corpus."""
+    return (
+        docs.select(row_key().alias("row"), F.posexplode(_lines()).alias("number", "line"))
+        .select(
+            F.concat("row", big_endian(F.col("number"), 4)).alias("place"),
+            trim_line(F.col("line")).alias("line"),
+        )
+        .where(F.col("line") != "")
+    )
+
+
+def _distinct_lines(
+    lines: DataFrame, total_bytes: int, tolerance: Tolerance, band: long_lines.Band
+) -> DataFrame:
+    """The first `place` of each line, its shared keys, and whether its length is `in_band`."""
+
+    def keys_of(texts: pa.ChunkedArray) -> np.ndarray:
+        windows = long_lines.window_keys(tolerance, band, texts)
+        return np.append(_segment_keys(tolerance, texts), windows)
+
+    def describe(texts: pa.ChunkedArray, counts: Counts) -> list[pa.Array]:
+        windows = long_lines.shared_windows(tolerance, band, texts, counts)
+        return _shared_buckets(tolerance, texts, counts) + windows
+
+    return materialize_alone(
+        describe_distinct_texts(lines, total_bytes, keys_of, describe, _DISTINCT_LINES)
+        .withColumnRenamed("tag", "place")
+        .withColumn("in_band", F.col("length") < band[1])
+        .drop("text_id")
+    )
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The `_placed_lines` at the given places and at a few others, each once."""
+    rows = places.select(F.substring("place", 1, ROW_KEY_BYTES).alias("row"))
+    holders = prefilter(docs.select("doc_id", "text", row_key().alias("row")), rows, ["row"])
+    return prefilter(_placed_lines(holders), places, ["place"]).select("place", "line").distinct()
+
+
+def _under_flat_limit(tolerance: Tolerance, lines: pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.utf8_length(lines).to_numpy()
+    return np.flatnonzero((lengths >= tolerance.min_chars) & (lengths < tolerance.long_chars))
 
 
 def _segment_keys(tolerance: Tolerance, lines: pa.ChunkedArray) -> np.ndarray:
-    return Lines(lines.take(_long_enough(tolerance, lines))).segment_keys(tolerance.max_edits)
+    return Lines(lines.take(_under_flat_limit(tolerance, lines))).segment_keys(tolerance.max_edits)
 
 
 def _shared_buckets(tolerance: Tolerance, lines: pa.ChunkedArray, counts: Counts) -> list[pa.Array]:
@@ -114,7 +140,7 @@ def _shared_buckets(tolerance: Tolerance, lines: pa.ChunkedArray, counts: Counts
         [keys[row, probe].view(np.int64), probe <= tolerance.max_edits, company[row, probe]],
         ["key", "indexed", "lines"],
     )
-    per_line = np.bincount(_long_enough(tolerance, lines)[row], minlength=len(lines))
+    per_line = np.bincount(_under_flat_limit(tolerance, lines)[row], minlength=len(lines))
     sketches = np.zeros((2, len(lines)), np.uint64)
     sketches[:, per_line > 0] = Lines(lines.filter(per_line > 0)).sketches()
     needed = lines.take(pa.array(np.arange(len(lines)), mask=per_line == 0))

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollcall.llm import line_dedup
-from rollcall.llm.edits import Lines, probes, within_distance
+from rollcall.llm import line_dedup, long_lines
+from rollcall.llm.edits import Lines, each_within_distance, probes, within_distance
 from rollcall.llm.line_dedup import Tolerance, dedup_lines, drop_repeated_lines
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import bag_of, edit_distance, rows_of
@@ -26,8 +26,9 @@ def edited(random: Random, line: str, edits: int) -> str:
 def brute_force(rows: list[tuple], tolerance: Tolerance) -> list[tuple]:
     def near(one: str, other: str) -> bool:
         shorter, longer = sorted([len(one), len(other)])
-        comparable = shorter >= max(tolerance.min_chars, longer - tolerance.max_edits)
-        return comparable and edit_distance(one, other) <= tolerance.max_edits
+        limit = max(tolerance.max_edits, longer * tolerance.percent // 100)
+        comparable = shorter >= max(tolerance.min_chars, longer - limit)
+        return comparable and edit_distance(one, other) <= limit
 
     seen, result = set(), []
     for doc_id, text in sorted(rows):
@@ -52,6 +53,16 @@ def test_the_banded_check_agrees_with_the_full_table():
         assert within_distance(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
+def test_many_bands_at_once_agree_with_the_full_table():
+    random = Random(1)
+    for _ in range(400):
+        line = "".join(random.choices("ab \0", k=random.randint(0, 30)))
+        ones = [edited(random, line, random.randint(0, 12)) for _ in range(8)]
+        limits = np.array([random.randint(0, 7) for _ in ones])
+        expected = [edit_distance(one, line) for one in ones] <= limits
+        assert each_within_distance(ones, line, limits).tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 3, 5])
 def test_near_lines_always_meet_and_pass_the_sketch(limit):
     random = Random(limit)
@@ -92,6 +103,34 @@ def test_lines_that_fill_one_template_go_as_by_brute_force(spark, monkeypatch):
     assert sorted(rows_of(found)) == brute_force(rows, Tolerance())
 
 
+def test_the_limit_is_five_percent_at_every_length(spark):
+    random = Random(5)
+    rows, copies = [], set()
+    # Made-up lines, damaged evenly so that as few segments as possible stay intact.
+    for length in [*range(70, 700), 1000, 5000]:
+        for mark, excess in [("#", 0), ("", 0), ("#", 1), ("", 1)]:
+            line = prose(random, length).replace(" ", "_")[:length]
+            edits, letters = max(3, length // 20) + excess, list(line)
+            for n in range(edits):
+                letters[n * (length // (edits + 1)) + 5] = mark
+            rows += enumerate(random.sample([line, "".join(letters)], 2), len(rows))
+            copies |= set() if excess else {(len(rows) - 1,)}
+    found = dedup_lines(documents(spark, rows)).where("n_near_lines = 1").select("doc_id")
+    assert set(rows_of(found)) == copies
+
+
+@pytest.mark.parametrize(("tolerance", "weight"), [(Tolerance(), 1024), (Tolerance(1, 8, 12), 8)])
+def test_long_lines_go_as_by_brute_force(spark, monkeypatch, no_broadcasts, tolerance, weight):
+    monkeypatch.setattr(long_lines, "_SLICE_WEIGHT", weight)
+    monkeypatch.setattr(long_lines, "_TRIED_SINGLY", 1)
+    random = Random(6)
+    stock = [prose(random, 40)[:length] for length in (16, 78, 106)]
+    stock += ["ab " * 30, "".join(random.choices("ab", k=100))]
+    rows = [(n, edited(random, random.choice(stock), random.randint(0, 10))) for n in range(100)]
+    found = dedup_lines(documents(spark, rows), tolerance).select(*RESULT)
+    assert sorted(rows_of(found)) == brute_force(rows, tolerance)
+
+
 def test_odd_rows_without_repeated_lines_are_left_alone(spark):
     docs = documents(spark, odd_rows())
     assert bag_of(drop_repeated_lines(docs)) == bag_of(docs)

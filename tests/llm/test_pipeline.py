@@ -52,5 +52,24 @@ def test_each_stage_removes_what_it_is_there_for(spark, vocabulary, tmp_path):
     }
 
 
+def test_lines_with_a_few_replaced_words_go(spark, vocabulary, tmp_path):
+    random = Random(2)
+    lines, own_line = [prose(random, 120) for _ in range(3)], prose(random, 80)
+
+    def reworded(line: str, count: int) -> str:
+        words = line.split()
+        for at in random.sample(range(len(words)), count):
+            words[at] = "changed"
+        return " ".join(words)
+
+    # A made-up copy, with one, two and three words replaced in its lines.
+    copy = [reworded(line, count) for count, line in enumerate(lines, start=1)]
+    texts = [(1, "\n".join(lines)), (2, "\n".join([*copy, own_line]))]
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
+    assert {row.doc_id: row.token_ids for row in encoded.collect()} == {
+        doc_id: list(vocabulary.encode(text)) for doc_id, text in [texts[0], (2, own_line)]
+    }
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, vocabulary, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
