@@ -11,14 +11,18 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 from rollcall.llm.dom import HEADINGS, PROSE, Block, Element, Role
 
 # Text is template if it fills its slot in most pages that have the slot, and in enough of all.
 _SHARE_OF_SLOT, _SHARE_OF_SITE = 0.8, 0.3
 _LANDMARK_FACTOR = 4
+_SAME_LABEL, _OTHER_LABEL = 3, 1
 # Alike siblings are the items of one list. Boxes without a label need to be many for that.
 _FEWEST_UNLABELLED_ITEMS = 8
-_LARGEST_ALIGNMENT = 4096
+# Wider alignments are split to save memory, which loses none of their weight.
+_LARGEST_TABLE = 4096
 
 Pairs = list[tuple[int, int]]
 
@@ -67,15 +71,19 @@ def match(one: Slot, other: Slot, known: dict) -> int:
         return 0
     if (one.shape, other.shape) not in known:
         below = align(one.children, other.children, known)[0]
-        known[one.shape, other.shape] = below + (3 if one.label == other.label else 1)
+        own = _SAME_LABEL if one.label == other.label else _OTHER_LABEL
+        known[one.shape, other.shape] = below + own
     return known[one.shape, other.shape]
 
 
 def align(ones: Sequence[Slot], others: Sequence[Slot], known: dict) -> tuple[int, Pairs]:
     """The heaviest order-preserving pairing of two rows of siblings, and its weight."""
-    if len(ones) * len(others) > _LARGEST_ALIGNMENT:
-        # Rows of thousands are paired half by half, which keeps the cost linear.
-        a, b = len(ones) // 2, len(others) // 2
+    if len(ones) > 1 and len(ones) * len(others) > _LARGEST_TABLE:
+        # One row is halved, and the other cut where a best pairing passes (Hirschberg, 1975).
+        a = len(ones) // 2
+        ahead = _prefix_weights(ones[:a], others)
+        behind = _prefix_weights(ones[a:][::-1], others[::-1])
+        b = int(np.argmax(ahead + behind[::-1]))
         front, back = align(ones[:a], others[:b], known), align(ones[a:], others[b:], known)
         return front[0] + back[0], front[1] + [(i + a, j + b) for i, j in back[1]]
 
@@ -96,6 +104,29 @@ def align(ones: Sequence[Slot], others: Sequence[Slot], known: dict) -> tuple[in
     return best[-1][-1], pairs[::-1]
 
 
+def _prefix_weights(ones: Sequence[Slot], others: Sequence[Slot]) -> np.ndarray:
+    """The weight of the heaviest pairing of `ones` with each prefix of `others`."""
+    # Siblings that differ only in their own label match alike below it, so one stands for all.
+    builds: dict[tuple, int] = {}
+    labels: dict[str, int] = {}
+    build_of, label_of = np.empty((2, len(others)), np.int64)
+    for j, other in enumerate(others):
+        build_of[j] = builds.setdefault((other.kind, *(inner.shape for inner in other.children)), j)
+        label_of[j] = labels.setdefault(other.label, j)
+
+    best = np.zeros(len(others) + 1, np.int64)
+    for one in ones:
+        weights, known = np.zeros(len(others), np.int64), {}
+        for j in builds.values():
+            if one.kind == others[j].kind:
+                weights[j] = align(one.children, others[j].children, known)[0] + _OTHER_LABEL
+        weights = weights[build_of]
+        same_label = (weights > 0) & (label_of == labels.get(one.label, -1))
+        weights[same_label] += _SAME_LABEL - _OTHER_LABEL
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights))
+    return best
+
+
 @dataclass(slots=True)
 class _Findings:
     """What all pages together say about a slot. The numbers are characters, per element."""

@@ -10,7 +10,7 @@ import pytest
 from rollcall.llm.dom import parse
 from rollcall.llm.extraction import extract_articles, run_article_texts
 from rollcall.llm.tables import PAGES
-from rollcall.llm.wrappers import Slot, Wrapper, match
+from rollcall.llm.wrappers import Slot, Wrapper, align, match
 from rollcall.operators.frames import small_frame
 from rollcall.sources.tables import read_table
 from tests.llm.support import prose
@@ -120,6 +120,29 @@ def test_very_deep_and_very_wide_pages_stay_whole():
     assert [len(text.split("\n")) for text in articles(*wide)] == [3000, 3000]
 
 
+def test_wide_rows_pair_as_well_as_by_the_full_table():
+    random = Random(1)
+
+    def siblings(count: int) -> list[Slot]:
+        tags, insides = random.choices(["div", "section"], k=count), ["x", "<p>x", "<h2>x</h2><p>x"]
+        html = "".join(
+            f'<{tag} class="{prose(random, 1)}">{random.choice(insides)}</{tag}>'
+            for tag in tags
+        )
+        return [Slot(child, 0) for child in parse(html).children]
+
+    for sizes in [(65, 64), (200, 90), (3, 1500), (1, 4200), (4200, 1)]:
+        ones, others = map(siblings, sizes)
+        best = [0] * (len(others) + 1)
+        for one in ones:
+            above, best = best, [0]
+            for j, other in enumerate(others):
+                best.append(max(best[j], above[j + 1], above[j] + match(one, other, {})))
+        weight, pairs = align(ones, others, {})
+        assert weight == best[-1] == sum(match(ones[i], others[j], {}) for i, j in pairs)
+        assert all(list(side) == sorted(set(side)) for side in zip(*pairs, strict=True))
+
+
 def test_every_row_gets_its_article(spark, no_broadcasts):
     made = [(n, f"https://big.example/{n}", *page("opaque", n)) for n in range(1, 100)]
     made += [(n, f"HTTP://Small.example:80/{n}", *page("table", n)) for n in range(100, 104)]
