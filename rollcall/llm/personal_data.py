@@ -8,6 +8,7 @@ rule describes (after Agichtein and Gravano, "Snowball", 2000). Only built-in fu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ class Bootstrap:
     It needs `min_support` distinct known values of one kind and a confidence of `min_confidence`.
     And in `min_coverage` of the places where its words occur, anywhere in the corpus, something
     like an identifier must stand beside them; that rules out patterns like `the _`.
+
+    The search goes on until it finds no new value, unless `rounds` sets an earlier end.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_support: int = 3
     min_confidence: float = 0.5
     min_coverage: float = 0.2
@@ -143,7 +146,7 @@ def trusted_patterns(graph: DataFrame, entities: DataFrame, bootstrap: Bootstrap
 def discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The `seeds` and all values that trusted patterns lead to, with `kind` and `confidence`."""
     entities = seeds
-    for _ in range(bootstrap.rounds):
+    for _ in islice(repeat(None), bootstrap.rounds):
         patterns = materialize(trusted_patterns(graph, entities, bootstrap))
         any_is_right = F.round(1 - F.product(1 - F.col("confidence")), 9)
         fresh = materialize(
@@ -157,7 +160,7 @@ def discover(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFr
         )
         if fresh.isEmpty():
             break
-        entities = entities.union(fresh)
+        entities = materialize(entities.union(fresh))
     return entities
 
 

@@ -86,6 +86,18 @@ def test_patterns_reach_new_formats_round_by_round(spark):
     assert learned_from(spark, texts) == first_round | {("phone", "ZX/4471")}
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    leads = ["Ring", "Pager", "Desk", "Fax", "Telex"]
+    links = [[f"+1 555 010 99{n:02}" for n in range(6)]]
+    links += [[f"555-01{step}{n}" for n in range(6)] for step in range(len(leads))]
+    texts = [
+        f"Our {lead} {number}"
+        for step, lead in enumerate(leads)
+        for number in links[step] + links[step + 1]
+    ]
+    assert learned_from(spark, texts) == {("phone", value) for link in links[1:] for value in link}
+
+
 def test_common_words_and_copies_make_no_patterns(spark):
     texts = [f"the user{n}@example.org" for n in range(6)] + ["the 2020-01-05", "the cat " * 60]
     texts += ["Write one@example.org"] * 9 + ["Write 1999-12-31"]
