@@ -38,7 +38,6 @@ _WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—"
 _AFFIX_LETTERS = range(3, 10)
 _CACHED_WORDS = 500_000
 
-_MOST_CUES = 5000
 _LEAST_EVIDENCE = 3.0
 # The L1 penalty on a cue is this, divided by the square of the evidence for it.
 _PENALTY = 15.0
@@ -214,7 +213,7 @@ def _promising_cues(
     share = toxic / (toxic + clean)
     evidence = toxic * np.log(share / usual) + clean * np.log(clean / (toxic + clean) / (1 - usual))
     evidence[share < (1 + usual) / 2] = 0
-    best = np.argsort(-evidence, kind="stable")[:_MOST_CUES]
+    best = np.argsort(-evidence, kind="stable")
     best = best[evidence[best] >= _LEAST_EVIDENCE]
 
     renumbered = np.full(len(numbers), -1)

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers, by held-out accuracy and on awkward rows."""
 
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -119,6 +120,19 @@ def test_an_unseen_form_is_located_at_the_end_of_a_long_text(spark, toxicity_mod
     assert [toxic.text[s.start : s.end] for s in toxic.offending] == ["Ünço GROBNAKISH mine"]
 
 
+def test_rare_insults_are_learnt_beside_many_common_ones():
+    random = Random(5)
+    # Random letters, made up to stand for a large toxic vocabulary.
+    insults = ["".join(random.choices(ascii_lowercase, k=10)) for _ in range(450)]
+    uses = insults * 6 + insults[:400] * 3
+    texts = [f"{prose(random, 4)[:-1]} {insult}" for insult in uses]
+    clean = [prose(random, 18) for _ in uses * 8]
+    labels = np.repeat([1.0, 0.0], [len(texts), len(clean)])
+    model = toxicity.learn_toxicity(pa.array(texts + clean), labels)
+    scores, _ = model.score(pa.array([*insults, prose(random, 60)]))
+    assert [score >= 0.5 for score in scores.to_pylist()] == [True] * len(insults) + [False]
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences():
     score = toxicity.ToxicityModel({"meh": 2.0}, bias=-3.0).score
     scores, offending = score(pa.array(["Meh", "Fine", "Meh. Fine. Meh.\nMeh"]))
