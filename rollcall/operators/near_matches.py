@@ -8,6 +8,8 @@ way to skip a code point, and an equi-join on signatures finds every match and n
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.frames import shuffle_partitions
+
 
 def within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every `text` and `candidate` at Levenshtein distance 0 or 1, with that number as `edits`.
@@ -16,13 +18,14 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     texts = texts.toDF("text").withColumn("text_id", _digest("text"))
     candidates = candidates.toDF("candidate").withColumn("candidate_id", _digest("candidate"))
+    # Spark takes signatures to be as small as the texts behind them, and would broadcast them.
     return (
         _signatures(texts, "text", "text_id")
-        .join(_signatures(candidates, "candidate", "candidate_id"), "signature")
+        .join(_signatures(candidates, "candidate", "candidate_id").hint("merge"), "signature")
         .select("text_id", "candidate_id")
         .distinct()
-        .join(texts, "text_id")
-        .join(candidates, "candidate_id")
+        .join(texts.hint("merge"), "text_id")
+        .join(candidates.hint("merge"), "candidate_id")
         .select("text", "candidate", F.levenshtein("text", "candidate", 1).alias("edits"))
         .where(F.col("edits") >= 0)
     )
@@ -41,7 +44,7 @@ def _signatures(rows: DataFrame, text: str, text_id: str) -> DataFrame:
     # A closing mark makes the cut after the last code point a cut like any other.
     code_points = F.split(F.concat(text, F.lit("$")), "")
     hashed = (
-        rows.repartition(text_id)
+        rows.repartition(shuffle_partitions(rows.sparkSession), text_id)
         .select(text_id, F.char_length(text).alias("length"), code_points.alias("code_points"))
         .select(text_id, "length", F.posexplode("code_points").alias("place", "code_point"))
         .select(

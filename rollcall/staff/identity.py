@@ -51,14 +51,14 @@ def unmatched_number_suggestions(attendance: DataFrame, raw_employees: DataFrame
         attendance.where(F.isnotnull("nip"))
         .groupBy("nip")
         .agg(F.count("*").alias("records"))
-        .join(known, "nip", "left_anti")
+        .join(known.hint("merge"), "nip", "left_anti")
         .withColumn("text", clean_text("nip"))
     )
     matches = within_one_edit(unknown.select("text").distinct(), known.where(is_filled("nip")))
     suggestions = matches.groupBy("text").agg(
         F.min(F.struct("edits", "candidate")).alias("best"), F.count("*").alias("matches")
     )
-    return unknown.join(suggestions, "text", "left").select(
+    return unknown.join(suggestions.hint("merge"), "text", "left").select(
         "nip",
         "records",
         F.col("best.candidate").alias("suggested_nip"),

@@ -180,3 +180,8 @@ def test_near_matches_read_long_texts_to_the_end(spark):
     candidates = small_frame(spark, [(stem + end,) for end in ("a", "ba", "ac")], "text string")
     found = rows_of(within_one_edit(texts, candidates))
     assert sorted(candidate.lstrip("x") for _, candidate, _ in found) == ["a", "ac"]
+
+
+def test_near_matches_broadcast_nothing(spark):
+    texts = small_frame(spark, [(f"E{n}",) for n in range(50)], "text string")
+    assert "Broadcast" not in plan_of(within_one_edit(texts, texts))
