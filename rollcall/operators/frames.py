@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 # What one task may hold in memory, as stored bytes; rows take several times that once unpacked.
 TASK_BYTES = 16 * 1024 * 1024
+# How many narrow rows one task may sort.
+TASK_ROWS = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(stored: DataFrame) -> int:
+    """Enough partitions to sort a stored table. Spark goes by packed bytes, which say little."""
+    return max(stored.count() // TASK_ROWS + 1, stored.sparkSession.sparkContext.defaultParallelism)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

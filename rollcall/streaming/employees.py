@@ -7,6 +7,7 @@ from rollcall.functions.dates import month_start
 from rollcall.functions.measures import sums
 from rollcall.functions.status import ABSENT, has_status
 from rollcall.functions.text import clean_text
+from rollcall.operators.frames import tasks_for
 from rollcall.operators.joins import prefilter
 from rollcall.operators.numbering import number_lines
 from rollcall.operators.ranking import latest_per
@@ -95,15 +96,16 @@ class EmployeeStatus(FeedJob):
         touched = changes.select("nip", month_start()).distinct()
 
         entries = draft.read(LEDGER, months).withColumn("month_start", month_start())
-        entries = prefilter(entries, touched, period).join(touched, period)
-        days = latest_per(entries, [*DAY_KEY, "month_start"]).select(
+        likely = prefilter(entries, touched, period).repartition(tasks_for(entries), *period)
+        # With the keys in this order, one sort serves both the days and their months.
+        days = latest_per(likely, [*period, "tanggal"]).select(
             *period,
             F.col("tanggal").alias("last_day"),
             F.col("status_absen").alias("last_status"),
             has_status(ABSENT).cast("bigint").alias("absent_run"),
             (~has_status(ABSENT)).alias("interrupted"),
         )
-        redone = _summarise(days, *period)
+        redone = _summarise(days, *period).join(touched.hint("merge"), period)
         draft.create_revised(_STATUS_MONTHS, redone.schema, period)
         numbers = draft.revise(_STATUS_MONTHS, redone).select("nip")
 

@@ -5,12 +5,14 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollcall.operators import frames
 from rollcall.schemas import RAW_ATTENDANCE
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_raw
 from rollcall.star.reconciliation import REJECTED, MatchCounts, rejected_attendance
-from rollcall.streaming import sql
+from rollcall.streaming import employees, sql
 from rollcall.streaming.employees import EmployeeStatus, LateLeaderboard, run_stream_employee_status
 from rollcall.streaming.ingest import DropResends, FactIngest, static_dimensions
 from rollcall.streaming.job import CheckpointMismatch, read_feed
@@ -179,3 +181,18 @@ def test_a_late_correction_joins_two_runs_of_absence_while_the_stream_runs(store
         ]
     finally:
         query.stop()
+
+
+def test_a_large_batch_of_days_is_summed_up_in_small_tasks(store, feed, monkeypatch):
+    most_rows, summarise = [], employees._summarise
+
+    def measuring(periods, *keys):
+        per_task = periods.groupBy(F.spark_partition_id()).count()
+        most_rows.append(per_task.agg(F.max("count")).first()[0])
+        return summarise(periods, *keys)
+
+    monkeypatch.setattr(employees, "_summarise", measuring)
+    monkeypatch.setattr(frames, "TASK_ROWS", 100)
+    feed.deliver([(n, f"E{n // 2}", f"2025-01-0{n % 2 + 1}") for n in range(4000)])
+    assert EmployeeStatus(store).catch_up(feed.stream).count() == 2000
+    assert most_rows[0] <= 200
