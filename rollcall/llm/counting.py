@@ -8,7 +8,7 @@ and the key space is cut into as many ranges:
 2. Each range adds up the counts, and answers each block with just the keys that are repeated.
 3. Each block reads its texts again, from the same shuffle, together with the answers.
 
-A text or key that is everywhere costs one entry per batch or block, as in a partial aggregate.
+A text or key that is everywhere is summed up per batch or block, as in a partial aggregate.
 """
 
 import math
@@ -21,12 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.llm.tasks import ship_library, small_slices
+from rollcall.llm.tasks import offsets_of, ship_library, small_slices
 
 Counts = Callable[[np.ndarray], np.ndarray]
 
 _BLOCK_BYTES = 8 * 1024 * 1024
 _PARCELS = "receiver int, sender int, keys binary, counts binary"
+_SIEVE_BITS = 22
+
+
+def marked(keys: np.ndarray, indexed: np.ndarray | bool) -> np.ndarray:
+    """The keys with their lowest bit set where a text is indexed, and clear where it only asks."""
+    return keys & ~np.uint64(1) | indexed
 
 
 def describe_distinct_texts(
@@ -38,9 +44,10 @@ def describe_distinct_texts(
 ) -> DataFrame:
     """For each distinct `text`, its lowest binary `tag` and the columns that `describe` makes.
 
-    `keys_of` lists the well-mixed 64-bit keys of some texts. `describe` gets texts and a function
-    from their keys to the counts over all distinct texts. Within a range only 32 bits of a key are
-    kept, so a count is now and then too high, but never too low and the same for all who ask.
+    `keys_of` lists the well-mixed 64-bit keys of some texts, `marked`. `describe` gets texts and a
+    function from their keys to the counts over all distinct texts; a key under which no text is
+    indexed counts once. Within a range only 31 bits of a key are kept, so a count is now and then
+    too high, but never too low and the same for all who ask.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -48,22 +55,38 @@ def describe_distinct_texts(
     result = StructType.fromDDL(f"tag binary, text_id bigint, {schema}")
 
     def shorten(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) % blocks << 32) | (keys & 0xFFFFFFFF)
+        return ((keys >> 32) * blocks & 0xFFFFFFFF << 32) | (keys & 0xFFFFFFFF)
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = [shorten(keys_of(block["text"][part])) for part in small_slices(block["text"])]
-        keys, counts = np.unique(np.concatenate(keys, axis=None), return_counts=True)
-        return _pack(keys >> 32, block["block"][0].as_py(), keys, counts)
+        some = block["text"]
+        keys = np.concatenate([shorten(keys_of(some[part])) for part in small_slices(some)])
+        keys.sort()
+        # A run of equal keys is cut before its length outgrows a byte.
+        opens = _run_starts(keys)
+        opens[::255] = True
+        again = np.flatnonzero(~opens)
+        counts = np.ones(len(keys) - len(again), np.uint8)
+        np.add.at(counts, again - np.arange(len(again)) - 1, np.uint8(1))
+        cuts = np.searchsorted(keys, np.arange(blocks + 1, dtype=np.uint64) << 32)
+        cuts -= np.searchsorted(again, cuts)
+        sender = block["block"][0].as_py()
+        return _pack(np.arange(blocks), cuts, sender, keys.astype(np.uint32)[opens], counts)
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        key_ranges, keys, totals = _unpack(answers.sort_by("sender"))
-        repeated = np.append(key_ranges.astype(np.uint64) << 32 | keys, np.uint64(2**64 - 1))
-        totals = np.append(totals, 1)
+        key_ranges, cuts, keys, totals = _unpack(answers.sort_by("sender"), np.uint32)
+        repeated = np.repeat(key_ranges.astype(np.uint64) << 32, np.diff(cuts)) | keys | 1
+        repeated, totals = np.append(repeated, np.uint64(2**64 - 1)), np.append(totals, 1)
+        # Most keys are not repeated, and one look at this table spares them the search.
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[keys >> 32 - _SIEVE_BITS] = True
 
         def counts(wanted: np.ndarray) -> np.ndarray:
-            wanted = shorten(wanted)
-            places = np.searchsorted(repeated, wanted)
-            return np.where(repeated[places] == wanted, totals[places], 1)
+            likely = np.flatnonzero(sieve.take(wanted.astype(np.uint32) >> 32 - _SIEVE_BITS))
+            sought = shorten(wanted.take(likely)) | 1
+            places = np.searchsorted(repeated, sought)
+            found = np.ones(wanted.shape, np.int64)
+            found.put(likely, np.where(repeated[places] == sought, totals[places], 1))
+            return found
 
         ids = (block["block"][0].as_py() << 32) + np.arange(len(block))
         parts = (
@@ -92,33 +115,51 @@ def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    askers, keys, counts = _unpack(questions)
-    _, distinct = np.unique(keys, return_inverse=True)
-    totals = np.bincount(distinct, counts).clip(max=2**32 - 1)[distinct]
-    repeated = totals > 1
+    askers, cuts, keys, counts = _unpack(questions, np.uint8)
+    # In sorted order, a key's indexed entries follow its others.
+    ordered = np.sort(keys)
+    followers, several = ordered[1:][ordered[1:] == ordered[:-1] | 1], keys[counts > 1]
+    repeated = np.sort(np.append(followers, several[several & 1 == 1]))
+    repeated = repeated[_run_starts(repeated)]
+
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[repeated >> 32 - _SIEVE_BITS] = True
+    entries = np.flatnonzero(sieve[keys >> 32 - _SIEVE_BITS])
+    sought = keys[entries] | 1
+    places = np.searchsorted(repeated, sought)
+    found = repeated.take(places, mode="clip") == sought
+    entries, places = entries[found], places[found]
+    totals = np.bincount(places, counts[entries]).clip(max=2**32 - 1).astype(np.uint32)[places]
     key_range = questions["receiver"][0].as_py()
-    return _pack(askers[repeated], key_range, keys[repeated], totals[repeated])
+    return _pack(askers, np.searchsorted(entries, cuts), key_range, keys[entries], totals)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
 
 
-def _pack(receivers: np.ndarray, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each run of entries with the same receiver."""
-    receivers = receivers.astype(np.int32)
-    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    offsets = pa.py_buffer((4 * np.append(starts, len(receivers))).astype(np.int32))
+def _pack(
+    receivers: np.ndarray, cuts: np.ndarray, sender: int, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row for each receiver that has entries, which lie between its two `cuts`."""
+    filled = np.flatnonzero(np.diff(cuts))
+    starts = np.append(cuts[filled], len(keys))
 
     def packed(numbers: np.ndarray) -> pa.Array:
-        buffers = [None, offsets, pa.py_buffer(numbers.astype(np.uint32))]
-        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        offsets = (starts * numbers.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+        return pa.Array.from_buffers(pa.binary(), len(filled), buffers)
 
-    senders = np.full(len(starts), sender, np.int32)
-    columns = [receivers[starts], senders, packed(keys), packed(counts)]
+    senders = np.full(len(filled), sender, np.int32)
+    columns = [receivers[filled].astype(np.int32), senders, packed(keys), packed(counts)]
     return pa.table(columns, names=["receiver", "sender", "keys", "counts"])
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sender, key and count of every entry."""
-    sizes = pc.binary_length(parcels["keys"]).to_numpy() // 4
+def _unpack(parcels: pa.Table, count_type: type) -> list[np.ndarray]:
+    """The senders, the cuts between their entries, and the key and count of every entry."""
+    cuts = offsets_of(pc.binary_length(parcels["keys"]).to_numpy() // 4)
     keys, counts = (
-        np.frombuffer(b"".join(parcels[name].to_pylist()), np.uint32) for name in ("keys", "counts")
+        np.frombuffer(b"".join(value.as_buffer() for value in parcels[name]), kind)
+        for name, kind in (("keys", np.uint32), ("counts", count_type))
     )
-    return np.repeat(parcels["sender"].to_numpy(), sizes), keys, counts
+    return [parcels["sender"].to_numpy(), cuts, keys, counts]

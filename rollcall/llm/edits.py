@@ -75,36 +75,36 @@ class Lines:
     def window_keys(
         self, width: int, zone: int, segments: np.ndarray, probing: np.ndarray
     ) -> list[np.ndarray]:
-        """Distinct entries of a line's number, a key, and whether it is indexed under that key.
+        """Entries of a line's number, an unmixed key, and whether it is indexed under that key.
 
-        A key stands for a window of `width` and for the stretch of `zone` characters in which it
-        starts. `probing` lines have those of all their windows. Each line is indexed under as many
-        windows as `segments` says, wherever they may have moved; `zone` must be twice that many.
+        A key stands for a window and for the stretch of `zone` characters in which it starts. Each
+        line is cut into as many parts as `segments` says, none shorter than `width`, and is indexed
+        under the first two windows of each, wherever a line that is no longer may have them. So
+        `probing` lines need only every second window. `zone` must be at least `segments`.
         """
-        least, origins, lengths = self._least(width), self._offsets[:-1], np.diff(self._offsets)
+        stride = min(width, 2)
+        window = width - stride + 1
+        origins, lengths = self._offsets[:-1], np.diff(self._offsets)
         numbers, zeros = np.arange(len(origins)), np.zeros_like(origins)
-
-        # One probe serves a run of windows with the same key. None reaches over the line's end.
-        zones = (lengths - width) // zone + 1
-        opens = np.append(True, least[1:] != least[:-1])
-        opens[np.repeat(origins, zones) + ranges(zeros, zones) * zone] = True
-        runs = np.flatnonzero(opens)
-        first_run = np.searchsorted(runs, origins)
-        per_line = (np.searchsorted(runs, origins + lengths - width + 1) - first_run) * probing
-        probed, prober = runs[ranges(first_run, per_line)], np.repeat(numbers, per_line)
-
-        # Some intact segment has no more edits before it than it has segments before it.
-        owner, segment = np.repeat(numbers, segments), ranges(zeros, segments)
-        start = segment * (lengths[owner] // segments[owner])
-        own = least[origins[owner] + start]
-
-        line = np.concatenate([prober, owner, owner])
-        where = np.concatenate([probed - origins[prober], start - segment, start + segment]) // zone
-        keys = scramble(np.concatenate([least[probed], own, own])) + where.astype(np.uint64)
-        order = (keys ^ scramble(numbers.astype(np.uint64))[line]).argsort()
-        line, keys = line[order], keys[order]
-        heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])))
-        return [line[heads], keys[heads], np.logical_or.reduceat(order >= len(prober), heads)]
+        per_line = ((lengths - window) // stride + 1).clip(min=0) * probing
+        probed = ranges(zeros, per_line) * stride
+
+        # Some intact segment has no more edits on either side of it than it has segments there.
+        owner = np.repeat(numbers, segments * stride)
+        segment, step = np.divmod(ranges(zeros, segments * stride), stride)
+        start = segment * (lengths // segments.clip(min=1))[owner] + step
+        home, lowest = start // zone, (start - segment) // zone
+        highest = (start + np.minimum(segment, segments[owner] - 1 - segment)) // zone
+        moved, also_probed = lowest != highest, probing[owner] & (start % stride == 0)
+
+        line = np.concatenate([np.repeat(numbers, per_line), owner[~also_probed], owner[moved]])
+        starts = np.concatenate([probed, start[~also_probed], start[moved]])
+        where = starts // zone
+        where[len(where) - moved.sum() :] = (lowest + highest - home)[moved]
+        indexed = np.repeat([False, True], [len(probed), len(line) - len(probed)])
+        indexed[(offsets_of(per_line)[owner] + start // stride)[also_probed]] = True
+        keys = self._window_hashes(window)[origins[line] + starts] + where.view(np.uint64)
+        return [line, keys, indexed]
 
     def tallies(self) -> np.ndarray:
         """A row for each line with its characters counted into bins, modulo 256.
@@ -136,17 +136,12 @@ class Lines:
         words = (((pairs >> 6 & 1) ^ half) << (pairs & 63) for half in (0, 1))
         return [np.bitwise_xor.reduceat(word, self._offsets[:-1]) for word in words]
 
-    def _least(self, width: int) -> np.ndarray:
-        """For each window of `width`, the least hash of a substring three quarters as long."""
-        size, gram = len(self._points), max(3 * width // 4, 1)
+    def _window_hashes(self, width: int) -> np.ndarray:
+        size = len(self._points)
         bits = max(size.bit_length(), 20)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(self._points * _powers(bits)[1 : size + 1], out=sums[1:])
-        least = (sums[gram:] - sums[:-gram]) * _powers(bits, -1)[: size + 1 - gram]
-        covered = 1
-        while step := min(covered, width - gram + 1 - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return least
+        return (sums[width:] - sums[:-width]) * _powers(bits, -1)[: size + 1 - width]
 
 
 @cache

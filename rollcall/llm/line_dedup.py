@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import long_lines
-from rollcall.llm.counting import Counts, describe_distinct_texts
+from rollcall.llm.counting import Counts, describe_distinct_texts, marked
 from rollcall.llm.edits import Lines, Tolerance, probes, within_distance
 from rollcall.llm.expressions import let, positions, trim_line
 from rollcall.llm.tables import (
@@ -53,9 +53,11 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
     lines, bands = _placed_lines(docs).toDF("tag", "text"), long_lines.bands(tolerance)
     needed = [long_lines.reaches(tolerance, band, F.col("text")) for band in bands]
     sizes = lines.agg(*(F.sum(F.when(some, F.octet_length("text"))) for some in needed)).first()
+    # The largest band goes first, while no results of the others take up disk space.
+    by_size = sorted(zip(bands, needed, sizes, strict=True), key=lambda part: -(part[2] or 0))
     parts = (
         _distinct_lines(lines.where(some), size or 0, tolerance, band)
-        for band, some, size in zip(bands, needed, sizes, strict=True)
+        for band, some, size in by_size
         if size or band == bands[0]
     )
     firsts = reduce(lambda some, more: some.union(more), parts)
@@ -84,12 +86,11 @@ def _lines() -> Column:
 
 def _placed_lines(docs: DataFrame) -> DataFrame:
     """Each `line` that is not blank, with a `place` that sorts in the order of the corpus."""
+    # Selected beside the generator, the key would hash the whole text again for each of its lines.
+    keyed = docs.select(row_key().alias("row"), "text")
     return (
-        docs.select(row_key().alias("row"), F.posexplode(_lines()).alias("number", "line"))
-        .select(
-            F.concat("row", big_endian(F.col("number"), 4)).alias("place"),
-            trim_line(F.col("line")).alias("line"),
-        )
+        keyed.select("row", F.posexplode(F.transform(_lines(), trim_line)).alias("number", "line"))
+        .select(F.concat("row", big_endian(F.col("number"), 4)).alias("place"), "line")
         .where(F.col("line") != "")
     )
 
@@ -100,8 +101,9 @@ def _distinct_lines(
     """The first `place` of each line, its shared keys, and whether its length is `in_band`."""
 
     def keys_of(texts: pa.ChunkedArray) -> np.ndarray:
-        windows = long_lines.window_keys(tolerance, band, texts)
-        return np.append(_segment_keys(tolerance, texts), windows)
+        segments = _segment_keys(tolerance, texts)
+        own = np.arange(segments.shape[1]) <= tolerance.max_edits
+        return np.append(marked(segments, own), long_lines.window_keys(tolerance, band, texts))
 
     def describe(texts: pa.ChunkedArray, counts: Counts) -> list[pa.Array]:
         windows = long_lines.shared_windows(tolerance, band, texts, counts)
@@ -119,7 +121,8 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The `_placed_lines` at the given places and at a few others, each once."""
     rows = places.select(F.substring("place", 1, ROW_KEY_BYTES).alias("row"))
     holders = prefilter(docs.select("doc_id", "text", row_key().alias("row")), rows, ["row"])
-    return prefilter(_placed_lines(holders), places, ["place"]).select("place", "line").distinct()
+    lines = prefilter(_placed_lines(holders), places, ["place"])
+    return materialize_alone(lines.select("place", "line").distinct())
 
 
 def _under_flat_limit(tolerance: Tolerance, lines: pa.ChunkedArray) -> np.ndarray:

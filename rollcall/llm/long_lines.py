@@ -1,9 +1,9 @@
 """The edit-distance join for lines whose limit is a share of their length.
 
 A line with a limit of k edits is indexed under k + 1 segments, of which a match leaves one intact.
-Within a class of lengths all segments have one width, and a line probes with every window of that
-width. A window's key is its substring of least hash, which its neighbours mostly share, so keys are
-far fewer than windows (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+Within a class of lengths all segments have one width. A line probes with every second window, one
+character short of that width: any shorter, and unrelated lines would meet ever more often as the
+corpus grows.
 
 Long lines have too many keys to take their text to each. They meet by length, position and
 character counts, and only the pairs that these cannot rule out are given their texts and checked.
@@ -20,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.counting import Counts
+from rollcall.llm.counting import Counts, marked
 from rollcall.llm.edits import TALLY_BINS, Lines, Tolerance, each_within_distance, within_distance
 from rollcall.llm.tables import materialize_alone
 from rollcall.llm.tasks import lists_of, offsets_of, ranges, sorted_groups
+from rollcall.llm.tiles import all_slices, slice_of, team_tiles
 from rollcall.llm.words import scramble
+from rollcall.operators.frames import union_all
 from rollcall.operators.joins import lookup, prefilter
 
 WINDOW_COLUMNS = (
@@ -36,8 +38,14 @@ Band = tuple[float, float]
 
 # A bucket heavier than this is cut into slices, which are compared tile by tile.
 _SLICE_WEIGHT = 1024
+# A line's first candidate is sought in slices this light, a different one under each of its keys.
+# Of heavier buckets a few will do, since a line that stays unmatched then searches them all.
+_TRIAL_WEIGHT, _TRIAL_ONE_IN = 32, 4
+# A pass shuffles one row for so many characters of text, and so needs about the text's disk space.
+_CHARS_PER_ROW, _FEWEST_PASS_ROWS = 80, 2_000_000
 _PAIRS_AT_ONCE = 250_000
 _TRIED_SINGLY, _TRIED_TOGETHER = 12, 512
+_CLOSEST = "place binary, earlier binary, gap bigint"
 _TILE_COLUMNS = ("place", "team", "length", "tally", "indexed")
 
 
@@ -54,21 +62,25 @@ def reaches(tolerance: Tolerance, band: Band, line: Column) -> Column:
 
 
 def window_keys(tolerance: Tolerance, band: Band, lines: pa.ChunkedArray) -> np.ndarray:
-    """The keys to count. Segments weigh two, so a bucket that weighs under three holds no pair."""
-    _, keys, indexed = _windows(tolerance, band, lines)
-    return np.append(keys, keys[indexed])
+    """The `marked` keys to count."""
+    return np.concatenate([np.uint64([]), *(keys for _, keys in _windows(tolerance, band, lines))])
 
 
 def shared_windows(
     tolerance: Tolerance, band: Band, lines: pa.ChunkedArray, counts: Counts
 ) -> list[pa.Array]:
     """The `WINDOW_COLUMNS` of each line, with the keys under which it may meet another."""
-    row, keys, indexed = _windows(tolerance, band, lines)
-    weight = counts(keys).astype(np.int64)
-    shared = np.flatnonzero(weight > 2)
-    shared = shared[row[shared].argsort()]
+    found = [(np.int64([]), np.uint64([]), np.int64([]))]
+    for row, keys in _windows(tolerance, band, lines):
+        weight = counts(keys)
+        shared = np.flatnonzero(weight > 1)
+        found.append((row[shared], keys[shared], weight[shared]))
+    row, keys, weight = (np.concatenate(column) for column in zip(*found, strict=True))
+    # Of a line's entries under one key the last stays, which is indexed if any is.
+    order, buckets = np.lexsort((keys, row)), (keys >> 1).view(np.int64)
+    shared = order[np.diff(row[order], append=-1) | np.diff(buckets[order], append=-1) != 0]
     windows = pa.StructArray.from_arrays(
-        [keys[shared].view(np.int64), indexed[shared], weight[shared]], ["key", "indexed", "weight"]
+        [buckets[shared], keys[shared] & 1 == 1, weight[shared]], ["key", "indexed", "weight"]
     )
     per_line = np.bincount(row[shared], minlength=len(lines))
     tallies = np.zeros((len(lines), TALLY_BINS), np.uint8)
@@ -86,75 +98,86 @@ def near_copies(
     `lines_at` gives `place` and `line` for at least the places that it is asked for.
     """
 
-    def slice_of(size: str) -> Column:
-        return F.pmod(F.xxhash64("key", "place"), F.ceil(F.col(size) / _SLICE_WEIGHT))
-
-    def all_slices(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / _SLICE_WEIGHT) - 1))
+    def own(size: str, most: int = _SLICE_WEIGHT) -> Column:
+        return slice_of(size, most, "key", "place")
 
     def dealt(rows: DataFrame, asks: bool, *tile: Column | str) -> DataFrame:
         tile_id = F.xxhash64("key", *tile).alias("tile")
-        return rows.select(tile_id, F.lit(asks).alias("asks"), *_TILE_COLUMNS)
+        return rows.select("key", tile_id, F.lit(asks).alias("asks"), *_TILE_COLUMNS)
+
+    def passes(tiles: DataFrame, rows: int, step: Callable, schema: str) -> Iterator[DataFrame]:
+        """`step` on one share of the keys after another: in a larger corpus more keys meet."""
+        count = rows // max(chars // _CHARS_PER_ROW, _FEWEST_PASS_ROWS) + 1
+        for number in range(count):
+            share = tiles.where(F.pmod(F.xxhash64("key"), F.lit(count)) == number).drop("key")
+            grouped = share.repartition("tile")
+            in_order = grouped.sortWithinPartitions("tile", "place", F.desc("asks"))
+            yield in_order.mapInArrow(partial(step, tolerance), schema)
 
-    def in_order(rows: DataFrame, group: str, step: Callable, schema: str) -> DataFrame:
-        grouped = rows.repartition(group).sortWithinPartitions(group, "place")
-        return grouped.mapInArrow(partial(step, tolerance), schema)
+    chars = firsts.agg(F.sum("length")).first()[0] or 0
 
     # In a family of near copies, the closest candidate settles nearly every line.
-    no_team = F.lit(None).cast("bigint").alias("team")
+    no_team, trial = F.lit(0).cast("bigint").alias("team"), min(_TRIAL_WEIGHT, _SLICE_WEIGHT)
     members = firsts.select("place", no_team, "length", "tally", F.inline("windows"))
-    tiles = dealt(members, True, slice_of("weight"))
-    closest = materialize_alone(
-        in_order(tiles, "tile", _closest, "place binary, earlier binary, gap bigint")
-        .where(F.col("earlier") < F.col("place"))
-        .groupBy("place")
-        .agg(F.min(F.struct("gap", "earlier"))["earlier"].alias("earlier"))
+    on_trial = members.where((F.col("weight") <= trial) | (F.col("key") % _TRIAL_ONE_IN == 0))
+    tiles = dealt(on_trial, True, own("weight", trial))
+    best = union_all(
+        materialize_alone(
+            some.where(F.col("earlier") < F.col("place"))
+            .groupBy("place")
+            .agg(F.min(F.struct("gap", "earlier")).alias("best"))
+        )
+        for some in passes(tiles, on_trial.count(), _closest, _CLOSEST)
     )
+    earlier = F.min("best")["earlier"].alias("earlier")
+    closest = materialize_alone(best.groupBy("place").agg(earlier))
     places = closest.select(F.explode(F.array("place", "earlier")).alias("place"))
-    lines = materialize_alone(lines_at(places))
+    lines = lines_at(places)
     both = lookup(lookup(closest, lines, "place"), lines.toDF("earlier", "other"), "earlier")
     found = materialize_alone(both.mapInArrow(partial(_verify, tolerance), "place binary"))
 
     # Lines that it failed, and those that saw only a slice of a bucket, try all their candidates.
-    failed = materialize_alone(closest.select("place").join(found, "place", "left_anti"))
-    sliced = F.col("weight") > _SLICE_WEIGHT
+    failed = closest.select("place", F.lit(True).alias("failed"))
+    unseen = F.filter("windows", lambda window: F.col("failed") | (window["weight"] > trial))
+    # Askers with the same heaviest bucket form a team, whose candidates are listed together.
+    heaviest = F.array_max(F.transform("windows", lambda w: F.array(w["weight"], w["key"])))[1]
     askers = materialize_alone(
-        prefilter(members.where(~sliced), failed, ["place"])
-        .join(failed, "place", "left_semi")
-        .unionByName(members.where(sliced).join(found, "place", "left_anti"))
+        firsts.where(F.size("windows") > 0)
+        .join(found.hint("shuffle_hash"), "place", "left_anti")
+        .join(failed.hint("shuffle_hash"), "place", "left")
+        .withColumn("windows", unseen)
+        .where(F.size("windows") > 0)
+        .select("place", heaviest.alias("team"), "length", "tally", "windows")
     )
     if askers.isEmpty():
         return found
-    sizes = materialize_alone(askers.groupBy("key").agg(F.count("*").alias("askers")))
-    # Askers with the same heaviest bucket form a team, which gets each candidate's text only once.
-    teams = materialize_alone(
-        askers.groupBy("place")
-        .agg(F.max(F.struct("weight", "key")).alias("heaviest"))
-        .select("place", "heaviest.*")
-        .select(F.xxhash64("key", slice_of("weight")).alias("team"), "place")
+    asking = askers.select("place", "team", "length", "tally", F.inline("windows"))
+    buckets = materialize_alone(
+        asking.groupBy("key").agg(F.count("*").alias("askers"), F.max("weight").alias("weight"))
     )
-    askers = lookup(askers.drop("team"), sizes, "key").join(teams, "place")
-    askers = askers.withColumn("met", all_slices("weight"))
+    sizes, rows = buckets.drop("weight"), buckets.agg(F.sum("askers") + F.sum("weight")).first()[0]
+    asking = lookup(asking, sizes, "key").withColumn("met", all_slices("weight", _SLICE_WEIGHT))
     others = lookup(prefilter(members, sizes, ["key"]), sizes, "key")
-    tiles = dealt(askers, True, slice_of("askers"), "met").union(
-        dealt(others.withColumn("met", all_slices("askers")), False, "met", slice_of("weight"))
-    )
-    wanted = materialize_alone(
-        in_order(tiles, "tile", _wanted, "team bigint, place binary")
-        .withColumn("asks", F.lit(False))
-        .union(teams.withColumn("asks", F.lit(True)))
-        .groupBy("team", "place")
-        .agg(F.bool_or("asks").alias("asks"))
+    others = others.withColumn("met", all_slices("askers", _SLICE_WEIGHT))
+    tiles = dealt(asking, True, own("askers"), "met")
+    tiles = tiles.union(dealt(others, False, "met", own("weight")))
+    wanted = union_all(
+        materialize_alone(
+            some.groupBy("place")
+            .agg(F.array_distinct(F.flatten(F.collect_set("teams"))).alias("teams"))
+            .select(F.explode("teams").alias("team"), "place")
+        )
+        for some in passes(tiles, rows, _wanted, "place binary, teams array<bigint>")
     )
-    texts = lookup(wanted, materialize_alone(lines_at(wanted.select("place"))), "place")
-    return found.union(materialize_alone(in_order(texts, "team", _search, "place binary")))
+    texts = team_tiles(askers.select("team", "place"), wanted, "place", lines_at, _SLICE_WEIGHT)
+    more = texts.mapInArrow(partial(_search, tolerance), "place binary")
+    return found.union(materialize_alone(more))
 
 
-def _windows(tolerance: Tolerance, band: Band, lines: pa.ChunkedArray) -> list[np.ndarray]:
-    """`Lines.window_keys` by class: a line probes its own, and is indexed where matches may lie."""
+def _windows(tolerance: Tolerance, band: Band, lines: pa.ChunkedArray) -> Iterator[tuple]:
+    """Rows and their keys by class: a line probes its own, and is indexed where matches may lie."""
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
     limits, long_chars = tolerance.limit(lengths), tolerance.long_chars
-    found = [[np.empty(0, kind) for kind in (np.int64, np.uint64, bool)]]
     low = max(band[0], long_chars - tolerance.max_edits - 1, tolerance.min_chars)
     while low < min(band[1], lengths.max(initial=0) + 1):
         high, shortest = min(low + low // 6 + 1, band[1]), max(low, long_chars)
@@ -166,9 +189,8 @@ def _windows(tolerance: Tolerance, band: Band, lines: pa.ChunkedArray) -> list[n
             row, keys, own = Lines(lines.take(rows)).window_keys(
                 width, zone, (limits[rows] + 1) * indexed[rows], probing[rows]
             )
-            found.append([rows[row], scramble(keys ^ scramble(np.uint64([low]))), own])
+            yield rows[row], marked(scramble(keys ^ scramble(np.uint64([low]))), own)
         low = high
-    return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,42 +206,77 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _pairs(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A batch, its asking rows, rows further up in their tiles that may match, and their gaps."""
-    for batch in _whole_tiles(batches):
-        tile, asks, length, indexed = (
-            batch[name].to_numpy(zero_copy_only=False)
-            for name in ("tile", "asks", "length", "indexed")
+class _Tiles:
+    """A batch of whole tiles, in each of which the rows are in the order of the corpus."""
+
+    def __init__(self, tolerance: Tolerance, batch: pa.RecordBatch):
+        tile, self._length, self._indexed = (
+            batch[name].to_numpy(zero_copy_only=False) for name in ("tile", "length", "indexed")
         )
         packed = b"".join(batch["tally"].to_numpy(zero_copy_only=False))
-        tallies = np.frombuffer(packed, np.int8).reshape(-1, TALLY_BINS)
-        limits, top = tolerance.limit(length), np.searchsorted(tile, tile)
-        above = (np.arange(len(tile)) - top) * asks
+        self._tallies = np.frombuffer(packed, np.int8).reshape(-1, TALLY_BINS)
+        self._limits = tolerance.limit(self._length)
+        self.top = np.searchsorted(tile, tile)
+
+    def pairs(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each of `rows` with every row further up in its tile."""
+        top = self.top[rows]
+        above = rows - top
         cuts = np.flatnonzero(np.diff(offsets_of(above)[:-1] // _PAIRS_AT_ONCE, prepend=-1))
-        for start, end in pairwise([*cuts, len(tile)]):
-            one = np.repeat(np.arange(start, end), above[start:end])
-            other = ranges(top[start:end], above[start:end])
-            limit, longer = np.maximum(limits[one], limits[other]), length[one] - length[other]
-            fits = (abs(longer) <= limit) & indexed[np.where(longer > 0, one, other)]
-            one, other, limit, longer = one[fits], other[fits], limit[fits], longer[fits]
-            gap = abs(tallies[one] - tallies[other]).view(np.uint8).sum(1, np.int64) + abs(longer)
-            close = gap <= 2 * limit
-            yield batch, one[close], other[close], gap[close]
+        for start, end in pairwise([*cuts, len(rows)]):
+            sizes = above[start:end]
+            yield np.repeat(rows[start:end], sizes), ranges(top[start:end], sizes)
+
+    def close(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the pairs that may match, and their gaps."""
+        longer = self._length[one] - self._length[other]
+        longest = np.where(longer > 0, one, other)
+        limit = self._limits[longest]
+        fits = np.flatnonzero((abs(longer) <= limit) & self._indexed[longest])
+        apart = self._tallies.take(one[fits], 0) - self._tallies.take(other[fits], 0)
+        gap = abs(apart).view(np.uint8).sum(1, np.int64) + abs(longer[fits])
+        close = gap <= 2 * limit[fits]
+        return fits[close], gap[close]
 
 
 def _closest(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, one, other, gap in _pairs(tolerance, batches):
-        order = np.lexsort((gap, one))
-        best = order[np.diff(one[order], prepend=-1) > 0]
-        places = (batch["place"].take(side[best]) for side in (one, other))
-        yield pa.record_batch([*places, gap[best]], names=["place", "earlier", "gap"])
+    for batch in _whole_tiles(batches):
+        tiles = _Tiles(tolerance, batch)
+        for one, other in tiles.pairs(np.arange(len(batch))):
+            close, gap = tiles.close(one, other)
+            one, other = one[close], other[close]
+            order = np.lexsort((gap, one))
+            best = order[np.diff(one[order], prepend=-1) > 0]
+            places = (batch["place"].take(side[best]) for side in (one, other))
+            yield pa.record_batch([*places, gap[best]], names=["place", "earlier", "gap"])
 
 
 def _wanted(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `place` of each line that may match some asker of a `team`."""
-    for batch, one, other, _ in _pairs(tolerance, batches):
-        pairs = pa.table({"team": batch["team"].take(one), "place": batch["place"].take(other)})
-        yield from pairs.group_by(["team", "place"], use_threads=False).aggregate([]).to_batches()
+    """The `place` of each line that may match an asker, with the `teams` of those askers.
+
+    A line is held against a team's askers from the last one up, and only until one may match it.
+    """
+    for batch in _whole_tiles(batches):
+        tiles, team = _Tiles(tolerance, batch), batch["team"].to_numpy()
+        askers = np.flatnonzero(batch["asks"].to_numpy(zero_copy_only=False))
+        askers = askers[np.lexsort((team[askers], tiles.top[askers]))]
+        mates = np.flatnonzero(np.diff(team[askers]) | np.diff(tiles.top[askers]) == 0)
+        mate_above = np.full(len(batch), -1)
+        mate_above[askers[mates + 1]] = askers[mates]
+        offered = np.ones(len(batch), bool)
+        offered[askers] = False
+
+        for one, other in tiles.pairs(np.delete(askers, mates)):
+            wanted, trying = np.zeros(len(one), bool), np.flatnonzero(offered[other])
+            while len(trying):
+                close, _ = tiles.close(one[trying], other[trying])
+                wanted[trying[close]] = True
+                trying = np.delete(trying, close)
+                one[trying] = mate_above[one[trying]]
+                trying = trying[one[trying] > other[trying]]
+            lines, sizes = np.unique(other[wanted], return_counts=True)
+            teams = lists_of(team[one[wanted]][other[wanted].argsort(kind="stable")], sizes)
+            yield pa.record_batch({"place": batch["place"].take(lines), "teams": teams})
 
 
 def _verify(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,18 +291,19 @@ def _verify(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _search(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = (p for team in sorted_groups(batches, "team") for p in _matched(team, tolerance))
+    places = (p for tile in sorted_groups(batches, "tile") for p in _matched(tile, tolerance))
     for some in batched(places, 10_000):
         yield pa.record_batch({"place": pa.array(some, pa.binary())})
 
 
-def _matched(team: pa.RecordBatch, tolerance: Tolerance) -> Iterator[bytes]:
-    """The places of the asking lines that are near a line further up among the team's."""
-    texts, counts = team["line"].to_pylist(), Lines(team["line"]).pair_counts()
+def _matched(tile: pa.RecordBatch, tolerance: Tolerance) -> Iterator[bytes]:
+    """The places of the asking lines that are near an offered line further up in the tile."""
+    texts, counts = tile["line"].to_pylist(), Lines(tile["line"]).pair_counts()
     lengths = np.array([len(text) for text in texts])
-    for asker in np.flatnonzero(team["asks"].to_numpy(zero_copy_only=False)):
+    asks, offered = (tile[name].to_numpy(zero_copy_only=False) for name in ("asks", "offered"))
+    for asker in np.flatnonzero(asks):
         line, limits = texts[asker], tolerance.limit(lengths[:asker].clip(min=lengths[asker]))
-        close = np.flatnonzero(abs(lengths[:asker] - len(line)) <= limits)
+        close = np.flatnonzero((abs(lengths[:asker] - len(line)) <= limits) & offered[:asker])
         gaps = abs(counts[close] - counts[asker]).sum(1)
         order = gaps.argsort()
         close = close[order[(gaps <= 4 * limits[close])[order]]].tolist()
@@ -255,4 +313,4 @@ def _matched(team: pa.RecordBatch, tolerance: Tolerance) -> Iterator[bytes]:
             for some in batched(close[_TRIED_SINGLY:], _TRIED_TOGETHER)
         )
         if any(singly) or any(together):
-            yield team["place"][asker].as_py()
+            yield tile["place"][asker].as_py()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.counting import Counts, describe_distinct_texts
+from rollcall.llm.counting import Counts, describe_distinct_texts, marked
 from rollcall.llm.tables import materialize_alone, read_documents, row_key, text_digest, whole_text
 from rollcall.llm.tasks import lists_of, offsets_of, ranges
 from rollcall.llm.words import Words, scramble
@@ -149,7 +149,7 @@ def _rows_and_sets(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, Data
     sets = describe_distinct_texts(
         texts,
         rows.agg(F.sum("bytes")).first()[0] or 0,
-        lambda some: _shingle_sets(some, likeness.words)[0],
+        lambda some: marked(_shingle_sets(some, likeness.words)[0], True),
         partial(_partition_vertically, likeness),
         _SETS,
     )

@@ -131,6 +131,48 @@ def test_long_lines_go_as_by_brute_force(spark, monkeypatch, no_broadcasts, tole
     assert sorted(rows_of(found)) == brute_force(rows, tolerance)
 
 
+def test_lines_that_share_only_short_phrases_have_no_key_in_common():
+    random = Random(7)
+    phrases = [prose(random, 9)[:15] for _ in range(20)]
+    # Made-up lines that agree in runs of 15 characters, and nowhere else.
+    lines = (pa.chunked_array([[filler.join(phrases)]]) for filler in ("#####", "%%%%%"))
+    one, other = (long_lines.window_keys(Tolerance(), (0, 1000), line) >> 1 for line in lines)
+    assert len(one) and not set(one) & set(other)
+
+
+def test_several_passes_over_the_keys_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_FEWEST_PASS_ROWS", 300)
+    random, rows = Random(9), []
+    # Made-up lines, each followed by a copy in which only the last segment is intact.
+    for line in (prose(random, 40).replace(" ", "_")[:100] for _ in range(200)):
+        copy = "".join("#" if at in range(8, 80, 16) else letter for at, letter in enumerate(line))
+        rows += enumerate([line, copy], len(rows))
+    kept = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(rows_of(kept)) == rows[::2]
+
+
+def test_a_family_that_just_misses_is_searched_in_small_tiles(spark, monkeypatch):
+    search = long_lines._search
+
+    def bounded(tolerance, batches):
+        batches = list(batches)
+        sizes = Counter(tile for batch in batches for tile in batch["tile"].to_pylist())
+        if max(sizes.values(), default=0) > 128:
+            raise MemoryError("One tile holds much of the family")
+        return search(tolerance, iter(batches))
+
+    monkeypatch.setattr(long_lines, "_search", bounded)
+    monkeypatch.setattr(long_lines, "_SLICE_WEIGHT", 64)
+    monkeypatch.setattr(long_lines, "_FEWEST_PASS_ROWS", 10_000)
+    random = Random(8)
+    # Made-up lines with one start and the same characters, which their counts cannot tell apart.
+    start = prose(random, 40)[:100]
+    lines = [start + "".join(random.sample("abcdefghijkl", 12)) for _ in range(300)]
+    near = [(n,) for n, a in enumerate(lines) if any(within_distance(a, b, 5) for b in lines[:n])]
+    found = dedup_lines(documents(spark, list(enumerate(lines)))).where("text = ''")
+    assert near and sorted(rows_of(found.select("doc_id"))) == near
+
+
 def test_odd_rows_without_repeated_lines_are_left_alone(spark):
     docs = documents(spark, odd_rows())
     assert bag_of(drop_repeated_lines(docs)) == bag_of(docs)
