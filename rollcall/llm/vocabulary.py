@@ -10,9 +10,10 @@ encoding of every prefix, and no later byte ever changes an entry.
 import base64
 import math
 import re
+import weakref
 from array import array
 from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import accumulate, pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -53,9 +54,11 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
+        # Nothing here refers back to the vocabulary, so a worker frees its caches when it lets go.
+        self._compatible = partial(_compatible, self._halves, self._merges)
         self._endings = _endings_by_beginning(self._learn_merges())
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._compatible)
-        self._pieces = _PieceCache(self)
+        self._pieces = _PieceCache(weakref.proxy(self))
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self._ranks, self._splitter.pattern)
@@ -132,21 +135,6 @@ class Vocabulary:
         sizes = (len(piece.encode()) for piece in self._split(text))
         return list(pairwise(accumulate(sizes, initial=0)))
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Undo the merges along the seam, latest first, looking for one across it that came sooner.
-
-        Of two merges with the same rank, the one further left comes first.
-        """
-        halves, deadline = self._halves, math.inf
-        while self._merges.get((left, right), deadline) >= deadline:
-            if left in halves and (left > right or right not in halves):
-                deadline, left = left, halves[left][1]
-            elif right in halves:
-                deadline, right = right + 1, halves[right][0]
-            else:
-                return True
-        return False
-
     def _learn_merges(self) -> dict[bytes, int]:
         """Find the two halves of each token; return the tokens that merging can arrive at."""
         formed = {token: rank for token, rank in self._ranks.items() if len(token) == 1}
@@ -163,6 +151,22 @@ class Vocabulary:
         return formed
 
 
+def _compatible(halves: dict, merges: dict, left: int, right: int) -> bool:
+    """Undo the merges along the seam, latest first, looking for one across it that came sooner.
+
+    Of two merges with the same rank, the one further left comes first.
+    """
+    deadline = math.inf
+    while merges.get((left, right), deadline) >= deadline:
+        if left in halves and (left > right or right not in halves):
+            deadline, left = left, halves[left][1]
+        elif right in halves:
+            deadline, right = right + 1, halves[right][0]
+        else:
+            return True
+    return False
+
+
 def _endings_by_beginning(ranks: Mapping[bytes, int]) -> dict[bytes, tuple[tuple[int, int], ...]]:
     """For each beginning of a token, the size and id of the tokens that end it, longest first."""
     sized = {token: (len(token), rank) for token, rank in ranks.items()}

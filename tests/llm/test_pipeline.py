@@ -27,6 +27,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, vocabulary, tmp_path):
         102: f"{clean[2]}\n{own_line}",
         103: f"Kalomi suta rivo. {clean[3]}",
         104: f"{prose(random, 90)} {question} {prose(random, 90)}",
+        105: clean[4].replace(". ", ".\n"),
     }
     labels = [(n, int(n in clean), 0) for n in [*clean, *junk]]
     texts = [*(clean | junk | planted).items(), *odd_rows()]
@@ -38,8 +39,8 @@ def test_each_stage_removes_what_it_is_there_for(spark, vocabulary, tmp_path):
         assert docs.columns == DOCUMENTS.columns
         left.append({row.doc_id: row for row in docs.where("doc_id between 0 and 999").collect()})
     assert [stayed.keys() ^ clean.keys() for stayed in left] == [
-        {101, 102, 103, 104},
-        {102, 103, 104},
+        {101, 102, 103, 104, 105},
+        {102, 104, 105},
         {102, 104},
         {102},
     ]

@@ -1,6 +1,7 @@
 """Byte-level BPE against tiktoken, and as an exact round trip."""
 
 import sys
+import weakref
 from hashlib import sha256
 from random import Random
 
@@ -116,3 +117,11 @@ def test_digests_of_the_sample_corpus(spark, sample_dir, expected_ids):
     texts = rows_of(read_documents(spark, sample_dir).select("doc_id", "text"))
     expected = sorted((doc_id, *digests(text or "")) for doc_id, text in texts)
     assert sorted(rows_of(tokens.run_token_digests(spark, sample_dir))) == expected
+
+
+def test_a_vocabulary_is_freed_without_waiting_for_the_garbage_collector():
+    used = Vocabulary(BYTES)
+    used.encode("some text")
+    left = weakref.ref(used)
+    del used
+    assert left() is None
