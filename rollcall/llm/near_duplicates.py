@@ -9,9 +9,11 @@ Two documents can only link if they share one of their rarest shingles, their *p
 family of near copies every pair does, so pairs are tried in two sweeps. First each document meets
 the most typical holders of its prefix shingles, which joins up such a family with linear work.
 Then every pair that could still link two different groups is tried. No link between groups is lost.
+Where many documents share a prefix shingle, their pairs are screened in tiles before any is listed.
 `jaccard_join` is for those who need the links themselves, also the ones within a group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.counting import Counts, describe_distinct_texts, marked
 from rollcall.llm.tables import materialize_alone, read_documents, row_key, text_digest, whole_text
-from rollcall.llm.tasks import lists_of, offsets_of, ranges
+from rollcall.llm.tasks import lists_of, offsets_of, ranges, sorted_groups
+from rollcall.llm.tiles import team_tiles
 from rollcall.llm.words import Words, scramble
 from rollcall.operators.components import connected_components
 from rollcall.operators.joins import lookup
+from rollcall.operators.ranking import top_per
 
 # A shingle's place in the global order is the bit length of its frequency, followed by its hash.
 # The fragments are the ranges of places that agree in the former and in two bits of the latter.
@@ -35,6 +39,13 @@ _SETS = (
     "size bigint, shared bigint, typicality double, prefix array<bigint>,"
     " segments array<struct<fragment: bigint, shingles: array<bigint>>>"
 )
+_PAIRS = "one bigint, other bigint, sizes bigint"
+# The first sweep only saves work: the second tries whatever it has left out.
+_HUBS_PER_TEXT = 2
+# A prefix shingle with more holders than this is crowded.
+_CROWD = 32
+_TILE_TEXTS = 2048
+_SHINGLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -75,7 +86,7 @@ def jaccard_join(docs: DataFrame, likeness: Likeness = Likeness()) -> Joined:
     texts = materialize_alone(sets.select("tag", "text_id", "size").join(copies, "tag"))
 
     alone = sets.where(F.col("shared") > 0).withColumn("group", F.col("text_id"))
-    pairs = materialize_alone(_pairs_across_groups(_postings(alone, likeness.percent, "group")))
+    pairs = materialize_alone(_pairs_across_groups(alone, likeness.percent, spanning=False))
     links = materialize_alone(_links(pairs, alone, likeness.percent))
     for end in ("one", "other"):
         named = texts.select("text_id", "representative", "copies")
@@ -217,7 +228,7 @@ def _linked_groups(sets: DataFrame, percent: int) -> DataFrame:
     links = materialize_alone(_links(tried, sets, percent).select("one", "other"))
     groups = materialize_alone(connected_components(links))
 
-    across = _pairs_across_groups(_postings(_with_group(sets, groups), percent, "group"))
+    across = _pairs_across_groups(_with_group(sets, groups), percent, spanning=True)
     untried = materialize_alone(across.join(tried, ["one", "other"], "left_anti"))
     if untried.isEmpty():
         return groups
@@ -244,17 +255,27 @@ def _postings(sets: DataFrame, percent: int, *more: str) -> DataFrame:
 
 
 def _pairs_with_hubs(postings: DataFrame) -> DataFrame:
-    """Pair each text with the most typical text of each size class under its prefix shingles."""
+    """Pair each text with the hubs that it meets most often.
+
+    A hub is the most typical text of its size class under a prefix shingle.
+    """
     hubs = (
         postings.groupBy("shingle", F.floor(F.log(1.15, "size")))
         .agg(F.max(F.struct("typicality", "text_id", "size", "reach")).alias("partner"))
         .select("shingle", "partner")
     )
-    return _within_reach(lookup(postings, materialize_alone(hubs), "shingle", "left"))
+    met = _within_reach(lookup(postings, materialize_alone(hubs), "shingle", "left"))
+    meetings, order = met.groupBy(*met.columns).count(), [F.desc("count"), "one", "other"]
+    best = top_per(meetings, ["text_id"], order, _HUBS_PER_TEXT, "place")
+    return best.select("one", "other", "sizes").distinct()
+
 
+def _pairs_across_groups(sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """The pairs that may link different groups; if `spanning`, at least enough to connect them.
 
-def _pairs_across_groups(postings: DataFrame) -> DataFrame:
-    """All pairs from different groups under a prefix shingle. One is outside its largest group."""
+    Such a pair shares a prefix shingle, and one of the two is outside that shingle's largest group.
+    """
+    postings = _postings(sets, percent, "group")
     by_group = postings.groupBy("shingle", "group").agg(
         F.count("*").alias("texts"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -262,6 +283,7 @@ def _pairs_across_groups(postings: DataFrame) -> DataFrame:
         by_group.groupBy("shingle")
         .agg(
             F.count("*").alias("groups"),
+            F.sum("texts").alias("crowd"),
             F.max_by("group", "texts").alias("largest"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
@@ -272,26 +294,84 @@ def _pairs_across_groups(postings: DataFrame) -> DataFrame:
     holders = materialize_alone(
         lookup(postings, materialize_alone(contested), "shingle", "left").where(hopeful)
     )
-    strays = holders.where(F.col("group") != F.col("largest")).select(
+    stray, crowded = F.col("group") != F.col("largest"), F.col("crowd") > _CROWD
+    strays = holders.where(stray & ~crowded).select(
         "shingle", F.struct("text_id", "size", "reach", "group").alias("partner")
     )
-    return _within_reach(
-        lookup(holders, strays, "shingle").where(F.col("group") != F.col("partner.group"))
+    met = lookup(holders.where(~crowded), strays, "shingle")
+    pairs = _within_reach(met.where(F.col("group") != F.col("partner.group"))).drop("text_id")
+    if holders.where(stray & crowded).isEmpty():
+        return pairs.distinct()
+    tiles = _crowd_tiles(holders.where(stray & crowded), holders.where(crowded), sets)
+    return pairs.union(tiles.mapInArrow(partial(_screen, percent, spanning), _PAIRS)).distinct()
+
+
+def _crowd_tiles(strays: DataFrame, holders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Strays with the same most crowded shingle form a team, which meets each holder only once."""
+    most_crowded = F.max(F.struct("crowd", "shingle")).over(Window.partitionBy("text_id"))
+    strays = materialize_alone(strays.withColumn("team", most_crowded["shingle"]))
+    sought = strays.groupBy("team", "shingle").agg(
+        F.min("size").alias("team_size"), F.max("reach").alias("team_reach")
+    )
+    candidates = materialize_alone(
+        lookup(holders, materialize_alone(sought), "shingle")
+        .where((F.col("size") <= F.col("team_reach")) & (F.col("team_size") <= F.col("reach")))
+        .select("team", "text_id")
+        .distinct()
     )
+    askers = strays.select("team", "text_id").distinct()
+    whole = sets.select("text_id", "size", "group", F.flatten("segments.shingles").alias("places"))
+    return team_tiles(askers, candidates, "text_id", lambda _: whole, _TILE_TEXTS)
+
+
+def _screen(
+    percent: int, spanning: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pair each asker with one text of every other group in its tile that it overlaps enough."""
+    for tile in sorted_groups(batches, "tile"):
+        ids, sizes, groups, asks = (
+            tile[name].to_numpy(zero_copy_only=False)
+            for name in ("text_id", "size", "group", "asks")
+        )
+        askers, pairs = np.flatnonzero(asks), []
+        for asker, overlap in zip(askers, _overlaps(tile["places"], asks), strict=True):
+            enough = 100 * overlap >= percent * (sizes[asker] + sizes - overlap)
+            partners = np.flatnonzero(enough & (groups != groups[asker]))
+            reached, first = np.unique(groups[partners], return_index=True)
+            pairs += (sorted((asker, partner)) for partner in partners[first])
+            if spanning and len(reached):
+                groups = np.where(np.isin(groups, reached), groups[asker], groups)
+        if pairs:
+            one, other = np.array(pairs).T
+            columns = {"one": ids[one], "other": ids[other], "sizes": sizes[one] + sizes[other]}
+            yield pa.record_batch(columns)
+
+
+def _overlaps(sets: pa.ListArray, asks: np.ndarray) -> np.ndarray:
+    """For each set that `asks`, its overlaps with all sets, summed over stretches of the order."""
+    holder = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    _, shingle, holders = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+    counts = (holders > 1) & (np.bincount(shingle[asks[holder]], minlength=len(holders)) > 0)
+    holder, column = holder[counts[shingle]], offsets_of(counts)[shingle[counts[shingle]]]
+    stretch, column = np.divmod(column, _SHINGLES_AT_ONCE)
+
+    overlaps = np.zeros((asks.sum(), len(sets)), np.int64)
+    for entries in np.split(stretch.argsort(), np.bincount(stretch).cumsum()[:-1]):
+        held = np.zeros((len(sets), column[entries].max(initial=0) + 1), np.float32)
+        held[holder[entries], column[entries]] = 1
+        overlaps += (held[asks] @ held.T).astype(np.int64)
+    return overlaps
 
 
 def _within_reach(met: DataFrame) -> DataFrame:
-    """The distinct pairs of a text and its `partner` whose sizes leave room for a link."""
+    """Each `text_id` and the pair with its `partner`, where their sizes leave room for a link."""
     partner = F.col("partner")
     fits = (F.col("size") <= partner["reach"]) & (partner["size"] <= F.col("reach"))
-    return (
-        met.where(fits & (F.col("text_id") != partner["text_id"]))
-        .select(
-            F.least("text_id", partner["text_id"]).alias("one"),
-            F.greatest("text_id", partner["text_id"]).alias("other"),
-            (F.col("size") + partner["size"]).alias("sizes"),
-        )
-        .distinct()
+    return met.where(fits & (F.col("text_id") != partner["text_id"])).select(
+        "text_id",
+        F.least("text_id", partner["text_id"]).alias("one"),
+        F.greatest("text_id", partner["text_id"]).alias("other"),
+        (F.col("size") + partner["size"]).alias("sizes"),
     )
 
 

@@ -115,6 +115,31 @@ def test_a_large_family_is_joined_with_linear_work(spark, monkeypatch):
     assert sum(tried) < 3 * 1500
 
 
+def test_texts_that_just_miss_each_other_are_not_listed_pair_by_pair(spark, monkeypatch):
+    tried, verify = [], near_duplicates._links
+
+    def counting(pairs, *arguments):
+        tried.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    monkeypatch.setattr(near_duplicates, "_TILE_TEXTS", 128)
+    monkeypatch.setattr(near_duplicates, "_CROWD", 8)
+    random = Random(3)
+    # Made-up texts, each of five or six out of fourteen stock passages.
+    stock = [prose(random, 150) for _ in range(14)]
+    rows = [(n, " ".join(sorted(random.sample(stock, 6 - (n < 20))))) for n in range(500)]
+    assert bag_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows, Likeness())
+    assert sum(tried) < 10 * len(rows)
+
+
+def test_a_crowd_keeps_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_TEXTS", 32)
+    original = prose(Random(4), 100)
+    joined = jaccard_join(documents(spark, [(n, f"{original} w{n}") for n in range(60)]))
+    assert bag_of(joined.links.select("doc_id", "other_id")) == Counter(combinations(range(60), 2))
+
+
 def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     joined = jaccard_join(documents(spark, []))
