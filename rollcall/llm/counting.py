@@ -41,6 +41,7 @@ def describe_distinct_texts(
     keys_of: Callable[[pa.ChunkedArray], np.ndarray],
     describe: Callable[[pa.ChunkedArray, Counts], Sequence[pa.Array]],
     schema: str,
+    cut: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """For each distinct `text`, its lowest binary `tag` and the columns that `describe` makes.
 
@@ -48,6 +49,8 @@ def describe_distinct_texts(
     function from their keys to the counts over all distinct texts; a key under which no text is
     indexed counts once. Within a range only 31 bits of a key are kept, so a count is now and then
     too high, but never too low and the same for all who ask.
+
+    If the texts are only parts of the given rows, `cut` makes their `text` and `tag` from a batch.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -55,7 +58,10 @@ def describe_distinct_texts(
     result = StructType.fromDDL(f"tag binary, text_id bigint, {schema}")
 
     def shorten(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * blocks & 0xFFFFFFFF << 32) | (keys & 0xFFFFFFFF)
+        short = (keys >> 32).astype("<u8", copy=False)
+        short *= blocks
+        short.view("<u4")[::2] = keys
+        return short
 
     def ask(block: pa.Table) -> pa.Table:
         some = block["text"]
@@ -75,17 +81,15 @@ def describe_distinct_texts(
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         key_ranges, cuts, keys, totals = _unpack(answers.sort_by("sender"), np.uint32)
         repeated = np.repeat(key_ranges.astype(np.uint64) << 32, np.diff(cuts)) | keys | 1
-        repeated, totals = np.append(repeated, np.uint64(2**64 - 1)), np.append(totals, 1)
+        total_of = _directory(repeated, totals, blocks << 32, missing=1)
         # Most keys are not repeated, and one look at this table spares them the search.
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[keys >> 32 - _SIEVE_BITS] = True
 
         def counts(wanted: np.ndarray) -> np.ndarray:
             likely = np.flatnonzero(sieve.take(wanted.astype(np.uint32) >> 32 - _SIEVE_BITS))
-            sought = shorten(wanted.take(likely)) | 1
-            places = np.searchsorted(repeated, sought)
             found = np.ones(wanted.shape, np.int64)
-            found.put(likely, np.where(repeated[places] == sought, totals[places], 1))
+            found.ravel()[likely] = total_of(shorten(wanted.take(likely)) | 1)
             return found
 
         ids = (block["block"][0].as_py() << 32) + np.arange(len(block))
@@ -95,9 +99,12 @@ def describe_distinct_texts(
         )
         return pa.concat_tables(pa.table(columns, names=result.names) for columns in parts)
 
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _distinct_in_batch(map(cut, batches) if cut else batches)
+
     dealt = (
-        texts.select("text", "tag")
-        .mapInArrow(_distinct_in_batch, "text string, tag binary")
+        (texts if cut else texts.select("text", "tag"))
+        .mapInArrow(distinct, "text string, tag binary")
         .withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int"))
         .repartition("block")
         .groupBy("block", "text")
@@ -125,15 +132,37 @@ def _answer(questions: pa.Table) -> pa.Table:
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[repeated >> 32 - _SIEVE_BITS] = True
     entries = np.flatnonzero(sieve[keys >> 32 - _SIEVE_BITS])
-    sought = keys[entries] | 1
-    places = np.searchsorted(repeated, sought)
-    found = repeated.take(places, mode="clip") == sought
-    entries, places = entries[found], places[found]
+    place_of = _directory(repeated, np.arange(len(repeated)), 1 << 32, missing=-1)
+    places = place_of(keys[entries] | 1)
+    entries, places = entries[places >= 0], places[places >= 0]
     totals = np.bincount(places, counts[entries]).clip(max=2**32 - 1).astype(np.uint32)[places]
     key_range = questions["receiver"][0].as_py()
     return _pack(askers, np.searchsorted(entries, cuts), key_range, keys[entries], totals)
 
 
+def _directory(keys: np.ndarray, values: np.ndarray, end: int, missing: int) -> Counts:
+    """A function from keys to their values. The given ones are sorted and well mixed below `end`.
+
+    So a key's first bits tell where it is to within a few steps, which is faster than bisecting.
+    """
+    distinct = _run_starts(keys)
+    keys = np.append(keys[distinct].astype(np.int64), end)
+    values = np.append(values[distinct], missing)
+    shift = max((end // len(keys)).bit_length() - 2, 0)
+    firsts = offsets_of(np.bincount(keys >> shift)).astype(np.int32)
+
+    def find(sought: np.ndarray) -> np.ndarray:
+        sought = sought.astype(np.int64)
+        places = firsts[sought >> shift].astype(np.int64)
+        behind = np.flatnonzero(keys[places] < sought)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[keys[places[behind]] < sought[behind]]
+        return np.where(keys[places] == sought, values[places], missing)
+
+    return find
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
 

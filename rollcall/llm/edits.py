@@ -5,19 +5,21 @@ where it was (Li, Deng, Wang and Feng, "Pass-Join", 2011). Edits count code poin
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
-from os.path import commonprefix
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rollcall.llm.tasks import offsets_of, ranges
+from rollcall.llm.tasks import joined_values, offsets_of
 from rollcall.llm.words import scramble
 
 TALLY_BINS = 32
 
 _BASE = 0x9E3779B97F4A7C15
+_BITS_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,16 @@ class Tolerance:
 
 
 class Lines:
-    """Some lines as one array of code points."""
+    """Some lines as one array, with the last UTF-8 byte of each code point.
+
+    Equal characters have equal bytes, so keys and filters that are made of these lose no match.
+    """
 
     def __init__(self, lines: pa.Array | pa.ChunkedArray):
-        texts = lines.to_numpy(zero_copy_only=False).tolist()
-        self._points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        self._offsets = offsets_of([len(text) for text in texts])
+        encoded = joined_values(lines, np.uint8)
+        self._points = encoded[np.roll(encoded & 0xC0 != 0x80, -1)]
+        self.lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+        self._offsets = offsets_of(self.lengths)
 
     def segment_keys(self, limit: int) -> np.ndarray:
         """A row for each line, with a hash for each of the `probes`.
@@ -61,7 +67,7 @@ class Lines:
         It covers a substring, and the length and segment number of the lines that it is sought in.
         """
         shorter, segment, shift = probes(limit).T
-        length = np.diff(self._offsets)[:, None] - shorter
+        length = self.lengths[:, None] - shorter
         origin = self._offsets[:-1, None] + shift
         starts = origin + segment * length // (limit + 1)
         ends = origin + (segment + 1) * length // (limit + 1)
@@ -72,57 +78,57 @@ class Lines:
         content = (sums[ends] - sums[starts]) * _powers(len(self._points).bit_length(), -1)[starts]
         return scramble(content ^ scramble((length * (limit + 1) + segment).astype(np.uint64)))
 
-    def window_keys(
-        self, width: int, zone: int, segments: np.ndarray, probing: np.ndarray
-    ) -> list[np.ndarray]:
-        """Entries of a line's number, an unmixed key, and whether it is indexed under that key.
+    def window_hashes(
+        self, rows: np.ndarray, starts: np.ndarray, width: int, seeds: np.ndarray
+    ) -> np.ndarray:
+        """For each of some lines, a row with a seeded hash of the window at each of the `starts`.
 
-        A key stands for a window and for the stretch of `zone` characters in which it starts. Each
-        line is cut into as many parts as `segments` says, none shorter than `width`, and is indexed
-        under the first two windows of each, wherever a line that is no longer may have them. So
-        `probing` lines need only every second window. `zone` must be at least `segments`.
+        That of a window which reaches beyond the end of its line means nothing.
         """
-        stride = min(width, 2)
-        window = width - stride + 1
-        origins, lengths = self._offsets[:-1], np.diff(self._offsets)
-        numbers, zeros = np.arange(len(origins)), np.zeros_like(origins)
-        per_line = ((lengths - window) // stride + 1).clip(min=0) * probing
-        probed = ranges(zeros, per_line) * stride
-
-        # Some intact segment has no more edits on either side of it than it has segments there.
-        owner = np.repeat(numbers, segments * stride)
-        segment, step = np.divmod(ranges(zeros, segments * stride), stride)
-        start = segment * (lengths // segments.clip(min=1))[owner] + step
-        home, lowest = start // zone, (start - segment) // zone
-        highest = (start + np.minimum(segment, segments[owner] - 1 - segment)) // zone
-        moved, also_probed = lowest != highest, probing[owner] & (start % stride == 0)
-
-        line = np.concatenate([np.repeat(numbers, per_line), owner[~also_probed], owner[moved]])
-        starts = np.concatenate([probed, start[~also_probed], start[moved]])
-        where = starts // zone
-        where[len(where) - moved.sum() :] = (lowest + highest - home)[moved]
-        indexed = np.repeat([False, True], [len(probed), len(line) - len(probed)])
-        indexed[(offsets_of(per_line)[owner] + start // stride)[also_probed]] = True
-        keys = self._window_hashes(window)[origins[line] + starts] + where.view(np.uint64)
-        return [line, keys, indexed]
+        span = int(starts.max()) + width
+        # Eight characters from every position, each read as one number.
+        everywhere = np.ndarray((len(self._points), span), "<u8", self._padded, strides=(1, 1))
+        words = everywhere[self._offsets[rows]]
+        if width < 8:
+            words &= (1 << 8 * width) - 1
+        hashes = seeds
+        for offset in [*range(0, width - 8, 8), max(width - 8, 0)]:
+            so_far, hashes = hashes, words.take(starts + offset, 1)
+            hashes += so_far
+            hashes *= _BASE
+        hashes ^= hashes >> 32
+        return hashes
+
+    def parities(self, rows: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        """A word for each stretch of a line, in which every character flips one bit.
+
+        An edit changes two bits at most, counting the character that it moves in or out at the end.
+        """
+        origins, left = self._offsets[rows] + starts, self.lengths[rows] - starts
+        steps = np.arange(width)[:, None]
+        bits = np.uint32(steps < left) << (self._padded[origins + steps] & 31)
+        return np.bitwise_xor.reduce(bits)
 
     def tallies(self) -> np.ndarray:
         """A row for each line with its characters counted into bins, modulo 256.
 
         An edit changes two of the counts by one at most, or one of them and the length.
         """
-        lengths = np.diff(self._offsets)
+        lengths = self.lengths
         cells = np.repeat(np.arange(len(lengths)) * TALLY_BINS, lengths) + self._points % TALLY_BINS
         counts = np.bincount(cells, minlength=len(lengths) * TALLY_BINS)
         return counts.astype(np.uint8).reshape(-1, TALLY_BINS)
 
     def pair_counts(self) -> np.ndarray:
-        """A row for each line that counts neighbouring characters; an edit changes four at most."""
-        points, lengths = self._points.astype(np.int64) % TALLY_BINS, np.diff(self._offsets)
+        """A row for each line that counts neighbouring characters, modulo 256.
+
+        An edit changes four of the counts at most.
+        """
+        points, lengths = self._points.astype(np.int64) % TALLY_BINS, self.lengths
         before, bins = np.roll(points, 1), TALLY_BINS**2
         before[self._offsets[:-1]] = 0
         cells = np.repeat(np.arange(len(lengths)) * bins, lengths) + before * TALLY_BINS + points
-        return np.bincount(cells, minlength=len(lengths) * bins).astype(np.int32).reshape(-1, bins)
+        return np.bincount(cells, minlength=len(lengths) * bins).astype(np.int8).reshape(-1, bins)
 
     def sketches(self) -> list[np.ndarray]:
         """Two words for each line, in which every pair of neighbouring characters flips one bit.
@@ -136,12 +142,49 @@ class Lines:
         words = (((pairs >> 6 & 1) ^ half) << (pairs & 63) for half in (0, 1))
         return [np.bitwise_xor.reduceat(word, self._offsets[:-1]) for word in words]
 
-    def _window_hashes(self, width: int) -> np.ndarray:
-        size = len(self._points)
-        bits = max(size.bit_length(), 20)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(self._points * _powers(bits)[1 : size + 1], out=sums[1:])
-        return (sums[width:] - sums[:-width]) * _powers(bits, -1)[: size + 1 - width]
+    @cached_property
+    def _padded(self) -> np.ndarray:
+        return np.append(self._points, np.zeros(self.lengths.max() + 8, np.uint8))
+
+
+class WindowLayout:
+    """Where the lines of one class of lengths have their keys.
+
+    A key stands for a window and for the zone in which it `starts`. A line of up to `most` segments
+    of one `width` is indexed under the first two windows of each, wherever a line that is no longer
+    may have them. So a line need only probe with every second window, where a segment may lie.
+    """
+
+    def __init__(self, width: int, most: int, longest: int):
+        stride, zone = min(width, 2), 2 * most
+        self.width, self.size = width, width - stride + 1
+
+        # Some intact segment has no more edits on either side of it than it has segments there.
+        segment, step = np.divmod(np.arange(most * stride), stride)
+        start = segment * width + step
+        earliest, latest = start - segment, start + np.minimum(segment, most - 1 - segment)
+        probed = np.arange(0, longest - self.size + 1, stride)
+        probed = probed[earliest.searchsorted(probed, "right") > latest.searchsorted(probed)]
+
+        inside = start + self.size <= longest
+        home, lowest, highest = start // zone, earliest // zone, latest // zone
+        moved, between = inside & (lowest != highest), inside & (start % stride > 0)
+        under_probe = np.full(len(probed), most)
+        under_probe[probed.searchsorted(start[inside & ~between])] = segment[inside & ~between]
+        elsewhere = (lowest + highest - home)[moved]
+        self.starts = np.concatenate([probed, start[between], start[moved]])
+        self.zones = np.concatenate([probed // zone, home[between], elsewhere])
+        self._segments = np.int32(np.concatenate([under_probe, segment[between], segment[moved]]))
+        self._ends = np.full(len(self.starts), longest + 1, np.int32)
+        self._ends[: len(probed)] = probed + self.size
+
+    def indexed(self, segments: np.ndarray) -> np.ndarray:
+        """A row for each line that has so many segments: the windows under which it is indexed."""
+        return self._segments < np.int32(segments)[:, None]
+
+    def probed(self, lengths: np.ndarray) -> np.ndarray:
+        """A row for each line of these lengths: the windows with which it probes."""
+        return self._ends <= np.int32(lengths)[:, None]
 
 
 @cache
@@ -161,6 +204,18 @@ def probes(limit: int) -> np.ndarray:
     return np.array(sorted(every, key=lambda probe: (probe[0], abs(probe[2]))))
 
 
+def differing_parts(one: str, other: str) -> tuple[str, str]:
+    """Both texts without their common start and end, which add nothing to their distance."""
+    for _ in ("start", "end"):
+        for step in (256, 32, 4, 1):
+            at, end = 0, min(len(one), len(other)) - step
+            while at <= end and one[at : at + step] == other[at : at + step]:
+                at += step
+            one, other = one[at:], other[at:]
+        one, other = one[::-1], other[::-1]
+    return one, other
+
+
 def within_distance(one: str, other: str, limit: int) -> bool:
     """Whether `limit` insertions, deletions and substitutions turn one text into the other.
 
@@ -171,10 +226,7 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     if distance > limit:
         return False
     final_diagonal = 1 << (limit + len(one) - len(other))
-    skipped = len(commonprefix([one, other]))
-    one, other = one[skipped:][::-1], other[skipped:][::-1]
-    skipped = len(commonprefix([one, other]))
-    one, other = one[skipped:], other[skipped:]
+    one, other = differing_parts(one, other)
 
     lowest_row = 1 << 2 * limit
     band = 2 * lowest_row - 1
@@ -201,25 +253,31 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     return True
 
 
-def each_within_distance(ones: list[str], other: str, limits: np.ndarray) -> np.ndarray:
-    """`within_distance` for many texts at once, with their bands side by side in one integer."""
-    limit, columns = int(limits.max()), len(other)
-    # Above each band there is room to count the columns in which its final diagonal stays level.
-    lane = 8 * math.ceil((2 * limit + 2 + columns.bit_length()) / 8)
-    padded = "".join(("\0" * limit + one).ljust(columns + lane)[: columns + lane] for one in ones)
-    rows = np.frombuffer(padded.encode("utf-32-le"), np.int32).reshape(len(ones), -1).copy()
-    rows[:, :limit] = -1
+def each_within_distance(
+    ones: list[str], others: str | list[str], limits: np.ndarray
+) -> np.ndarray:
+    """`within_distance` for many pairs at once, with their bands side by side in one integer.
+
+    A single text as `others` is in every pair. All pairs take as long as the longest, since the
+    rest are filled up with an ending that both their texts share.
+    """
+    others = [others] * len(ones) if isinstance(others, str) else others
+    limit, columns = int(limits.max()), max(map(len, others))
+    longer = np.array([len(one) - len(other) for one, other in zip(ones, others, strict=True)])
+    # A path that strays from the diagonals between start and end has to come back, too.
+    start = (limit - longer.clip(-limit, limit)) // 2
+    final = start + longer.clip(-limit, limit)
+    # Above each final diagonal there is room to count the columns in which it stays level.
+    lane = 8 * math.ceil(max(limit + 2, final.max() + columns.bit_length()) / 8)
 
     def packed(bits: np.ndarray) -> int:
         return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
     bit = np.tile(np.arange(lane), (len(ones), 1))
-    longer = np.array([len(one) for one in ones]) - columns
-    final = (limit + longer).clip(0, 2 * limit)
-    band, falling, diagonal = map(packed, (bit <= 2 * limit, bit < limit, bit == final[:, None]))
+    band, diagonal = packed(bit <= limit), packed(bit == final[:, None])
+    falling = packed(bit < start[:, None])
     rising, total = band ^ falling, 0
-    for column, character in enumerate(other):
-        equal = packed(rows[:, column : column + lane] == ord(character))
+    for equal in _equalities(ones, others, start, limit + 1, lane):
         level = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
         total += level & diagonal
         gaining, below = falling | band ^ (level | rising), level >> 1 & band
@@ -229,6 +287,32 @@ def each_within_distance(ones: list[str], other: str, limits: np.ndarray) -> np.
     return abs(longer) + columns - stayed <= limits
 
 
+def _equalities(
+    ones: list[str], others: list[str], start: np.ndarray, bits: int, lane: int
+) -> Iterator[int]:
+    """For each column `c`, a lane per pair: is row `c + bit - start` that column's character?"""
+
+    def table(texts: Iterator[str], size: int) -> np.ndarray:
+        padded = "".join(text.ljust(size)[:size] for text in texts).encode("utf-32-le")
+        points = np.frombuffer(padded, np.uint32).reshape(len(ones), size) + 1
+        return points.astype(np.min_scalar_type(points.max(initial=0))).T.copy()
+
+    columns = max(map(len, others))
+    rows = table((" " * n + one for n, one in zip(start, ones, strict=True)), columns + bits)
+    rows[:bits] *= np.arange(bits)[:, None] >= start
+    characters = table(iter(others), columns)
+    at_once = max(_BITS_AT_ONCE // (len(ones) * lane), 64)
+    for first in range(0, columns, at_once):
+        some = characters[first : first + at_once]
+        planes = np.zeros((lane // 8, *some.shape), np.uint8)
+        for bit in reversed(range(bits)):
+            plane = planes[bit // 8]
+            plane += plane
+            plane += (rows[first + bit : first + bit + len(some)] == some).view(np.uint8)
+        for column in np.stack(planes, -1):
+            yield int.from_bytes(column.tobytes(), "little")
+
+
 @lru_cache(maxsize=4)
 def _powers(bits: int, sign: int = 1) -> np.ndarray:
     """The first 2**bits powers of the hash base, or of its inverse, modulo 2**64."""

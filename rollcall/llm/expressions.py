@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space within a line.
-_PADDING = " \t\v\f\r"
+PADDING = " \t\v\f\r"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -47,4 +47,9 @@ def window_text(window: Column, width: int) -> Column:
 
 
 def trim_line(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    return F.btrim(line, F.lit(PADDING))
+
+
+def is_blank(line: Column) -> Column:
+    """Whether `trim_line` leaves nothing. Spark would read the whole line to trim its end."""
+    return F.ltrim(line, F.lit(PADDING)) == ""

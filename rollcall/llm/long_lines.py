@@ -5,14 +5,15 @@ Within a class of lengths all segments have one width. A line probes with every
 character short of that width: any shorter, and unrelated lines would meet ever more often as the
 corpus grows.
 
-Long lines have too many keys to take their text to each. They meet by length, position and
-character counts, and only the pairs that these cannot rule out are given their texts and checked.
+Long lines have too many keys to take their text to each. Once `encounters` has set aside those that
+share a window by chance, they meet by length and character counts, and only the pairs that these
+cannot rule out are given their texts and checked.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.counting import Counts, marked
-from rollcall.llm.edits import TALLY_BINS, Lines, Tolerance, each_within_distance, within_distance
+from rollcall.llm.edits import (
+    TALLY_BINS,
+    Lines,
+    Tolerance,
+    WindowLayout,
+    differing_parts,
+    each_within_distance,
+    within_distance,
+)
+from rollcall.llm.encounters import ANYWHERE, ENTRY_BYTES, WINDOW, plausible_buckets
 from rollcall.llm.tables import materialize_alone
-from rollcall.llm.tasks import lists_of, offsets_of, ranges, sorted_groups
+from rollcall.llm.tasks import binaries_of, lists_of, offsets_of, ranges, with_computed_columns
 from rollcall.llm.tiles import all_slices, slice_of, team_tiles
 from rollcall.llm.words import scramble
 from rollcall.operators.frames import union_all
 from rollcall.operators.joins import lookup, prefilter
 
 WINDOW_COLUMNS = (
-    "length int, tally binary, windows array<struct<key: bigint, indexed: boolean, weight: bigint>>"
+    "length int, encounters binary, n_encounters bigint,"
+    " crowded array<struct<key: bigint, weight: bigint>>"
 )
 
 # Lengths from the first up to the second. A pair belongs to the band of its shorter line.
@@ -38,15 +49,20 @@ Band = tuple[float, float]
 
 # A bucket heavier than this is cut into slices, which are compared tile by tile.
 _SLICE_WEIGHT = 1024
-# A line's first candidate is sought in slices this light, a different one under each of its keys.
-# Of heavier buckets a few will do, since a line that stays unmatched then searches them all.
-_TRIAL_WEIGHT, _TRIAL_ONE_IN = 32, 4
+# A line's first candidate is sought in slices this light. Of a heavier bucket a few will do, since
+# a line that stays unmatched then searches all of it.
+_TRIAL_WEIGHT, _TRIALS = 32, 8
 # A pass shuffles one row for so many characters of text, and so needs about the text's disk space.
 _CHARS_PER_ROW, _FEWEST_PASS_ROWS = 80, 2_000_000
-_PAIRS_AT_ONCE = 250_000
+_PAIRS_AT_ONCE, _LINES_AT_ONCE, _CHARS_AT_ONCE = 250_000, 64, 500_000
+# So few keys stay in the processor's cache while they are made.
+_KEYS_AT_ONCE = 32_768
 _TRIED_SINGLY, _TRIED_TOGETHER = 12, 512
+# Each time that a line stays unmatched, it tries so many times more of its candidates.
+_WIDENING = 6
 _CLOSEST = "place binary, earlier binary, gap bigint"
-_TILE_COLUMNS = ("place", "team", "length", "tally", "indexed")
+_MEASURES = "length int, tally binary"
+_TILE_COLUMNS = ("place", "team", "length", "tally")
 
 
 def bands(tolerance: Tolerance) -> list[Band]:
@@ -54,73 +70,66 @@ def bands(tolerance: Tolerance) -> list[Band]:
     return list(pairwise(sorted({0, 4 * tolerance.long_chars, 8 * tolerance.long_chars, math.inf})))
 
 
-def reaches(tolerance: Tolerance, band: Band, line: Column) -> Column:
-    """True at least for the lines of a band and for the longer ones that may match them."""
-    length = F.length(line)
-    longest = band[1] * 100 / (100 - tolerance.percent) + tolerance.max_edits
-    return length.between(band[0], longest)
+def reach(tolerance: Tolerance, band: Band) -> tuple[float, float]:
+    """Inclusive bounds on the lengths of a band's lines and of longer ones that may match them."""
+    return band[0], band[1] * 100 / (100 - tolerance.percent) + tolerance.max_edits
 
 
 def window_keys(tolerance: Tolerance, band: Band, lines: pa.ChunkedArray) -> np.ndarray:
     """The `marked` keys to count."""
-    return np.concatenate([np.uint64([]), *(keys for _, keys in _windows(tolerance, band, lines))])
+    found = (keys[used] for *_, keys, used in _windows(tolerance, band, Lines(lines)))
+    return np.concatenate([np.uint64([]), *found])
 
 
 def shared_windows(
-    tolerance: Tolerance, band: Band, lines: pa.ChunkedArray, counts: Counts
-) -> list[pa.Array]:
-    """The `WINDOW_COLUMNS` of each line, with the keys under which it may meet another."""
-    found = [(np.int64([]), np.uint64([]), np.int64([]))]
-    for row, keys in _windows(tolerance, band, lines):
-        weight = counts(keys)
-        shared = np.flatnonzero(weight > 1)
-        found.append((row[shared], keys[shared], weight[shared]))
-    row, keys, weight = (np.concatenate(column) for column in zip(*found, strict=True))
-    # Of a line's entries under one key the last stays, which is indexed if any is.
-    order, buckets = np.lexsort((keys, row)), (keys >> 1).view(np.int64)
-    shared = order[np.diff(row[order], append=-1) | np.diff(buckets[order], append=-1) != 0]
-    windows = pa.StructArray.from_arrays(
-        [buckets[shared], keys[shared] & 1 == 1, weight[shared]], ["key", "indexed", "weight"]
-    )
-    per_line = np.bincount(row[shared], minlength=len(lines))
-    tallies = np.zeros((len(lines), TALLY_BINS), np.uint8)
-    tallies[per_line > 0] = Lines(lines.filter(per_line > 0)).tallies()
-    packed = pa.Array.from_buffers(pa.binary(TALLY_BINS), len(lines), [None, pa.py_buffer(tallies)])
-    lengths = pc.utf8_length(lines).cast(pa.int32())
-    return [lengths, packed.cast(pa.binary()), lists_of(windows, per_line)]
+    tolerance: Tolerance, band: Band
+) -> Callable[[pa.ChunkedArray, Counts], list[pa.Array]]:
+    """A function for the `WINDOW_COLUMNS` of lines, with the keys under which they may meet others.
+
+    Those of buckets that are too heavy for one slice are in `crowded`, the rest in `encounters`.
+    """
+    return partial(_shared_windows, tolerance, band, _SLICE_WEIGHT)
 
 
 def near_copies(
     firsts: DataFrame, lines_at: Callable[[DataFrame], DataFrame], tolerance: Tolerance
 ) -> DataFrame:
-    """The `place` of each line of `firsts` that its `windows` lead to an earlier match.
+    """The `place` of each line of `firsts` that its shared keys lead to an earlier match.
 
     `lines_at` gives `place` and `line` for at least the places that it is asked for.
     """
 
-    def own(size: str, most: int = _SLICE_WEIGHT) -> Column:
-        return slice_of(size, most, "key", "place")
+    def own(size: str) -> Column:
+        return slice_of(size, _SLICE_WEIGHT, "key", "place")
 
     def dealt(rows: DataFrame, asks: bool, *tile: Column | str) -> DataFrame:
         tile_id = F.xxhash64("key", *tile).alias("tile")
         return rows.select("key", tile_id, F.lit(asks).alias("asks"), *_TILE_COLUMNS)
 
+    def texts_at(places: DataFrame) -> DataFrame:
+        return materialize_alone(prefilter(lines, places, ["place"]))
+
     def passes(tiles: DataFrame, rows: int, step: Callable, schema: str) -> Iterator[DataFrame]:
         """`step` on one share of the keys after another: in a larger corpus more keys meet."""
         count = rows // max(chars // _CHARS_PER_ROW, _FEWEST_PASS_ROWS) + 1
         for number in range(count):
             share = tiles.where(F.pmod(F.xxhash64("key"), F.lit(count)) == number).drop("key")
-            grouped = share.repartition("tile")
-            in_order = grouped.sortWithinPartitions("tile", "place", F.desc("asks"))
+            in_order = share.repartition("tile").sortWithinPartitions("tile")
             yield in_order.mapInArrow(partial(step, tolerance), schema)
 
-    chars = firsts.agg(F.sum("length")).first()[0] or 0
+    chars, entries = (n or 0 for n in firsts.groupBy().sum("length", "n_encounters").first())
+    per_pass = max(chars // ENTRY_BYTES, _FEWEST_PASS_ROWS)
+    seats = _seats(firsts, plausible_buckets(firsts, tolerance, entries, per_pass))
+    lines = lines_at(seats.select("place"))
+    measures = with_computed_columns(lines, _measure, _MEASURES, ["place"], ["line"])
+    linked = materialize_alone(seats.join(measures.hint("shuffle_hash"), "place"))
 
     # In a family of near copies, the closest candidate settles nearly every line.
     no_team, trial = F.lit(0).cast("bigint").alias("team"), min(_TRIAL_WEIGHT, _SLICE_WEIGHT)
-    members = firsts.select("place", no_team, "length", "tally", F.inline("windows"))
-    on_trial = members.where((F.col("weight") <= trial) | (F.col("key") % _TRIAL_ONE_IN == 0))
-    tiles = dealt(on_trial, True, own("weight", trial))
+    members = linked.select("place", no_team, "length", "tally", F.inline("windows"))
+    draws = F.sequence(F.lit(1), F.least(F.ceil(F.col("weight") / trial), F.lit(_TRIALS)))
+    on_trial = members.withColumn("draw", F.explode(draws))
+    tiles = dealt(on_trial, True, "draw", slice_of("weight", trial, "key", "place", "draw"))
     best = union_all(
         materialize_alone(
             some.where(F.col("earlier") < F.col("place"))
@@ -131,9 +140,8 @@ def near_copies(
     )
     earlier = F.min("best")["earlier"].alias("earlier")
     closest = materialize_alone(best.groupBy("place").agg(earlier))
-    places = closest.select(F.explode(F.array("place", "earlier")).alias("place"))
-    lines = lines_at(places)
-    both = lookup(lookup(closest, lines, "place"), lines.toDF("earlier", "other"), "earlier")
+    paired = texts_at(closest.select(F.explode(F.array("place", "earlier")).alias("place")))
+    both = lookup(lookup(closest, paired, "place"), paired.toDF("earlier", "other"), "earlier")
     found = materialize_alone(both.mapInArrow(partial(_verify, tolerance), "place binary"))
 
     # Lines that it failed, and those that saw only a slice of a bucket, try all their candidates.
@@ -142,8 +150,7 @@ def near_copies(
     # Askers with the same heaviest bucket form a team, whose candidates are listed together.
     heaviest = F.array_max(F.transform("windows", lambda w: F.array(w["weight"], w["key"])))[1]
     askers = materialize_alone(
-        firsts.where(F.size("windows") > 0)
-        .join(found.hint("shuffle_hash"), "place", "left_anti")
+        linked.join(found.hint("shuffle_hash"), "place", "left_anti")
         .join(failed.hint("shuffle_hash"), "place", "left")
         .withColumn("windows", unseen)
         .where(F.size("windows") > 0)
@@ -169,30 +176,115 @@ def near_copies(
         )
         for some in passes(tiles, rows, _wanted, "place binary, teams array<bigint>")
     )
-    texts = team_tiles(askers.select("team", "place"), wanted, "place", lines_at, _SLICE_WEIGHT)
+    texts = team_tiles(askers.select("team", "place"), wanted, "place", texts_at, _SLICE_WEIGHT)
     more = texts.mapInArrow(partial(_search, tolerance), "place binary")
     return found.union(materialize_alone(more))
 
 
-def _windows(tolerance: Tolerance, band: Band, lines: pa.ChunkedArray) -> Iterator[tuple]:
-    """Rows and their keys by class: a line probes its own, and is indexed where matches may lie."""
-    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+def _seats(firsts: DataFrame, plausible: DataFrame) -> DataFrame:
+    """The `place` of each line that may have a match, and the buckets of its `windows`.
+
+    A family of near copies meets under many keys, so buckets with the same first line become one.
+    """
+    first = F.array_min("places").alias("first")
+    slices = materialize_alone(
+        firsts.select("place", F.inline("crowded"))
+        .groupBy("key", slice_of("weight", _SLICE_WEIGHT, "place").alias("slice"))
+        .agg(F.collect_list("place").alias("places"))
+    )
+    buckets = plausible.select(first, "places")
+    if not slices.isEmpty():
+        leaders = materialize_alone(slices.groupBy("key").agg(F.min(first).alias("first")))
+        buckets = buckets.union(lookup(slices, leaders, "key").select("first", "places"))
+    members = materialize_alone(
+        buckets.select(F.xxhash64("first").alias("key"), F.explode("places").alias("place"))
+        .distinct()
+    )
+    weights = materialize_alone(members.groupBy("key").agg(F.count("*").alias("weight")))
+    windows = F.collect_list(F.struct("key", "weight")).alias("windows")
+    return materialize_alone(lookup(members, weights, "key").groupBy("place").agg(windows))
+
+
+def _measure(texts: pa.Array) -> list[pa.Array]:
+    lines = Lines(texts)
+    tallies = lines.tallies().view(f"S{TALLY_BINS}").ravel()
+    return [pa.array(lines.lengths, pa.int32()), binaries_of(tallies)]
+
+
+def _shared_windows(
+    tolerance: Tolerance, band: Band, most: int, texts: pa.ChunkedArray, counts: Counts
+) -> list[pa.Array]:
+    lines = Lines(texts)
+    found = [(np.int64([]), np.empty(0, WINDOW), np.int64([]))]
+    for rows, layout, keys, used in _windows(tolerance, band, lines):
+        weight = counts(keys)
+        shared, repeated = _once_per_line(keys, weight, np.flatnonzero((weight > 1) & used))
+        row, column = np.divmod(shared, len(layout.starts))
+        row, start = rows[row], layout.starts[column]
+        some = np.empty(len(shared), WINDOW)
+        some["key"], some["width"] = keys.take(shared), layout.width
+        some["start"] = np.where(repeated, ANYWHERE, start)
+        some["sequel"] = lines.parities(row, start + layout.size, layout.width)
+        found.append((row, some, weight.take(shared)))
+    row, windows, weight = (np.concatenate(column) for column in zip(*found, strict=True))
+    by_line = row.argsort(kind="stable")
+    light, heavy = by_line[weight[by_line] <= most], by_line[weight[by_line] > most]
+    per_line, keys = np.bincount(row[light], minlength=len(texts)), windows["key"][heavy]
+    crowded = pa.StructArray.from_arrays(
+        [(keys >> 1).view(np.int64), weight[heavy]], ["key", "weight"]
+    )
+    return [
+        pa.array(lines.lengths, pa.int32()),
+        binaries_of(windows.take(light), per_line),
+        pa.array(per_line),
+        lists_of(crowded, np.bincount(row[heavy], minlength=len(texts))),
+    ]
+
+
+def _once_per_line(keys: np.ndarray, weight: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    """One of the `cells` for each key that a line shares with another, and whether it has several.
+
+    The last one stays, which is indexed if any is.
+    """
+    rows = cells // keys.shape[1]
+    order = (keys.take(cells) + 2 * rows.view(np.uint64)).argsort()
+    cells, rows = cells[order], rows[order]
+    buckets = (keys.take(cells) >> 1).view(np.int64)
+    ends = np.flatnonzero(np.diff(rows, append=-1) | np.diff(buckets, append=-1))
+    own = np.diff(ends, prepend=-1)
+    shared = weight.take(cells[ends]) > own
+    return [cells[ends[shared]], own[shared] > 1]
+
+
+def _windows(tolerance: Tolerance, band: Band, lines: Lines) -> Iterator[tuple]:
+    """Some rows, their class's layout, a table of keys and which of these are used, in turn.
+
+    A line probes its own class, and is indexed in those where its matches may lie.
+    """
+    lengths = lines.lengths
     limits, long_chars = tolerance.limit(lengths), tolerance.long_chars
     low = max(band[0], long_chars - tolerance.max_edits - 1, tolerance.min_chars)
     while low < min(band[1], lengths.max(initial=0) + 1):
         high, shortest = min(low + low // 6 + 1, band[1]), max(low, long_chars)
         probing = (lengths >= low) & (lengths < high)
         indexed = (lengths >= shortest) & (lengths - limits < high)
-        if len(rows := np.flatnonzero(probing | indexed)):
+        if len(everyone := np.flatnonzero(probing | indexed)):
             width = 100 * shortest // (tolerance.percent * shortest + 100)
-            zone = 2 * tolerance.limit(100 * high // (100 - tolerance.percent)) + 2
-            row, keys, own = Lines(lines.take(rows)).window_keys(
-                width, zone, (limits[rows] + 1) * indexed[rows], probing[rows]
-            )
-            yield rows[row], marked(scramble(keys ^ scramble(np.uint64([low]))), own)
+            segments = int(tolerance.limit(100 * high // (100 - tolerance.percent))) + 1
+            layout = WindowLayout(width, segments, int(lengths[everyone].max()))
+            seeds = scramble(layout.zones.view(np.uint64) + scramble(np.uint64([low])))
+            for rows in _in_parts(everyone, _KEYS_AT_ONCE // len(seeds) + 1):
+                keys = lines.window_hashes(rows, layout.starts, layout.size, seeds)
+                own = layout.indexed((limits[rows] + 1) * indexed[rows])
+                used = own | layout.probed(lengths[rows] * probing[rows])
+                yield rows, layout, marked(keys, own), used
         low = high
 
 
+def _in_parts(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by `tile`, cut anew so that no tile spans two."""
     rest: list[pa.RecordBatch] = []
@@ -206,13 +298,17 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
+def _ordered_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_whole_tiles`, each in the order of the corpus. Spark sorts faster by a number alone."""
+    order = [("tile", "ascending"), ("place", "ascending"), ("asks", "descending")]
+    return (batch.sort_by(order) for batch in _whole_tiles(batches))
+
+
 class _Tiles:
     """A batch of whole tiles, in each of which the rows are in the order of the corpus."""
 
     def __init__(self, tolerance: Tolerance, batch: pa.RecordBatch):
-        tile, self._length, self._indexed = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("tile", "length", "indexed")
-        )
+        tile, self._length = batch["tile"].to_numpy(), batch["length"].to_numpy()
         packed = b"".join(batch["tally"].to_numpy(zero_copy_only=False))
         self._tallies = np.frombuffer(packed, np.int8).reshape(-1, TALLY_BINS)
         self._limits = tolerance.limit(self._length)
@@ -232,7 +328,7 @@ class _Tiles:
         longer = self._length[one] - self._length[other]
         longest = np.where(longer > 0, one, other)
         limit = self._limits[longest]
-        fits = np.flatnonzero((abs(longer) <= limit) & self._indexed[longest])
+        fits = np.flatnonzero(abs(longer) <= limit)
         apart = self._tallies.take(one[fits], 0) - self._tallies.take(other[fits], 0)
         gap = abs(apart).view(np.uint8).sum(1, np.int64) + abs(longer[fits])
         close = gap <= 2 * limit[fits]
@@ -240,7 +336,7 @@ class _Tiles:
 
 
 def _closest(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_tiles(batches):
+    for batch in _ordered_tiles(batches):
         tiles = _Tiles(tolerance, batch)
         for one, other in tiles.pairs(np.arange(len(batch))):
             close, gap = tiles.close(one, other)
@@ -256,7 +352,7 @@ def _wanted(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator
 
     A line is held against a team's askers from the last one up, and only until one may match it.
     """
-    for batch in _whole_tiles(batches):
+    for batch in _ordered_tiles(batches):
         tiles, team = _Tiles(tolerance, batch), batch["team"].to_numpy()
         askers = np.flatnonzero(batch["asks"].to_numpy(zero_copy_only=False))
         askers = askers[np.lexsort((team[askers], tiles.top[askers]))]
@@ -281,36 +377,63 @@ def _wanted(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _verify(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        matched = set()
-        for pair in zip(batch["place"], batch["line"], batch["other"], strict=True):
-            place, line, other = (value.as_py() for value in pair)
-            limit = int(tolerance.limit(max(len(line), len(other))))
-            if place not in matched and within_distance(line, other, limit):
-                matched.add(place)
-        yield pa.record_batch({"place": pa.array(matched, pa.binary())})
+        lines, rows = pa.concat_arrays([batch["line"], batch["other"]]), np.arange(len(batch))
+        near = _near(tolerance, lines, rows, rows + len(batch))
+        yield pa.record_batch({"place": batch["place"].filter(near).unique()})
+
+
+def _near(tolerance: Tolerance, lines: pa.Array, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which of the pairs of rows match. Those of about one length are checked together."""
+    lengths = pc.utf8_length(lines).to_numpy()
+    longer = np.maximum(lengths[one], lengths[other])
+    near, classes = np.zeros(len(longer), bool), np.floor(2 * np.log2(longer))
+    for alike in (np.flatnonzero(classes == size) for size in np.unique(classes)):
+        for rows in _in_parts(alike, _CHARS_AT_ONCE // longer[alike[0]] + 1):
+            texts = (lines.take(side[rows]).to_pylist() for side in (one, other))
+            near[rows] = _within(list(map(differing_parts, *texts)), tolerance.limit(longer[rows]))
+    return near
+
+
+def _within(pairs: list[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    lengths = np.array([max(len(one), len(other)) for one, other in pairs])
+    near = lengths <= limits
+    [unsure] = (~near).nonzero()
+    for rows in _in_parts(unsure[lengths[unsure].argsort()], _TRIED_TOGETHER):
+        ones, others = ([pairs[row][side] for row in rows] for side in (0, 1))
+        if len(rows) > _TRIED_SINGLY:
+            near[rows] = each_within_distance(ones, others, limits[rows])
+        else:
+            near[rows] = list(map(within_distance, ones, others, limits[rows].tolist()))
+    return near
 
 
 def _search(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = (p for tile in sorted_groups(batches, "tile") for p in _matched(tile, tolerance))
-    for some in batched(places, 10_000):
-        yield pa.record_batch({"place": pa.array(some, pa.binary())})
-
-
-def _matched(tile: pa.RecordBatch, tolerance: Tolerance) -> Iterator[bytes]:
-    """The places of the asking lines that are near an offered line further up in the tile."""
-    texts, counts = tile["line"].to_pylist(), Lines(tile["line"]).pair_counts()
-    lengths = np.array([len(text) for text in texts])
-    asks, offered = (tile[name].to_numpy(zero_copy_only=False) for name in ("asks", "offered"))
-    for asker in np.flatnonzero(asks):
-        line, limits = texts[asker], tolerance.limit(lengths[:asker].clip(min=lengths[asker]))
-        close = np.flatnonzero((abs(lengths[:asker] - len(line)) <= limits) & offered[:asker])
-        gaps = abs(counts[close] - counts[asker]).sum(1)
+    """The places of the asking lines that are near an offered line further up in their tile."""
+    for batch in _whole_tiles(batches):
+        lines, matched = batch["line"], np.zeros(len(batch), bool)
+        waiting, tries = dict(_candidates(tolerance, batch)), 1
+        while waiting := {n: rest for n, rest in waiting.items() if len(rest) and not matched[n]}:
+            due = [rest[:tries] for rest in waiting.values()]
+            one, other = np.repeat(list(waiting), list(map(len, due))), np.concatenate(due)
+            matched[one[_near(tolerance, lines, one, other)]] = True
+            waiting, tries = {n: rest[tries:] for n, rest in waiting.items()}, tries * _WIDENING
+        yield pa.record_batch({"place": batch["place"].filter(matched)})
+
+
+def _candidates(tolerance: Tolerance, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The row of each asker, with the offered rows above it that may match, the likeliest first."""
+    tiles, asks, offered = (
+        batch[name].to_numpy(zero_copy_only=False) for name in ("tile", "asks", "offered")
+    )
+    lengths = pc.utf8_length(batch["line"]).to_numpy()
+    own_limits = tolerance.limit(lengths)
+    parts = _in_parts(np.arange(len(batch)), _LINES_AT_ONCE)
+    counts = np.concatenate([Lines(batch["line"].take(rows)).pair_counts() for rows in parts])
+    [askers] = asks.nonzero()
+    for asker, top in zip(askers.tolist(), tiles.searchsorted(tiles[askers]), strict=True):
+        limits = np.maximum(own_limits[top:asker], own_limits[asker])
+        fits = abs(lengths[top:asker] - lengths[asker]) <= limits
+        [close] = (fits & offered[top:asker]).nonzero()
+        gaps = abs(counts.take(top + close, 0) - counts[asker]).view(np.uint8).sum(1, np.int32)
         order = gaps.argsort()
-        close = close[order[(gaps <= 4 * limits[close])[order]]].tolist()
-        singly = (within_distance(line, texts[at], int(limits[at])) for at in close[:_TRIED_SINGLY])
-        together = (
-            each_within_distance([texts[at] for at in some], line, limits[list(some)]).any()
-            for some in batched(close[_TRIED_SINGLY:], _TRIED_TOGETHER)
-        )
-        if any(singly) or any(together):
-            yield tile["place"][asker].as_py()
+        yield asker, top + close[order[(gaps <= 4 * limits[close])[order]]]

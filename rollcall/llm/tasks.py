@@ -122,3 +122,18 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def lists_of(values: pa.Array | np.ndarray, sizes: Sequence[int] | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
+def binaries_of(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
+    """The bytes of each run of values, or without `sizes` those of each single one."""
+    offsets = np.arange(len(values) + 1) if sizes is None else offsets_of(sizes)
+    cuts = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    content = pa.py_buffer(values.view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, cuts, content])
+
+
+def joined_values(binaries: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    """The bytes of all the texts or binaries, none of them null, as one array of values."""
+    whole = binaries.combine_chunks() if isinstance(binaries, pa.ChunkedArray) else binaries
+    joined = pc.binary_join(lists_of(whole.cast(pa.binary()), [len(whole)]), b"")
+    return np.frombuffer(joined.buffers()[2] or b"", kind)

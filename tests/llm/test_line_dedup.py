@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,16 @@ def test_many_bands_at_once_agree_with_the_full_table():
         assert each_within_distance(ones, line, limits).tolist() == expected.tolist()
 
 
+def test_pairs_of_unlike_lengths_checked_together_agree_with_the_full_table():
+    random = Random(10)
+    for _ in range(150):
+        ones = ["".join(random.choices("ab \0ÿ", k=random.randint(0, 50))) for _ in range(8)]
+        others = [edited(random, one, random.randint(0, 25)) for one in ones]
+        distances = np.array(list(map(edit_distance, ones, others)))
+        limits = (distances + random.choices([-3, -1, 0], k=8)).clip(min=0)
+        assert each_within_distance(ones, others, limits).tolist() == (distances <= limits).tolist()
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 3, 5])
 def test_near_lines_always_meet_and_pass_the_sketch(limit):
     random = Random(limit)
@@ -140,6 +151,46 @@ def test_lines_that_share_only_short_phrases_have_no_key_in_common():
     assert len(one) and not set(one) & set(other)
 
 
+def test_lines_that_share_a_phrase_or_repeat_themselves_are_not_compared(spark, monkeypatch):
+    def refuse(tolerance, batches):
+        if any(map(len, batches)):
+            raise RuntimeError("Unrelated lines were shuffled as rows")
+        return iter(())
+
+    monkeypatch.setattr(long_lines, "_closest", refuse)
+    random = Random(11)
+    # Made-up lines: some that open alike and go on at random, and one that repeats a single word.
+    endings = ("".join(random.choices(ascii_letters, k=400)) for _ in range(20))
+    lines = [f"As was said before{ending}" for ending in endings]
+    docs = documents(spark, list(enumerate([*lines, "again " * 300])))
+    assert bag_of(drop_repeated_lines(docs)) == bag_of(docs)
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(1, 8, 30)])
+def test_edits_may_bunch_anywhere_in_any_script(spark, tolerance):
+    random, lines = Random(12), []
+    # Made-up lines, with edits near the limit. "é", "ĩ" and "丩" end in the same UTF-8 byte.
+    for length in range(80, 480):
+        letters = random.choices(ascii_letters + "éĩ丩😀", k=random.choice([length, length, 7]))
+        line = "".join(letters * length)[:length]
+        start, end = sorted(random.choices([0, length, *random.sample(range(length), 2)], k=2))
+        edits = int(tolerance.limit(length) * random.uniform(1, 2))
+        changed = edited(random, line[start:end], edits)
+        lines.append(random.sample([line, f"{line[:start]}{changed}#{line[end:]}"], 2))
+    limits = [int(tolerance.limit(max(map(len, pair)))) for pair in lines]
+    near = [(2 * n + 1,) for n, pair in enumerate(lines) if within_distance(*pair, limits[n])]
+    docs = documents(spark, list(enumerate(line for pair in lines for line in pair)))
+    found = dedup_lines(docs, tolerance).where("text = ''").select("doc_id")
+    assert 0 < len(near) < len(lines) and sorted(rows_of(found)) == near
+
+
+def test_bytes_that_are_not_utf8_count_as_one_character(spark):
+    # Deliberately corrupted text, made up for this test.
+    line = "repeat(sha2('a', 256), 2) || string(unhex(if(id = 0, 'FF', '80')))"
+    docs = spark.range(2).selectExpr("id as doc_id", f"{line} as text")
+    assert sorted(rows_of(dedup_lines(docs).select("doc_id", "n_exact_lines"))) == [(0, 0), (1, 1)]
+
+
 def test_several_passes_over_the_keys_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(long_lines, "_FEWEST_PASS_ROWS", 300)
     random, rows = Random(9), []
